@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators.features import FEATURES
 from meterlake.schemas import HOUR_KEY, LOAD
-from meterlake.sources.workspace import in_stable_order, shared_folder
+from meterlake.sources.workspace import checkpointed, in_stable_order
 
 
 @dataclass(frozen=True)
@@ -46,9 +46,6 @@ def fit_forecaster(
     """
     if train.isEmpty():
         raise ValueError("there are no rows to train the forecaster on")
-    # Boosting cuts its own lineage every ten trees, but only if a checkpoint folder is set.
-    shared_folder(train.sparkSession)
-
     inputs = {f"input_{name}": name for name in features}
     casts = ", ".join(f"float({name}) AS {alias}" for alias, name in inputs.items())
     preparation = [
@@ -63,8 +60,10 @@ def fit_forecaster(
         stepSize=size.learning_rate,
         maxBins=size.bins,
         seed=size.seed,
+        checkpointInterval=5,
     )
-    trees = regressor.fit(PipelineModel(preparation).transform(in_stable_order(rows, HOUR_KEY)))
+    vectors = PipelineModel(preparation).transform(in_stable_order(rows, HOUR_KEY))
+    trees = regressor.fit(checkpointed(vectors.select("features", "label")))
     return PipelineModel([*preparation, trees])
 
 

@@ -1,13 +1,14 @@
 """Grouping sites by the shape of their daily load."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators.profiles import daily_shapes
 from meterlake.schemas import SITE
 from meterlake.session import run_together
-from meterlake.sources.workspace import in_stable_order, materialize
+from meterlake.sources.workspace import checkpointed, in_stable_order, materialize
 
 
 def cluster_load_shapes(
@@ -22,14 +23,16 @@ def cluster_load_shapes(
     if shapes.isEmpty():
         assigned = shapes.withColumn("cluster_no", F.lit(0))
     else:
-        ordered = in_stable_order(shapes, [SITE])
+        vector = array_to_vector(F.col("shape"))
+        ordered = checkpointed(in_stable_order(shapes, [SITE]).select(vector.alias("features")))
 
         def fit(start: int) -> KMeansModel:
-            kmeans = KMeans(featuresCol="shape", predictionCol="cluster_no", k=nb_clusters)
-            return kmeans.setMaxIter(40).setTol(1e-3).setSeed(seed + start).fit(ordered)
+            kmeans = KMeans(predictionCol="cluster_no", k=nb_clusters, maxIter=40, tol=1e-3)
+            return kmeans.setSeed(seed + start).fit(ordered)
 
         models = run_together(shapes.sparkSession, fit, range(restarts))
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(shapes)
+        best = min(models, key=lambda model: model.summary.trainingCost)
+        assigned = best.transform(shapes.withColumn("features", vector))
 
     mean_shape = F.array(*[F.avg(F.col("shape")[hour]) for hour in range(24)])
     centres = assigned.groupBy("cluster_no").agg(mean_shape.alias("centre"))

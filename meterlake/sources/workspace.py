@@ -63,6 +63,15 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Cut the lineage in the shared folder, keeping the partitions and the order of their rows.
+
+    An iterative fit would otherwise ship the whole plan with each of its many small tasks.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors during the block. Lost parts are recomputed from its lineage."""
