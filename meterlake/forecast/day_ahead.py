@@ -26,7 +26,7 @@ DAY_AHEAD_FEATURES = (
 
 
 def _on_log_scale(load: str) -> Column:
-    """Errors on this scale are relative, so that homes count as much as plants and spikes little."""
+    """Errors on this scale are relative, so homes count as much as plants and spikes little."""
     return F.log1p(load)
 
 
@@ -44,7 +44,10 @@ def day_ahead_features(hourly: DataFrame) -> DataFrame:
         F.avg(log_load).over(days.rangeBetween(-7, -1)),
         F.avg(log_load).over(days.rangeBetween(Window.unboundedPreceding, -1)),
     )
-    history = ("same_hour_last", "same_hour_week", "yesterday")
+    differences = {
+        name: F.coalesce(F.col(name) - F.col("level"), F.lit(0.0))
+        for name in ("same_hour_last", "same_hour_week", "yesterday")
+    }
     return (
         hourly.withColumns(calendar_features(HOUR))
         .withColumns({"log_load": _on_log_scale(LOAD), "day_no": F.unix_date(F.to_date(HOUR))})
@@ -56,7 +59,7 @@ def day_ahead_features(hourly: DataFrame) -> DataFrame:
             }
         )
         .where(F.isnotnull("level"))
-        .withColumns({name: F.coalesce(F.col(name) - F.col("level"), F.lit(0.0)) for name in history})
+        .withColumns(differences)
         .select(*hourly.columns, *DAY_AHEAD_FEATURES, (log_load - F.col("level")).alias("target"))
     )
 

@@ -77,7 +77,7 @@ def challenge_champion(
     test_from: Moment,
     size: Boosting = SMALL,
 ) -> DataFrame:
-    """Publish one model per training cutoff, promoting each only if it is no worse than the champion.
+    """Publish one model per training cutoff, and promote each that is no worse than the champion.
 
     The champion is measured again on the same test rows, since the error on its card may be from
     another period. Returns one row per new version.
@@ -123,7 +123,8 @@ def forecast_per_group(
     """
     train, test = before_and_after(rows, cutoff)
     counts = rows.groupBy(by).agg(
-        F.count_if(F.col(HOUR) < wall_clock(cutoff)).alias("nb_train"), F.count("*").alias("nb_rows")
+        F.count_if(F.col(HOUR) < wall_clock(cutoff)).alias("nb_train"),
+        F.count("*").alias("nb_rows"),
     )
     needs_model = (F.col("nb_train") >= min_train_rows) & (F.col("nb_rows") > F.col("nb_train"))
     groups = [row[by] for row in counts.where(F.isnotnull(by) & needs_model).collect()]

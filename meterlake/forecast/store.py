@@ -31,8 +31,7 @@ class ModelStore:
 
     def versions(self) -> list[int]:
         """The numbers of all completely saved versions, in order."""
-        started = sorted(self._started_versions())
-        return [number for number in started if filesystem.exists(self.spark, self._card_path(number))]
+        return sorted(filter(self._is_complete, self._started_versions()))
 
     def card(self, version: int) -> dict:
         """The ``parameters`` and ``metrics`` that a version was published with."""
@@ -40,7 +39,7 @@ class ModelStore:
 
     def promote(self, version: int) -> None:
         """Make a version the champion. Promoting an older one rolls back."""
-        if not filesystem.exists(self.spark, self._card_path(version)):
+        if not self._is_complete(version):
             raise LookupError(f"{self.root} has no version {version}")
         mark = f"{len(self._promotions()) + 1:08d}-version-{version}"
         filesystem.write_text(self.spark, f"{self.root}/champion/{mark}")
@@ -64,6 +63,9 @@ class ModelStore:
     def _card_path(self, version: int) -> str:
         return f"{self.root}/versions/{version}/card.json"
 
+    def _is_complete(self, version: int) -> bool:
+        return filesystem.exists(self.spark, self._card_path(version))
+
     def _started_versions(self) -> list[int]:
         names = filesystem.list_names(self.spark, f"{self.root}/versions")
         return [int(name) for name in names if name.isdigit()]

@@ -50,7 +50,7 @@ def _usual_by_bracketing(readings: DataFrame) -> DataFrame:
 def find_stuck_runs(
     readings: DataFrame, min_readings: int = 6, max_site_rows: int = MAX_SITE_ROWS
 ) -> DataFrame:
-    """Stretches of at least ``min_readings`` consecutive clean readings with one and the same value.
+    """Stretches of at least ``min_readings`` consecutive clean readings that have the same value.
 
     Only a clean reading with another value ends a run; gaps in time and invalid rows do not.
     """

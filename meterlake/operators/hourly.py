@@ -57,7 +57,7 @@ def site_hours(
             F.struct(quarter.alias("kw"), F.lit(-minute * MINUTE).alias("earliness"))
             for quarter, minute in zip(quarters, _QUARTERS)
         ]
-        best_other = F.max(F.struct(other.alias("kw"), (F.col(HOUR) - F.col(TS)).alias("earliness")))
-        peak = F.greatest(*candidates, best_other)
+        earliness = (F.col(HOUR) - F.col(TS)).alias("earliness")
+        peak = F.greatest(*candidates, F.max(F.struct(other.alias("kw"), earliness)))
         measures.append((F.col(HOUR) - peak["earliness"]).alias("peak_ts"))
     return rows.withColumn(HOUR, truncate_time(TS)).groupBy(*HOUR_KEY).agg(*measures)

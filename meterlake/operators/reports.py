@@ -1,4 +1,4 @@
-"""Energy and load reports over site-hours, in which a site weighs the same however often it reports.
+"""Reports over site-hours, in which a site weighs the same however often it reports.
 
 An hour's mean load in kW is also its energy in kWh. Null is a region or site type like any other.
 """
@@ -45,7 +45,7 @@ def daily_energy(hourly: DataFrame) -> DataFrame:
 
 
 def energy_rollup(hourly: DataFrame, sites: DataFrame) -> DataFrame:
-    """Energy by region, site type and day, with subtotals and a total that ``grain`` tells apart."""
+    """Energy by region, site type and day, with subtotals and a total; ``grain`` tells which."""
     site_days = hourly.groupBy(SITE, F.to_date(HOUR).alias(DATE)).agg(
         F.sum(LOAD).alias("energy_kwh"), F.count("*").alias("nb_site_hours")
     )

@@ -14,6 +14,7 @@ MAX_SITE_ROWS = 250_000
 
 _MAX_LISTED_SITES = 10_000
 _MAX_SKETCH_COUNTERS = 1_000_000
+_SKETCH_MERGERS = 256
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -22,13 +23,18 @@ def frequent_keys(df: DataFrame, key: str = SITE, min_share: float = 0.01) -> Da
     """Every key that has at least ``min_share`` of the rows, in one pass and bounded memory.
 
     ``est_rows`` comes from a frequent-items sketch and is off by at most a tenth of ``min_share``
-    of ``total_rows``. No key with under half of ``min_share`` appears. Null is a key like any other.
+    of ``total_rows``. No key with under half of ``min_share`` appears, and null counts as a key.
+    Each input split yields a sketch, so these are merged in two steps and no task takes them all.
     """
-    counters = min(round(64 / min_share), _MAX_SKETCH_COUNTERS)
-    candidates = F.lit(round(2 / min_share))
-    summary = df.agg(
-        F.call_function("approx_top_k", F.col(key), candidates, F.lit(counters)).alias("top"),
-        F.count("*").alias("total_rows"),
+    counters = F.lit(min(round(64 / min_share), _MAX_SKETCH_COUNTERS))
+    shares = df.groupBy((F.spark_partition_id() % _SKETCH_MERGERS).alias("merger")).agg(
+        F.call_function("approx_top_k_accumulate", F.col(key), counters).alias("sketch"),
+        F.count("*").alias("nb_rows"),
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    summary = shares.agg(merged.alias("sketch"), F.sum("nb_rows").alias("total_rows")).select(
+        F.call_function("approx_top_k_estimate", "sketch", F.lit(round(2 / min_share))).alias("top"),
+        "total_rows",
     )
     estimates = summary.select(F.inline("top").alias(key, "est_rows"), "total_rows")
     return estimates.where(F.col("est_rows") >= 0.75 * min_share * F.col("total_rows"))

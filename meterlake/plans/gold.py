@@ -29,8 +29,9 @@ def _hourly_rows(lake: Lake, clean: DataFrame) -> DataFrame:
 
 def hourly_from_raw(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """The rows of the hourly table straight from raw readings, with no layer stored on the way."""
-    hours = with_site_columns(site_hours(readings, keep_null_keys=True), sites, "site_type", "region")
-    return _without_empty_region(hours).select(*HOURLY_COLUMNS)
+    hours = site_hours(readings, keep_null_keys=True)
+    enriched = with_site_columns(hours, sites, "site_type", "region")
+    return _without_empty_region(enriched).select(*HOURLY_COLUMNS)
 
 
 def features_from_raw(readings: DataFrame, sites: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def refresh_gold(lake: Lake, updates: DataFrame) -> None:
 
     Only the site-hours with an update are aggregated again, from their days of silver. Features
     are derived for the sites concerned, and stored for those hours and the rows whose history
-    reaches back to them. The result equals a full rebuild, however often this runs.
+    reaches back to them. The result equals a full rebuild, however often this runs. A change in
+    the register concerns all of a site's history, and needs that rebuild.
     """
     updated = filter_valid(updates).select(SITE, truncate_time(TS).alias(HOUR)).distinct()
     with cached(updated):
@@ -62,8 +64,9 @@ def refresh_gold(lake: Lake, updates: DataFrame) -> None:
         sites = broadcast_if_small(updated.select(SITE).distinct())
 
         days = lake.silver_readings.read_partitions_of(updated.withColumns(date_parts(HOUR)))
-        clean = null_safe_join(days.withColumn(HOUR, truncate_time(TS)), hours, HOUR_KEY, "left_semi")
-        upsert(lake.gold_hourly, _hourly_rows(lake, clean.drop(HOUR)), HOUR_KEY)
+        by_hour = days.withColumn(HOUR, truncate_time(TS))
+        clean = null_safe_join(by_hour, hours, HOUR_KEY, "left_semi").drop(HOUR)
+        upsert(lake.gold_hourly, _hourly_rows(lake, clean), HOUR_KEY)
 
         series = null_safe_join(lake.gold_hourly.read(), sites, [SITE], "left_semi")
         features = forecast_features(null_safe_join(series, hours, HOUR_KEY, "left"))

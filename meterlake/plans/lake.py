@@ -48,7 +48,7 @@ class Lake:
         self.live_regions = self.table("live_regions")
         self.live_silences = self.table("live_silences")
         self.live_clean = self.table("live_clean", (*DATE_PARTS, "hour"))
-        self.live_rejected = self.table("live_rejected", ("batch_no",))
+        self.live_rejected = self.table("live_rejected")
         self.live_latest = self.table("live_latest", ("bucket",))
         self.live_predictions = self.table("live_predictions")
         self.live_errors = self.table("live_errors")

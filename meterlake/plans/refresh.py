@@ -4,6 +4,7 @@ Steps hand data on through tables only, and each replaces its output whole, so a
 repeated. Starting a stopped run again under the same ``run_id`` skips the steps that succeeded.
 """
 
+import logging
 from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,8 @@ from meterlake.schemas import KW, LOAD, SITE
 from meterlake.session import small_frame
 from meterlake.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 SUCCEEDED, FAILED, NOT_RUN = "succeeded", "failed", "not_run"
 
 Steps = Mapping[str, Callable[[], object]]
@@ -51,7 +54,9 @@ def run_nightly(
 def step_status(lake: Lake, run_id: str, step: str) -> str:
     """How a step of a run ended."""
     path = _status_path(lake, run_id, step)
-    return filesystem.read_text(lake.spark, path) if filesystem.exists(lake.spark, path) else NOT_RUN
+    if not filesystem.exists(lake.spark, path):
+        return NOT_RUN
+    return filesystem.read_text(lake.spark, path)
 
 
 def table_report(lake: Lake) -> DataFrame:
@@ -122,6 +127,7 @@ def _run_in_turn(lake: Lake, run_id: str, steps: Steps) -> None:
             status = SUCCEEDED
         finally:
             filesystem.write_text(lake.spark, _status_path(lake, run_id, step), status)
+            log.info("%s %s", step, status)
 
 
 def _status_path(lake: Lake, run_id: str, step: str) -> str:

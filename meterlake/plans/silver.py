@@ -19,6 +19,7 @@ from meterlake.operators.joins import enrich, site_attributes, union_all
 from meterlake.plans.lake import Lake
 from meterlake.schemas import DATE_PARTS, READING_COLUMNS, READING_KEY, TS
 from meterlake.sources.folders import scan_date_range
+from meterlake.sources.tables import Table
 from meterlake.sources.upsert import upsert
 
 
@@ -38,21 +39,24 @@ def rejected_table(readings: DataFrame) -> DataFrame:
     return rejected_rows(readings.withColumns(date_parts(TS)))
 
 
-def store_clean(lake: Lake) -> None:
+def store_clean(lake: Lake, bronze: Table | None = None) -> None:
     """Replace the clean table from bronze."""
-    clean = clean_table(lake.bronze_readings.read(), lake.bronze_sites.read())
-    lake.silver_readings.overwrite(clean)
+    readings = (bronze or lake.bronze_readings).read()
+    lake.silver_readings.overwrite(clean_table(readings, lake.bronze_sites.read()))
 
 
-def store_rejected(lake: Lake) -> None:
+def store_rejected(lake: Lake, bronze: Table | None = None) -> None:
     """Replace the rejected table from bronze."""
-    lake.silver_rejected.overwrite(rejected_table(lake.bronze_readings.read()))
+    lake.silver_rejected.overwrite(rejected_table((bronze or lake.bronze_readings).read()))
+
 
+def transform_silver(lake: Lake, bronze: Table | None = None) -> None:
+    """Replace both silver tables from ``bronze_readings``, or from another table of readings.
 
-def transform_silver(lake: Lake) -> None:
-    """Replace both silver tables from bronze."""
-    store_rejected(lake)
-    store_clean(lake)
+    A lake whose raw files are loaded incrementally passes its ``bronze_arrivals``.
+    """
+    store_rejected(lake, bronze)
+    store_clean(lake, bronze)
 
 
 def transform_layouts(lake: Lake, layouts: Mapping[str, DataFrame]) -> None:

@@ -3,7 +3,8 @@
 The SQL favours the most direct reading over speed, so that it checks the Spark plans independently.
 """
 
-VALID = "coalesce(consumption_kw >= 0 AND consumption_kw < 500 AND NOT isnan(consumption_kw), false)"
+VALID = """coalesce(
+    consumption_kw >= 0 AND consumption_kw < 500 AND NOT isnan(consumption_kw), false)"""
 
 KEYED = "site_id IS NOT NULL AND reading_ts IS NOT NULL"
 

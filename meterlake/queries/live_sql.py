@@ -51,7 +51,8 @@ WHERE window_start <= (SELECT max(reading_ts) - INTERVAL 11 MINUTE FROM kept)
 GROUP BY ALL"""
 
 SILENCE_ALERTS = f"""
-WITH times AS (SELECT site_id, reading_ts, count(*) AS n FROM meter_feed WHERE {KEYED} GROUP BY ALL),
+WITH times AS (
+    SELECT site_id, reading_ts, count(*) AS n FROM meter_feed WHERE {KEYED} GROUP BY ALL),
 marked AS (
     SELECT *, reading_ts > INTERVAL 10 MINUTE
         + lag(reading_ts) OVER (PARTITION BY site_id ORDER BY reading_ts) AS is_return

@@ -47,7 +47,7 @@ def dedup_latest_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_skewed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add site attributes to raw readings with no broadcast, spreading busy sites over all tasks."""
+    """Add site attributes to raw readings with no broadcast; busy sites spread over all tasks."""
     readings, sites = READINGS.read(spark, data_dir), SITES.read(spark, data_dir)
     return salted_join(readings, site_attributes(sites), SITE, hot_keys(readings))
 

@@ -21,7 +21,7 @@ def time_grid_coverage(
     days: int = 14,
     step_minutes: int = 60,
 ) -> DataFrame:
-    """Every listed site at every time step, with the number of rows and of valid rows read in it."""
+    """Every listed site at every time step, with the number of rows and of valid rows in it."""
     readings, sites = READINGS.read(spark, data_dir), SITES.read(spark, data_dir)
     return grid_coverage(readings, sites, start, days, step_minutes)
 

@@ -54,7 +54,7 @@ def bronze_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_evolving_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go on loading raw files when newer ones bring more columns; count the values per run and day."""
+    """Go on loading raw files when newer ones bring more columns; count values per run and day."""
     lake = empty_lake(spark)
     with temporary_folder(spark, "raw") as raw_root:
         for run_no, delivery in enumerate([READINGS, INDEXED_READINGS], start=1):
@@ -128,7 +128,7 @@ def cluster_files_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_files_by_site_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the readings in Z-order, so that filters on a site or a time of day both skip files."""
+    """Rewrite the readings in Z-order, so filters on a site or a time of day both skip files."""
     return _clustered(spark, data_dir, [SITE, F.hour(TS) * 60 + F.minute(TS)])
 
 

@@ -38,7 +38,7 @@ def lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
 
 @contextmanager
 def raw_zone(spark: SparkSession, data_dir: str) -> Iterator[str]:
-    """The input readings in date folders with the register beside them, for the block's duration."""
+    """The input readings in date folders with the register beside them, until the block ends."""
     with temporary_folder(spark, "raw") as raw_root:
         land_raw_zone(READINGS.read(spark, data_dir), SITES.read(spark, data_dir), raw_root)
         yield raw_root

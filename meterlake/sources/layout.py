@@ -84,13 +84,13 @@ def _source_files(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row, with its ``file_size``, per file that ``rows`` are read from."""
     if rows.isEmpty():
         return rows.select(*by, F.lit(0).alias("file_size"))
-    return rows.select(*by, "_metadata.file_path", "_metadata.file_size").distinct()
+    return rows.where(F.col("_metadata.row_index") == 0).select(*by, "_metadata.file_size")
 
 
 def _with_z_value(rows: DataFrame, columns: Sequence[ColumnOrName]) -> DataFrame:
     """Add ``z_value``: the interleaved bits of each column's quantile in a fixed-size sample."""
-    shuffled = rows.orderBy(F.xxhash64(*rows.columns))
-    sample = shuffled.limit(_Z_ORDER_SAMPLE_ROWS).select(*columns).collect()
+    fraction = _Z_ORDER_SAMPLE_ROWS / max(rows.count(), _Z_ORDER_SAMPLE_ROWS)
+    sample = rows.select(*columns).sample(fraction, seed=0).collect()
     quantiles = {}
     for position, column in enumerate(columns):
         values = sorted(row[position] for row in sample if row[position] is not None)

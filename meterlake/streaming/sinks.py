@@ -4,7 +4,7 @@
 what is waiting, in as many batches as its source asks for, and then stops by itself.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -54,6 +54,17 @@ def apply_batches(
         return _writer(stream, checkpoint, every).outputMode(mode).foreachBatch(action).start()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until every query has ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def _writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
