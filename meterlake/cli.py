@@ -13,9 +13,10 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from meterlake import schemas
+from meterlake.forecast.experiments import challenge_champion
 from meterlake.forecast.model import Boosting
 from meterlake.plans import bronze, gate, gold, refresh, silver, training
-from meterlake.plans.lake import Lake
+from meterlake.plans.lake import BY_REGION, Lake
 from meterlake.queries.index import all_queries, summary
 from meterlake.queries.trial import empty_lake
 from meterlake.session import get_session
@@ -31,7 +32,7 @@ log = logging.getLogger("meterlake")
 
 GATE_FAILED = 3
 
-GOLD_LAYOUTS = {"region": ("region",), "date": schemas.DATE_PARTS}
+GOLD_LAYOUTS = {"region": BY_REGION, "date": schemas.DATE_PARTS}
 
 STREAMS = {
     "minutes": [jobs.append_minutes],
@@ -63,6 +64,9 @@ _OPTIONS = {
     "--learning-rate": dict(type=float, default=Boosting.learning_rate, help="weight of a tree"),
     "--fraction": dict(type=float, default=training.SAMPLE_FRACTION, help="share to sample"),
     "--version": dict(type=int, help="model version, if not the champion"),
+    "--day": dict(type=date.fromisoformat, required=True, help="day to forecast"),
+    "--days": dict(type=date.fromisoformat, nargs="+", required=True, help="days to test on"),
+    "--test-from": dict(type=date.fromisoformat, required=True, help="first day to test on"),
     "--file-bytes": dict(type=int, default=layout.TARGET_FILE_BYTES, help="target file size"),
     "--by": dict(nargs="+", default=[schemas.SITE], help="columns; several are put in Z-order"),
     "--max-files": dict(type=int, default=jobs.MAX_FILES, help="most files in one batch"),
@@ -71,6 +75,7 @@ _OPTIONS = {
     "--rate": dict(type=int, default=20_000, help="messages offered per second"),
     "--data": dict(required=True, help="folder of input tables"),
     "--output": dict(help="new folder for the result; without it the first rows are shown"),
+    "version": dict(type=int, help="number of a saved model"),
     "stream": dict(choices=STREAMS, help="which live table to keep"),
     "query": dict(choices=all_queries(), metavar="QUERY", help="see the queries command"),
 }
@@ -166,10 +171,39 @@ def _train(args: Namespace) -> None:
     training.train_and_publish(_lake(args), _model_size(args), args.fraction)
 
 
+@_command("challenge", "--test-from", *_MODEL_SIZE, *_LAKE)
+def _challenge(args: Namespace) -> None:
+    """Train on the days before a date, and promote the model if it is no worse from then on."""
+    lake, cutoff = _lake(args), args.test_from
+    rows = training.complete_features(lake)
+    challenge_champion(lake.models, rows, [cutoff], cutoff, _model_size(args)).show()
+
+
+@_command("promote", "version", *_LAKE)
+def _promote(args: Namespace) -> None:
+    """Make a saved model the champion, for instance to roll back."""
+    _lake(args).models.promote(args.version)
+
+
+@_command("backtest", "--days", *_MODEL_SIZE, *_LAKE)
+def _backtest(args: Namespace) -> None:
+    """Retrain before each of some past days and store the errors made on it."""
+    lake = _lake(args)
+    training.run_backtest(lake, training.complete_features(lake), args.days, _model_size(args))
+
+
 @_command("score", "--version", *_LAKE)
 def _score(args: Namespace) -> None:
-    """Store a saved model's predictions for the whole feature table."""
-    training.score_features(_lake(args), args.version)
+    """Store a saved model's predictions for the feature table, and alerts where they are far off."""
+    lake = _lake(args)
+    training.score_features(lake, args.version)
+    training.store_alerts(lake)
+
+
+@_command("day-ahead", "--day", *_MODEL_SIZE, *_LAKE)
+def _day_ahead(args: Namespace) -> None:
+    """Store a forecast of every site's 24 hours of a day."""
+    training.store_day_ahead(_lake(args), args.day, _model_size(args))
 
 
 @_command("daily", "--raw", "--run-id", *_LAKE)

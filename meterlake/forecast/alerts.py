@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.schemas import LOAD, SITE
+from meterlake.schemas import HOUR_KEY, LOAD, SITE
 
 # The interquartile range of a normal distribution, in standard deviations.
 _IQR_IN_SIGMAS = 1.349
@@ -28,7 +28,8 @@ def residual_alerts(
     residual = F.col("residual_kw")
     kind = F.when(residual > 0, "surge").when(load == 0, "dead").otherwise("drop")
     return (
-        scored.withColumn("quartiles", quartiles)
+        scored.dropna(subset=list(HOUR_KEY))
+        .withColumn("quartiles", quartiles)
         .withColumn("expected_kw", F.greatest(F.col("prediction") + median, F.lit(0.0)))
         .withColumn("residual_kw", load - F.col("expected_kw"))
         .withColumns({"score": residual / spread, "kind": kind})

@@ -71,7 +71,7 @@ def forecast_day(
 
     Loads from ``day`` on never reach the model. Where they exist they are shown as ``actual_kw``.
     """
-    hourly = materialize(hourly.select(*HOUR_KEY, LOAD), "site-hours")
+    hourly = materialize(hourly.select(*HOUR_KEY, LOAD).dropna(), "site-hours")
     past, future = before_and_after(hourly, day)
     hours_to_forecast = (
         past.groupBy(SITE)

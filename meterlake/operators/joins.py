@@ -11,7 +11,7 @@ from meterlake.operators.skew import hot_keys
 from meterlake.schemas import SITE
 from meterlake.session import shuffle_partitions
 
-MAX_BROADCAST_BYTES = 256 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:

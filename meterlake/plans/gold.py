@@ -8,8 +8,9 @@ from meterlake.operators.cleaning import filter_valid
 from meterlake.operators.features import HISTORY_ROWS, forecast_features
 from meterlake.operators.hourly import hourly_consumption, site_hours
 from meterlake.operators.joins import broadcast_if_small, null_safe_join, with_site_columns
-from meterlake.plans.lake import Lake
+from meterlake.plans.lake import BY_REGION, Lake
 from meterlake.schemas import HOUR, HOUR_KEY, LOAD, PEAK, SITE, TS
+from meterlake.sources.tables import Table
 from meterlake.sources.upsert import upsert
 from meterlake.sources.workspace import cached
 
@@ -39,15 +40,20 @@ def features_from_raw(readings: DataFrame, sites: DataFrame) -> DataFrame:
     return forecast_features(hourly_from_raw(readings, sites))
 
 
+def _replace(table: Table, rows: DataFrame) -> None:
+    """Regions are so few that each task can write a file to all of them, which spares a shuffle."""
+    table.overwrite(rows, rebalance=table.partition_by != BY_REGION)
+
+
 def store_hourly(lake: Lake) -> None:
     """Replace the hourly table from silver."""
-    lake.gold_hourly.overwrite(_hourly_rows(lake, lake.silver_readings.read()))
+    _replace(lake.gold_hourly, _hourly_rows(lake, lake.silver_readings.read()))
 
 
 def build_gold(lake: Lake) -> None:
     """Replace both gold tables. Features come from the stored hours, so silver is read once."""
     store_hourly(lake)
-    lake.gold_features.overwrite(forecast_features(lake.gold_hourly.read()))
+    _replace(lake.gold_features, forecast_features(lake.gold_hourly.read()))
 
 
 def refresh_gold(lake: Lake, updates: DataFrame) -> None:

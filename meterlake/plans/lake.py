@@ -7,6 +7,8 @@ from meterlake.schemas import DATE_PARTS
 from meterlake.sources import filesystem
 from meterlake.sources.tables import Table, sql_text
 
+BY_REGION = ("region",)
+
 
 class Lake:
     """Names every table in ``database`` and places it in a folder of its own under ``root``.
@@ -20,7 +22,7 @@ class Lake:
         spark: SparkSession,
         root: str,
         database: str,
-        gold_partition_by: tuple[str, ...] = ("region",),
+        gold_partition_by: tuple[str, ...] = BY_REGION,
     ):
         self.spark = spark
         self.root = filesystem.absolute(spark, root)
@@ -35,6 +37,8 @@ class Lake:
         self.gold_hourly = self.table("gold_hourly", gold_partition_by)
         self.gold_features = self.table("gold_features", gold_partition_by)
         self.gold_predictions = self.table("gold_predictions", gold_partition_by)
+        self.gold_alerts = self.table("gold_alerts")
+        self.gold_day_ahead = self.table("gold_day_ahead", DATE_PARTS)
         self.quality_report = self.table("quality_report")
         self.backtest_errors = self.table("backtest_errors")
         self.models = ModelStore(spark, f"{self.root}/models")

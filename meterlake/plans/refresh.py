@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.forecast.model import Boosting
-from meterlake.operators.features import drop_incomplete
 from meterlake.operators.joins import union_all
 from meterlake.plans.bronze import ingest_bronze
 from meterlake.plans.gate import KNOWN_REGIONS, run_gate
 from meterlake.plans.gold import build_gold
 from meterlake.plans.lake import Lake
 from meterlake.plans.silver import transform_silver
-from meterlake.plans.training import train_and_publish
+from meterlake.plans.training import complete_features, train_and_publish
 from meterlake.schemas import KW, LOAD, SITE
 from meterlake.session import small_frame
 from meterlake.sources import filesystem
@@ -92,7 +91,7 @@ def nightly_report(lake: Lake, run_id: str) -> DataFrame:
         "silver_transform": lake.silver_readings.read,
         "gold_forecast_features": lake.gold_features.read,
         "quality_gate": lambda: lake.quality_report.read().where(~F.col("passed")),
-        "train_forecast": lambda: drop_incomplete(lake.gold_features.read()),
+        "train_forecast": lambda: complete_features(lake),
     }
     rows = []
     for number, (step, output) in enumerate(outputs.items(), start=1):

@@ -18,8 +18,12 @@ def get_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Return the running session or start one. Cluster sizing is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    """Return the running session or start one. Cluster sizing is left to ``spark-submit``.
+
+    Jobs run unattended, so Spark's web page stays off unless ``settings`` turn it on.
+    """
+    settings = {"spark.ui.enabled": "false", **(settings or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -6,7 +6,7 @@ Both jobs write to a new folder, refuse one that exists, and leave the source as
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.columns import ColumnOrName, as_column, spread_hash
@@ -32,9 +32,10 @@ def compact_files(
     rows = scan_partitioned(spark, source)
     wanted = F.least(F.count("*"), F.ceil(F.sum("file_size") / target_file_bytes))
     days = _source_files(rows, DATE_PARTS).groupBy(*DATE_PARTS).agg(wanted.alias("nb_files"))
+    days = days.withColumn("files_so_far", F.sum("nb_files").over(Window.orderBy(*DATE_PARTS)))
     with cached(days):
         nb_tasks = days.agg(F.sum("nb_files")).first()[0] or 1
-        task_no = F.pmod(F.hash(*DATE_PARTS) + F.pmod("spread", "nb_files"), F.lit(nb_tasks))
+        task_no = F.col("files_so_far") - 1 - F.pmod("spread", "nb_files")
         scattered = rows.withColumn("spread", spread_hash(*rows.columns))
         (
             null_safe_join(scattered, broadcast_if_small(days), DATE_PARTS)
@@ -91,23 +92,26 @@ def _with_z_value(rows: DataFrame, columns: Sequence[ColumnOrName]) -> DataFrame
     """Add ``z_value``: the interleaved bits of each column's quantile in a fixed-size sample."""
     fraction = _Z_ORDER_SAMPLE_ROWS / max(rows.count(), _Z_ORDER_SAMPLE_ROWS)
     sample = rows.select(*columns).sample(fraction, seed=0).collect()
-    quantiles = {}
-    for position, column in enumerate(columns):
+    quantiles = [f"quantile_{position}" for position in range(len(columns))]
+    for position, (name, column) in enumerate(zip(quantiles, columns)):
         values = sorted(row[position] for row in sample if row[position] is not None)
-        quantiles[f"quantile_{position}"] = _quantile_no(as_column(column), values, _Z_ORDER_BITS)
+        rows = _with_quantile_no(rows, name, as_column(column), values)
     bits = [
         F.shiftleft(F.getbit(name, F.lit(bit)).cast("long"), bit * len(columns) + place)
         for place, name in enumerate(reversed(quantiles))
         for bit in range(_Z_ORDER_BITS)
     ]
-    return rows.withColumns(quantiles).withColumn("z_value", sum(bits)).drop(*quantiles)
-
-
-def _quantile_no(column: Column, values: Sequence, bits: int, first: int = 0) -> Column:
-    """Binary search for the one of ``2 ** bits`` equal parts of sorted ``values`` a row is in."""
-    if bits == 0 or len(values) < 2:
-        return F.lit(first)
-    middle = len(values) // 2
-    upper = _quantile_no(column, values[middle:], bits - 1, first + 2 ** (bits - 1))
-    lower = _quantile_no(column, values[:middle], bits - 1, first)
-    return F.when(column >= values[middle], upper).otherwise(lower)
+    return rows.withColumn("z_value", sum(bits)).drop(*quantiles)
+
+
+def _with_quantile_no(rows: DataFrame, name: str, column: Column, values: Sequence) -> DataFrame:
+    """Add ``name``: in which of the equal parts of sorted ``values`` a row is, by binary search."""
+    rows = rows.withColumn(name, F.lit(0))
+    if not values:
+        return rows
+    nb_parts = 2**_Z_ORDER_BITS
+    starts = F.lit([values[len(values) * part // nb_parts] for part in range(nb_parts)])
+    for bit in reversed(range(_Z_ORDER_BITS)):
+        part, further = F.col(name), F.col(name) + 2**bit
+        rows = rows.withColumn(name, F.when(column >= starts[further], further).otherwise(part))
+    return rows

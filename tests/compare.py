@@ -26,7 +26,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             path = Path(table.path(data_dir))
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {table.name} AS SELECT * FROM read_parquet('{files}')")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
