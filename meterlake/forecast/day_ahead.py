@@ -26,8 +26,11 @@ DAY_AHEAD_FEATURES = (
 
 
 def _on_log_scale(load: str) -> Column:
-    """Errors on this scale are relative, so homes count as much as plants and spikes little."""
-    return F.log1p(load)
+    """Errors on this scale are relative, so homes count as much as plants and spikes little.
+
+    Values of single precision add up exactly in a double, so means ignore the order of the rows.
+    """
+    return F.log1p(load).cast("float")
 
 
 def day_ahead_features(hourly: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ def as_column(column: ColumnOrName) -> Column:
 
 def is_any_of(column: ColumnOrName, values: Collection) -> Column:
     """Membership test that is never null and lets ``None`` stand for the null value."""
-    listed = as_column(column).isin([value for value in values if value is not None])
-    return F.coalesce(listed, F.lit(None in values))
+    column = as_column(column)
+    listed = column.isin([value for value in values if value is not None])
+    return column.isNull() | listed if None in values else column.isNotNull() & listed
 
 
 def spread_hash(*columns: ColumnOrName) -> Column:

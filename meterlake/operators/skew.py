@@ -32,9 +32,10 @@ def frequent_keys(df: DataFrame, key: str = SITE, min_share: float = 0.01) -> Da
         F.count("*").alias("nb_rows"),
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
-    summary = shares.agg(merged.alias("sketch"), F.sum("nb_rows").alias("total_rows")).select(
-        F.call_function("approx_top_k_estimate", "sketch", F.lit(round(2 / min_share))).alias("top"),
-        "total_rows",
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(round(2 / min_share)))
+    # Without a group, a task that gets no sketch would hand on an empty one, on which Spark fails.
+    summary = shares.groupBy(F.lit("all")).agg(
+        top.alias("top"), F.sum("nb_rows").alias("total_rows")
     )
     estimates = summary.select(F.inline("top").alias(key, "est_rows"), "total_rows")
     return estimates.where(F.col("est_rows") >= 0.75 * min_share * F.col("total_rows"))

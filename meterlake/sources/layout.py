@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from meterlake.functions.columns import ColumnOrName, as_column, spread_hash
 from meterlake.operators.joins import broadcast_if_small, null_safe_join
@@ -91,11 +92,15 @@ def _source_files(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def _with_z_value(rows: DataFrame, columns: Sequence[ColumnOrName]) -> DataFrame:
     """Add ``z_value``: the interleaved bits of each column's quantile in a fixed-size sample."""
     fraction = _Z_ORDER_SAMPLE_ROWS / max(rows.count(), _Z_ORDER_SAMPLE_ROWS)
-    sample = rows.select(*columns).sample(fraction, seed=0).collect()
-    quantiles = [f"quantile_{position}" for position in range(len(columns))]
-    for position, (name, column) in enumerate(zip(quantiles, columns)):
-        values = sorted(row[position] for row in sample if row[position] is not None)
-        rows = _with_quantile_no(rows, name, as_column(column), values)
+    sample = rows.select(*columns).sample(fraction, seed=0)
+    # The values travel as text, because Python would give timestamps a zone.
+    in_order = [F.sort_array(F.collect_list(sample[index])) for index in range(len(columns))]
+    texts = sample.agg(*[values.cast("array<string>") for values in in_order]).first()
+
+    quantiles = [f"quantile_{index}" for index in range(len(columns))]
+    for name, column, field, values in zip(quantiles, columns, sample.schema, texts):
+        starts = F.lit(_evenly_spaced(values, 2**_Z_ORDER_BITS)).cast(ArrayType(field.dataType))
+        rows = _with_quantile_no(rows, name, as_column(column), starts)
     bits = [
         F.shiftleft(F.getbit(name, F.lit(bit)).cast("long"), bit * len(columns) + place)
         for place, name in enumerate(reversed(quantiles))
@@ -104,14 +109,15 @@ def _with_z_value(rows: DataFrame, columns: Sequence[ColumnOrName]) -> DataFrame
     return rows.withColumn("z_value", sum(bits)).drop(*quantiles)
 
 
-def _with_quantile_no(rows: DataFrame, name: str, column: Column, values: Sequence) -> DataFrame:
-    """Add ``name``: in which of the equal parts of sorted ``values`` a row is, by binary search."""
+def _evenly_spaced(values: Sequence[str], count: int) -> list[str]:
+    return [values[len(values) * index // count] for index in range(count)] if values else []
+
+
+def _with_quantile_no(rows: DataFrame, name: str, column: Column, starts: Column) -> DataFrame:
+    """Add ``name``: the index of the last of ``starts`` that a row reaches, by binary search."""
     rows = rows.withColumn(name, F.lit(0))
-    if not values:
-        return rows
-    nb_parts = 2**_Z_ORDER_BITS
-    starts = F.lit([values[len(values) * part // nb_parts] for part in range(nb_parts)])
     for bit in reversed(range(_Z_ORDER_BITS)):
-        part, further = F.col(name), F.col(name) + 2**bit
-        rows = rows.withColumn(name, F.when(column >= starts[further], further).otherwise(part))
+        further = F.col(name) + 2**bit
+        reached = F.when(column >= F.get(starts, further), further)
+        rows = rows.withColumn(name, reached.otherwise(F.col(name)))
     return rows

@@ -16,6 +16,8 @@ from meterlake import schemas
 
 NAN, INF = math.nan, math.inf
 
+HOURLY = "site_id string, reading_hour timestamp_ntz, avg_consumption_kw double"
+
 # A Sunday.
 START = datetime(2026, 1, 4)
 
