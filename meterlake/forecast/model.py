@@ -28,9 +28,10 @@ class Boosting:
     seed: int = 42
 
 
-# Spark gives the first tree full weight and later ones only refine it, so a short ensemble comes
-# close to the full one. This size serves wherever several models are fitted and compared.
-SMALL = Boosting(trees=10, learning_rate=0.1)
+# Spark gives the first tree full weight and later ones only refine it, so a few trees with large
+# steps get most of the accuracy. Each level of each tree is a pass over the rows, so this size
+# serves wherever models learn from all rows and not from a sample.
+SMALL = Boosting(trees=5, learning_rate=0.3)
 
 
 def fit_forecaster(

@@ -9,8 +9,12 @@ from pyspark.sql.types import StructType
 
 from meterlake.functions.clock import MICROSECOND, Moment, date_parts, wall_clock
 from meterlake.schemas import DATE_PARTS, READINGS, TS
+from meterlake.session import shuffle_partitions
 from meterlake.sources import filesystem
 
+# With fewer hash buckets, several days fall into the same one and leave the other tasks idle.
+_MIN_WRITE_BUCKETS = 1_024
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer can see is empty."""
@@ -21,9 +25,13 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 def sized_for_writing(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Shuffle rows so that each partition gets few, well-sized files.
 
-    Unlike ``repartition``, a rebalance splits a large partition over as many tasks as it needs.
+    Unlike ``repartition``, a rebalance splits a large partition over as many tasks as it needs,
+    and gives small ones to one task together.
     """
-    return df.hint("rebalance", *partition_by)
+    if not partition_by:
+        return df.hint("rebalance")
+    nb_buckets = max(shuffle_partitions(df.sparkSession), _MIN_WRITE_BUCKETS)
+    return df.hint("rebalance", nb_buckets, *partition_by)
 
 
 def append_by_date(df: DataFrame, root: str, ts: str = TS) -> None:

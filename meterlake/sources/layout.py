@@ -91,33 +91,33 @@ def _source_files(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _with_z_value(rows: DataFrame, columns: Sequence[ColumnOrName]) -> DataFrame:
     """Add ``z_value``: the interleaved bits of each column's quantile in a fixed-size sample."""
+    axes = {f"axis_{index}": as_column(column) for index, column in enumerate(columns)}
+    rows = rows.withColumns(axes)
     fraction = _Z_ORDER_SAMPLE_ROWS / max(rows.count(), _Z_ORDER_SAMPLE_ROWS)
-    sample = rows.select(*columns).sample(fraction, seed=0)
     # The values travel as text, because Python would give timestamps a zone.
-    in_order = [F.sort_array(F.collect_list(sample[index])) for index in range(len(columns))]
-    texts = sample.agg(*[values.cast("array<string>") for values in in_order]).first()
+    in_order = [F.sort_array(F.collect_list(axis)).cast("array<string>") for axis in axes]
+    sample = rows.select(*axes).sample(fraction, seed=0).agg(*in_order).first()
 
-    quantiles = [f"quantile_{index}" for index in range(len(columns))]
-    for name, column, field, values in zip(quantiles, columns, sample.schema, texts):
-        starts = F.lit(_evenly_spaced(values, 2**_Z_ORDER_BITS)).cast(ArrayType(field.dataType))
-        rows = _with_quantile_no(rows, name, as_column(column), starts)
+    for axis, values in zip(axes, sample):
+        starts = F.lit(_evenly_spaced(values, 2**_Z_ORDER_BITS))
+        rows = _as_quantile_no(rows, axis, starts.cast(ArrayType(rows.schema[axis].dataType)))
     bits = [
-        F.shiftleft(F.getbit(name, F.lit(bit)).cast("long"), bit * len(columns) + place)
-        for place, name in enumerate(reversed(quantiles))
+        F.shiftleft(F.getbit(axis, F.lit(bit)).cast("long"), bit * len(axes) + place)
+        for place, axis in enumerate(reversed(axes))
         for bit in range(_Z_ORDER_BITS)
     ]
-    return rows.withColumn("z_value", sum(bits)).drop(*quantiles)
+    return rows.withColumn("z_value", sum(bits)).drop(*axes)
 
 
 def _evenly_spaced(values: Sequence[str], count: int) -> list[str]:
     return [values[len(values) * index // count] for index in range(count)] if values else []
 
 
-def _with_quantile_no(rows: DataFrame, name: str, column: Column, starts: Column) -> DataFrame:
-    """Add ``name``: the index of the last of ``starts`` that a row reaches, by binary search."""
-    rows = rows.withColumn(name, F.lit(0))
+def _as_quantile_no(rows: DataFrame, name: str, starts: Column) -> DataFrame:
+    """Replace a column by the index of the last of ``starts`` that it reaches, by binary search."""
+    rows = rows.withColumn("found", F.lit(0))
     for bit in reversed(range(_Z_ORDER_BITS)):
-        further = F.col(name) + 2**bit
-        reached = F.when(column >= F.get(starts, further), further)
-        rows = rows.withColumn(name, reached.otherwise(F.col(name)))
-    return rows
+        further = F.col("found") + 2**bit
+        reached = F.when(F.col(name) >= F.get(starts, further), further)
+        rows = rows.withColumn("found", reached.otherwise(F.col("found")))
+    return rows.drop(name).withColumnRenamed("found", name)

@@ -115,9 +115,10 @@ class Table:
 
         Swapping Parquet folders is not atomic, and a stop in the middle would lose the only copy.
         So the rows are first staged in full, and the next writer can finish the swap from there.
+        They are not shuffled, so they should be laid out for writing already.
         """
         stage = f"{self.path}/{_STAGING}/{uuid.uuid4().hex}"
-        self._writer(rows).save(stage)
+        self._writer(rows, rebalance=False).save(stage)
         filesystem.write_text(self.spark, f"{stage}/_schema", _as_ddl(rows.schema))
         filesystem.write_text(self.spark, f"{stage}/{_STAGED}")
         self._publish(stage)
