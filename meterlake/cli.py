@@ -4,6 +4,7 @@ A failed job ends with a non-zero exit code, so that the scheduler holds back wh
 it. The quality gate has a code of its own.
 """
 
+import json
 import logging
 import uuid
 from argparse import ArgumentParser, Namespace
@@ -26,7 +27,7 @@ from meterlake.sources.tables import register_dataset
 from meterlake.streaming import jobs
 from meterlake.streaming.pacing import paced_load_test
 from meterlake.streaming.sinks import await_all
-from meterlake.streaming.sources import replay_files
+from meterlake.streaming.sources import MAX_FILES, replay_files
 
 log = logging.getLogger("meterlake")
 
@@ -69,7 +70,7 @@ _OPTIONS = {
     "--test-from": dict(type=date.fromisoformat, required=True, help="first day to test on"),
     "--file-bytes": dict(type=int, default=layout.TARGET_FILE_BYTES, help="target file size"),
     "--by": dict(nargs="+", default=[schemas.SITE], help="columns; several are put in Z-order"),
-    "--max-files": dict(type=int, default=jobs.MAX_FILES, help="most files in one batch"),
+    "--max-files": dict(type=int, default=MAX_FILES, help="most files in one batch"),
     "--every": dict(default="30 seconds", help="how often to take new rows"),
     "--once": dict(action="store_true", help="work off what is waiting, then stop"),
     "--rate": dict(type=int, default=20_000, help="messages offered per second"),
@@ -179,6 +180,14 @@ def _challenge(args: Namespace) -> None:
     challenge_champion(lake.models, rows, [cutoff], cutoff, _model_size(args)).show()
 
 
+@_command("models", *_LAKE)
+def _models(args: Namespace) -> None:
+    """List the saved models with their parameters and errors, one JSON line each."""
+    store = _lake(args).models
+    for version in store.versions():
+        print(json.dumps({**store.card(version), "is_champion": version == store.champion()}))
+
+
 @_command("promote", "version", *_LAKE)
 def _promote(args: Namespace) -> None:
     """Make a saved model the champion, for instance to roll back."""
@@ -194,7 +203,7 @@ def _backtest(args: Namespace) -> None:
 
 @_command("score", "--version", *_LAKE)
 def _score(args: Namespace) -> None:
-    """Store a saved model's predictions for the feature table, and alerts where they are far off."""
+    """Store a saved model's predictions for all features, and alerts where they are far off."""
     lake = _lake(args)
     training.score_features(lake, args.version)
     training.store_alerts(lake)

@@ -15,6 +15,7 @@ from meterlake.functions.clock import (
 )
 from meterlake.functions.load import is_valid
 from meterlake.operators.cleaning import filter_keyed, rejected_rows
+from meterlake.operators.joins import union_all
 from meterlake.schemas import HOUR, HOUR_KEY, KW, LOAD, READING_KEY, SITE, TS
 from meterlake.session import shuffle_partitions
 
@@ -41,16 +42,25 @@ def time_grid(keys: DataFrame, start: Moment, days: int, step_minutes: int) -> D
 def grid_coverage(
     readings: DataFrame, sites: DataFrame, start: Moment, days: int, step_minutes: int
 ) -> DataFrame:
-    """For every listed site and step, the number of rows read in it and of valid ones."""
+    """For every listed site and step, the number of rows read in it and of valid ones.
+
+    The empty slots are counted together with the readings, which spares sorting both for a join.
+    """
     first = wall_clock(start)
     end = step_timestamp(first, F.lit(_nb_slots(days, step_minutes)), step_minutes)
-    counts = (
-        readings.where((F.col(TS) >= first) & (F.col(TS) < end))
-        .groupBy(SITE, whole_steps(first, TS, step_minutes * MINUTE).cast("int").alias("slot_no"))
-        .agg(F.count("*").alias("nb_rows"), F.count_if(is_valid(KW)).alias("nb_valid"))
-    )
+    slot_no = whole_steps(first, TS, step_minutes * MINUTE).cast("int").alias("slot_no")
+    in_grid = readings.where((F.col(TS) >= first) & (F.col(TS) < end)).select(SITE, slot_no, KW)
     grid = time_grid(sites.select(SITE), start, days, step_minutes)
-    return grid.join(counts, [SITE, "slot_no"], "left").fillna(0, ["nb_rows", "nb_valid"])
+    return (
+        union_all([grid, in_grid])
+        .groupBy(SITE, "slot_no")
+        .agg(
+            F.max("slot_ts").alias("slot_ts"),
+            F.count_if(F.isnull("slot_ts")).alias("nb_rows"),
+            F.count_if(is_valid(KW)).alias("nb_valid"),
+        )
+        .where(F.isnotnull("slot_ts"))
+    )
 
 
 def find_gaps(readings: DataFrame, max_step_minutes: int = 60) -> DataFrame:

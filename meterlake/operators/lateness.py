@@ -47,6 +47,7 @@ def lateness_profile(feed: DataFrame) -> DataFrame:
         .groupBy("late_minutes")
         .agg(F.count("*").alias("nb_messages"), F.count_distinct(SITE).alias("nb_sites"))
     )
+    # One task orders these rows, of which there is at most one per minute that the feed spans.
     up_to_here = Window.orderBy("late_minutes")
     overall = up_to_here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = F.sum("nb_messages").over(up_to_here) / F.sum("nb_messages").over(overall)

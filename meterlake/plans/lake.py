@@ -28,6 +28,10 @@ class Lake:
         self.root = filesystem.absolute(spark, root)
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(self.root)}")
+        # Otherwise jobs would read one lake's tables by name and write to the other's folders.
+        location = filesystem.absolute(spark, spark.catalog.getDatabase(database).locationUri)
+        if location != self.root:
+            raise ValueError(f"database {database} belongs to {location}; name another one")
 
         self.bronze_readings = self.table("bronze_readings", DATE_PARTS)
         self.bronze_sites = self.table("bronze_sites")

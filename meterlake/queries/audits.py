@@ -8,27 +8,48 @@ from meterlake.sources.dataset import FEED, READINGS, SITES, UPDATES
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day by day, where every raw row goes: rejected, dropped as a duplicate, or kept."""
+    """Day by day, where every raw row goes: rejected, dropped as a duplicate, or kept.
+
+    ``nb_raw`` always equals ``nb_invalid`` plus ``nb_duplicates`` plus ``nb_clean``. The other
+    counts are what the rejected and the hourly table should hold, and the clean rows of unlisted
+    sites.
+    """
     return audits.account_for_rows(READINGS.read(spark, data_dir), SITES.read(spark, data_dir))
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings delivered with different valid values, and where the two ways to choose disagree."""
+    """Readings delivered with different valid values, and where the two ways to choose disagree.
+
+    A rebuild keeps the lowest value and a merge the latest, so ``rules_differ`` marks the readings
+    that depend on which job ran.
+    """
     readings, updates = READINGS.read(spark, data_dir), UPDATES.read(spark, data_dir)
     return audits.conflicting_duplicates(readings, updates)
 
 
 def site_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unlisted meters, listed ones that never report, and readings from before installation."""
+    """Unlisted meters, listed ones that never report, and readings from before installation.
+
+    Each id of either table gets one row, with the ``status`` 'active', 'silent' or 'unlisted'. All
+    raw rows count, valid or not.
+    """
     return audits.audit_register(READINGS.read(spark, data_dir), SITES.read(spark, data_dir))
 
 
 def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many live messages arrive how many minutes out of order."""
+    """How many live messages arrive how many minutes out of order.
+
+    ``cumulative_share`` is the part of the feed that a stream keeps if it waits that many minutes,
+    which is how to choose its watermark.
+    """
     return lateness_profile(FEED.read(spark, data_dir))
 
 
 def feed_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live feed's hourly load per site beside that of the collected readings."""
+    """The live feed's hourly load per site beside that of the collected readings.
+
+    Both are cleaned in the same way, so a ``feed_ratio`` far from 1 means that the live dashboard
+    and the reports disagree.
+    """
     feed, readings = FEED.read(spark, data_dir), READINGS.read(spark, data_dir)
     return audits.compare_feed_with_batch(feed, readings)

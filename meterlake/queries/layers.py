@@ -16,7 +16,11 @@ from meterlake.sources.dataset import INDEXED_READINGS, READINGS, SITES, UPDATES
 
 
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set invalid readings aside and return the clean table: one enriched row per site and time."""
+    """Set invalid readings aside and return the clean table: one enriched row per site and time.
+
+    Validation comes first, so an error code such as -1 cannot win as the lowest duplicate. Readings
+    of unlisted sites stay, with null attributes.
+    """
     lake = lake_with_bronze(spark, data_dir)
     silver.transform_silver(lake)
     return lake.silver_readings.read().select(
@@ -25,7 +29,10 @@ def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the distinct readings that fail validation, for audit."""
+    """Store the distinct readings that fail validation, for audit.
+
+    Only the value can reject a row. Valid duplicates that lose to a lower one are not listed.
+    """
     lake = empty_lake(spark)
     link(lake.bronze_readings, READINGS, data_dir)
     silver.store_rejected(lake)
@@ -33,7 +40,11 @@ def silver_rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_mixed_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build one clean table from the plain and the indexed file layout, whose readings overlap."""
+    """Build one clean table from the plain and the indexed file layout, whose readings overlap.
+
+    The lowest value across both wins, and ``layout`` names its source, 'plain' on a tie.
+    ``base_load_kw`` is always the register's, never the meter's own setting.
+    """
     lake = lake_with_bronze(spark, data_dir)
     indexed = INDEXED_READINGS.read(spark, data_dir)
     silver.transform_layouts(lake, {"plain": lake.bronze_readings.read(), "indexed": indexed})
@@ -43,7 +54,11 @@ def silver_mixed_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the clean table, then merge the corrected and late readings into it."""
+    """Store the clean table, then merge the corrected and late readings into it.
+
+    A valid correction replaces the collected value even if it is higher. ``ingested_at`` is that of
+    the winning correction, and null for readings that had none.
+    """
     lake = lake_with_bronze(spark, data_dir)
     silver.store_clean(lake)
     silver.merge_updates(lake, UPDATES.read(spark, data_dir))
@@ -58,7 +73,11 @@ def silver_backfill_days(
     first_day: date = date(2026, 1, 4),
     last_day: date = date(2026, 1, 5),
 ) -> DataFrame:
-    """Store the clean table, then rebuild some days from the readings and late files together."""
+    """Store the clean table, then rebuild some days from the readings and late files together.
+
+    Unlike in a merge, late rows get no priority: the lowest value wins as usual. Days outside the
+    range stay as they were, even where late rows exist for them.
+    """
     lake = lake_with_bronze(spark, data_dir)
     silver.store_clean(lake)
     with_late_files = pool_readings(lake.bronze_readings.read(), UPDATES.read(spark, data_dir))
@@ -67,12 +86,19 @@ def silver_backfill_days(
 
 
 def hourly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean load, peak load and reading count per site and hour, in one plan that writes nothing."""
+    """Mean load, peak load and reading count per site and hour, in one plan that writes nothing.
+
+    The rows are those of the stored hourly table, for questions that do not warrant a lake.
+    """
     return gold.hourly_from_raw(READINGS.read(spark, data_dir), SITES.read(spark, data_dir))
 
 
 def gold_hourly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store silver, then the reporting table of load per site and hour, partitioned by region."""
+    """Store silver, then the reporting table of load per site and hour, partitioned by region.
+
+    Each hour with a clean reading has their mean, their maximum and their number, which makes
+    meters comparable however often they report.
+    """
     lake = lake_with_bronze(spark, data_dir)
     silver.store_clean(lake)
     gold.store_hourly(lake)
@@ -80,7 +106,11 @@ def gold_hourly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store silver and both gold tables, and return the hours with their five features."""
+    """Store silver and both gold tables, and return the hours with their five features.
+
+    These are the hour of the day, the day of the week, the site's load 1 and 24 rows earlier, and
+    its mean load over the 24 rows before.
+    """
     lake = lake_with_bronze(spark, data_dir)
     silver.store_clean(lake)
     gold.build_gold(lake)
@@ -88,9 +118,14 @@ def gold_forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build gold by date, merge the updates into silver, and refresh only what they affect."""
+    """Build gold by date, merge the updates into silver, and refresh only what they affect.
+
+    The returned features equal those of a full rebuild. That includes the later rows whose lags
+    move because an hour was added before them.
+    """
     lake = empty_lake(spark, gold_partition_by=DATE_PARTS)
     link(lake.bronze_readings, READINGS, data_dir)
+    # No site attribute is returned, so an empty register will do.
     lake.bronze_sites.declare(SITES.schema)
     silver.store_clean(lake)
     gold.build_gold(lake)
@@ -102,7 +137,11 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the layers and report how many rows of each break each quality rule."""
+    """Store the layers and report how many rows of each break each quality rule.
+
+    Missing ids, missing times and unknown regions are only reported. A value out of range or a
+    repeated key in silver or gold means that a job failed, and raises an error.
+    """
     lake = lake_with_bronze(spark, data_dir)
     silver.store_clean(lake)
     gold.store_hourly(lake)
@@ -111,7 +150,10 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily job from raw files to gold and summarise the six tables it wrote."""
+    """Run the daily job from raw files to gold and summarise the six tables it wrote.
+
+    Each table's rows, sites and total load let an operator see at a glance that a run is whole.
+    """
     lake = empty_lake(spark)
     with raw_zone(spark, data_dir) as raw_root:
         run_daily(lake, raw_root, run_id="first")
@@ -121,7 +163,11 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_refresh_and_train(
     spark: SparkSession, data_dir: str, size: Boosting = Boosting()
 ) -> DataFrame:
-    """Run the nightly chain from raw files to a published model and report each of its steps."""
+    """Run the nightly chain from raw files to a published model and report each of its steps.
+
+    A step starts only when the one before has succeeded, so no model is trained on layers that
+    failed the quality gate.
+    """
     lake = empty_lake(spark)
     with raw_zone(spark, data_dir) as raw_root:
         run_nightly(lake, raw_root, "first", size)

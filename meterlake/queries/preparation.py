@@ -25,40 +25,67 @@ WAVE_WEIGHTS = dict.fromkeys(range(1, 9), 1.0)
 
 
 def feed_to_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live messages with their ids padded as in the register, and whether they are listed there."""
+    """Live messages with their ids padded as in the register, and whether they are listed there.
+
+    Meters send ``SITE_417`` for ``SITE_00000417``, so the feed joins nothing as it comes. Ids of
+    any other form stay as sent, and no message is dropped.
+    """
     readings = feed_readings(FEED.read(spark, data_dir), keep=["message_id"])
     return flag_listed(readings, SITES.read(spark, data_dir))
 
 
 def rebuild_reading_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore missing ids and times from the indexes of the newer layout; flag contradictions."""
+    """Restore missing ids and times from the indexes of the newer layout; flag contradictions.
+
+    ``site_idx`` is the site's number and ``ts_idx`` counts quarter hours since the start of 2026.
+    An id or time that is present is never changed.
+    """
     return rebuild_keys(INDEXED_READINGS.read(spark, data_dir), origin="2026-01-01")
 
 
 def bucket_site_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key messages by their counter and arrival time alone, with a bounded set of site ids."""
+    """Key messages by their counter and arrival time alone, with a bounded set of site ids.
+
+    There are at most 500,000 such ids, so the state of a stream keyed this way has a known size, as
+    a capacity test needs.
+    """
     feed = FEED.read(spark, data_dir)
     return to_readings(feed, bucket_site_id("message_id"), "arrived_ts", keep=["message_id"])
 
 
 def dedup_latest_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last ingested version of each updated reading, and how many versions it had."""
+    """The last ingested version of each updated reading, and how many versions it had.
+
+    Nothing is validated first, so this shows what the source last said, even if that was invalid.
+    """
     return dedup_latest(UPDATES.read(spark, data_dir), count_as="nb_versions")
 
 
 def enrich_skewed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add site attributes to raw readings with no broadcast; busy sites spread over all tasks."""
+    """Add site attributes to raw readings with no broadcast; busy sites spread over all tasks.
+
+    This is the join that silver falls back on once the register outgrows a broadcast. Every raw row
+    comes back exactly once.
+    """
     readings, sites = READINGS.read(spark, data_dir), SITES.read(spark, data_dir)
     return salted_join(readings, site_attributes(sites), SITE, hot_keys(readings))
 
 
 def clip_to_floor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise negative readings to 0 kW and tiny base loads to 0.2 kW instead of dropping them."""
+    """Raise negative readings to 0 kW and tiny base loads to 0.2 kW instead of dropping them.
+
+    This suits consumers that need an unbroken series. ``was_clipped`` marks the raised readings;
+    null and NaN stay as they are.
+    """
     return clip_readings(READINGS.read(spark, data_dir), SITES.read(spark, data_dir))
 
 
 def expected_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each clean reading with its site's base load shaped by the standard daily profile."""
+    """Compare each clean reading with its site's base load shaped by the standard daily profile.
+
+    A ``load_ratio`` that stays far from 1 points to a wrong entry in the register. It is null where
+    the site has no usable base load.
+    """
     readings = READINGS.read(spark, data_dir)
     bases = SITES.read(spark, data_dir).select(SITE, "base_load_kw")
     clean = enrich(clean_readings(readings), bases, key_source=readings)
@@ -66,19 +93,30 @@ def expected_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejects_with_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every invalid reading, why it is invalid, and whether a valid one makes up for it."""
+    """Every invalid reading, why it is invalid, and whether a valid one makes up for it.
+
+    Repeats are kept, so the rows count how often each fault occurs. Those without ``has_valid_row``
+    are the real holes in silver.
+    """
     return explain_rejects(READINGS.read(spark, data_dir))
 
 
 def sample_readings(
     spark: SparkSession, data_dir: str, fraction: float = 0.05, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """A repeatable sample of site-and-time pairs, with all their rows."""
+    """A repeatable sample of site-and-time pairs, with all their rows.
+
+    Duplicates are drawn together, so the sample can be cleaned like the whole table. A pair's fate
+    depends on itself and the seed only.
+    """
     return sampling.sample_rows(READINGS.read(spark, data_dir), fraction, seed)
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign site-hours at random, but repeatably, to an 80% training and a 20% test set."""
+    """Assign site-hours at random, but repeatably, to an 80% training and a 20% test set.
+
+    A row keeps its side when more data arrives, so test rows never leak into a later training set.
+    """
     hourly = site_hours(READINGS.read(spark, data_dir))
     return sampling.split_at_random(hourly.select(*HOUR_KEY, LOAD))
 
@@ -86,19 +124,30 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_weighted_groups(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Draw a trial cohort and a rollout wave for every site, from its id alone."""
+    """Draw a trial cohort and a rollout wave for every site, from its id alone.
+
+    The two draws are independent, and adding or removing sites moves no other site.
+    """
     sites = SITES.read(spark, data_dir).select(SITE, "site_type")
     with_cohort = sampling.assign_weighted(sites, "cohort", COHORT_WEIGHTS, seed)
     return sampling.assign_weighted(with_cohort, "wave", WAVE_WEIGHTS, seed)
 
 
 def add_reading_noise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean readings beside two perturbed copies, one with normal and one with uniform noise."""
+    """Clean readings beside two perturbed copies, one with normal and one with uniform noise.
+
+    Both multiply the value by a factor around 1, to try how much a report or model depends on the
+    meters' accuracy.
+    """
     clean = clean_readings(READINGS.read(spark, data_dir))
     with_normal = sampling.add_noise(clean, "normal_kw", "normal")
     return sampling.add_noise(with_normal, "uniform_kw", "uniform")
 
 
 def inject_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plant spikes and blanks in the clean readings and show which the validity rule catches."""
+    """Plant spikes and blanks in the clean readings and show which the validity rule catches.
+
+    Blanks are always caught, but a home's spike stays far below 500 kW. That blind spot is what
+    `meterlake.queries.series.spike_readings` is for.
+    """
     return sampling.plant_faults(clean_readings(READINGS.read(spark, data_dir)))

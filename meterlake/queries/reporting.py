@@ -15,46 +15,77 @@ def _hours_and_sites(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 
 def regional_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly load curve of each region and site type."""
+    """The hourly load curve of each region and site type.
+
+    ``total_kw`` adds up the sites' hourly means. ``nb_sites`` tells whether a dip is less demand or
+    fewer meters reporting.
+    """
     return reports.regional_load_curve(*_hours_and_sites(spark, data_dir))
 
 
 def site_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's energy per day, with its peak and the number of hours that the day covers."""
+    """Each site's energy per day, with its peak and the number of hours that the day covers.
+
+    Missing hours add no energy. ``load_factor`` is the mean load over the peak: near 1 for a steady
+    site, near 0 for one with short bursts.
+    """
     return reports.daily_energy(site_hours(READINGS.read(spark, data_dir), with_peak_ts=True))
 
 
 def energy_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Energy by region, site type and day, with subtotals and a grand total."""
+    """Energy by region, site type and day, with subtotals and a grand total.
+
+    Null is also a real region and site type, so use ``grain`` to tell a subtotal from such a group.
+    """
     return reports.energy_rollup(*_hours_and_sites(spark, data_dir))
 
 
 def top_consumers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten sites that used the most energy in each region."""
+    """The ten sites that used the most energy in each region.
+
+    ``region_share`` is a site's part of its whole region's energy. Ties go by id.
+    """
     return reports.top_consumers(*_hours_and_sites(spark, data_dir))
 
 
 def regional_daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's daily peak hour, and how far its sites peak at the same time."""
+    """Each region's daily peak hour, and how far its sites peak at the same time.
+
+    The grid has to carry the region's peak, which is less than the sum of the sites' own peaks.
+    ``coincidence`` is the ratio of the two.
+    """
     return reports.regional_peaks(*_hours_and_sites(spark, data_dir))
 
 
 def typical_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A typical week for each site type: mean and exact median load, hour by hour."""
+    """A typical week for each site type: mean and exact median load, hour by hour.
+
+    Where the mean lies far above the median, a few large sites or spikes dominate that hour.
+    """
     return weekly_profile(with_site_columns(*_hours_and_sites(spark, data_dir), "site_type"))
 
 
 def approx_hot_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sites with about 1% of all rows or more, which would skew joins and windows."""
+    """The sites with about 1% of all rows or more, which would skew joins and windows.
+
+    ``est_rows`` is off by at most a thousandth of ``total_rows``. Missing ids count as one site,
+    since they skew a shuffle just as well.
+    """
     return frequent_keys(READINGS.read(spark, data_dir))
 
 
 def approx_load_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and upper tail of the readings per region and day, to watch the validity limit."""
+    """The median and upper tail of the readings per region and day, to watch the validity limit.
+
+    A 99th percentile that nears 500 kW warns that real loads are about to be rejected.
+    """
     readings, sites = READINGS.read(spark, data_dir), SITES.read(spark, data_dir)
     return sketches.daily_load_percentiles(readings, sites)
 
 
 def approx_active_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many meters reported in each region, per day and over the trailing week."""
+    """About how many meters reported in each region, per day and over the trailing week.
+
+    A day's figure far below the week's points to an outage in collection.
+    """
     return sketches.active_sites(READINGS.read(spark, data_dir), SITES.read(spark, data_dir))

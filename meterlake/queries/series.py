@@ -21,48 +21,83 @@ def time_grid_coverage(
     days: int = 14,
     step_minutes: int = 60,
 ) -> DataFrame:
-    """Every listed site at every time step, with the number of rows and of valid rows in it."""
+    """Every listed site at every time step, with the number of rows and of valid rows in it.
+
+    Empty steps show as zeros, so this also covers meters that never reported, which no grouping of
+    the readings can show.
+    """
     readings, sites = READINGS.read(spark, data_dir), SITES.read(spark, data_dir)
     return grid_coverage(readings, sites, start, days, step_minutes)
 
 
 def forecast_features_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lags and the trailing mean by clock time, so that missing hours do not shift them."""
+    """Lags and the trailing mean by clock time, so that missing hours do not shift them.
+
+    A lag is null where that very hour has no load, and ``nb_history_hours`` tells how many of the
+    last 24 hours the mean rests on.
+    """
     hourly = site_hours(READINGS.read(spark, data_dir))
     return add_history(hourly.select(*HOUR_KEY, LOAD), by="time")
 
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each meter's outages of more than an hour, with the invalid rows it sent meanwhile."""
+    """Each meter's outages of more than an hour, with the invalid rows it sent meanwhile.
+
+    A gap runs from one clean reading to the next. Invalid rows inside it mean a faulty meter, and
+    none a lost link.
+    """
     return find_gaps(READINGS.read(spark, data_dir))
 
 
 def fill_hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly loads with gaps of up to a day interpolated, so that lags in rows mean hours."""
+    """Hourly loads with gaps of up to a day interpolated, so that lags in rows mean hours.
+
+    ``is_filled`` marks the added hours. A longer outage is left open, as a straight line would say
+    nothing about it.
+    """
     return fill_gaps(site_hours(READINGS.read(spark, data_dir)))
 
 
 def spike_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid readings of at least four times their site's median at that hour of the day."""
+    """Valid readings of at least four times their site's median at that hour of the day.
+
+    The fixed limit of 500 kW says little about a home. The median is not moved by the spikes
+    themselves, and comparing like hours allows for the daily cycle.
+    """
     return find_spikes(READINGS.read(spark, data_dir))
 
 
 def stuck_meter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches in which a meter reported one value six times or more in a row."""
+    """Stretches in which a meter reported one value six times or more in a row.
+
+    A frozen meter sends plausible values, so only their sameness gives it away.
+    """
     return find_stuck_runs(READINGS.read(spark, data_dir))
 
 
 def robust_base_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's mean load without its outliers, beside the base load in the register."""
+    """Each site's mean load without its outliers, beside the base load in the register.
+
+    Values beyond three standard deviations are dropped, up to ten times over, since a large spike
+    hides smaller ones.
+    """
     estimates = trimmed_base_load(READINGS.read(spark, data_dir))
     return with_site_columns(estimates, SITES.read(spark, data_dir), "base_load_kw")
 
 
 def fit_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's own base load and daily wave, by least squares over its hours."""
+    """Each site's own base load and daily wave, by least squares over its hours.
+
+    The sine and cosine weights give the size and the timing of the wave, for comparison with the
+    standard profile.
+    """
     return fit_daily_wave(site_hours(READINGS.read(spark, data_dir)))
 
 
 def load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five groups of sites with alike daily load curves, whatever their size."""
+    """Five groups of sites with alike daily load curves, whatever their size.
+
+    Sites with a large ``sq_distance`` fit no group well. A site among those of another type may be
+    wrongly listed.
+    """
     return cluster_load_shapes(site_hours(READINGS.read(spark, data_dir)))

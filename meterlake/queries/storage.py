@@ -26,7 +26,11 @@ def _land_updates(spark: SparkSession, data_dir: str, raw_root: str) -> None:
 
 
 def raw_append_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the readings, then the updates, in date folders and count the rows each day holds."""
+    """Land the readings, then the updates, in date folders and count the rows each day holds.
+
+    The raw zone only ever grows: nothing is checked or replaced, so every later layer can be
+    rebuilt from it. Rows without a time share one folder, whose date is null.
+    """
     raw_root = new_folder(spark, "raw")
     append_by_date(READINGS.read(spark, data_dir), raw_root)
     _land_updates(spark, data_dir, raw_root)
@@ -34,7 +38,11 @@ def raw_append_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy a raw zone into the two bronze tables, faults included, and return the readings."""
+    """Copy a raw zone into the two bronze tables, faults included, and return the readings.
+
+    Bronze gives later jobs a stable table to read while files keep arriving. Each raw row comes
+    back unchanged, with the year, month and day of its time.
+    """
     lake = empty_lake(spark)
     with raw_zone(spark, data_dir) as raw_root:
         ingest_bronze(lake, raw_root)
@@ -42,7 +50,11 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load only unseen raw files, in three runs: the readings, then the updates, then nothing."""
+    """Load only unseen raw files, in three runs: the readings, then the updates, then nothing.
+
+    A run costs as much as the new files, not as the whole zone. ``run_no`` tells which run loaded a
+    row, and shows that none was loaded twice.
+    """
     lake = empty_lake(spark)
     with temporary_folder(spark, "raw") as raw_root:
         append_by_date(READINGS.read(spark, data_dir), raw_root)
@@ -54,7 +66,11 @@ def bronze_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_evolving_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go on loading raw files when newer ones bring more columns; count values per run and day."""
+    """Go on loading raw files when newer ones bring more columns; count values per run and day.
+
+    The second run finds the added columns in the files and widens the table. Rows of the first run
+    are not loaded again and stay null there.
+    """
     lake = empty_lake(spark)
     with temporary_folder(spark, "raw") as raw_root:
         for run_no, delivery in enumerate([READINGS, INDEXED_READINGS], start=1):
@@ -76,7 +92,11 @@ def stream_evolving_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_raw_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make a raw folder a table, pick up the days that arrive later, and summarise each day."""
+    """Make a raw folder a table, pick up the days that arrive later, and summarise each day.
+
+    Analysts can then query the raw zone by name without a copy. A day's row has its number of rows
+    and of sites, and its first and last time.
+    """
     lake = empty_lake(spark)
     name, raw_root = f"{lake.database}.raw_readings", f"{lake.root}/raw"
     append_by_date(READINGS.read(spark, data_dir), raw_root)
@@ -86,7 +106,11 @@ def register_raw_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read one raw folder that holds files of the three-column and of the six-column layout."""
+    """Read one raw folder that holds files of the three-column and of the six-column layout.
+
+    Columns are matched by name and older files read as null in the newer ones, so a change of
+    layout needs no rewrite of the history.
+    """
     raw_root = new_folder(spark, "raw")
     for layout in (READINGS, INDEXED_READINGS):
         layout.read(spark, data_dir).write.parquet(raw_root, mode="append")
@@ -99,14 +123,21 @@ def scan_date_range(
     start: str = "2025-12-30 18:00:00",
     end: str = "2026-01-02 06:00:00",
 ) -> DataFrame:
-    """Store the readings by date and read a range of time back without opening other days."""
+    """Store the readings by date and read a range of time back without opening other days.
+
+    ``start`` is included and ``end`` is not, so adjoining ranges neither overlap nor leave a gap.
+    """
     raw_root = new_folder(spark, "raw")
     append_by_date(READINGS.read(spark, data_dir), raw_root)
     return folders.scan_date_range(scan_partitioned(spark, raw_root, READINGS.schema), start, end)
 
 
 def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact date folders of hourly files, and return the rows with the file each ended up in."""
+    """Compact date folders of hourly files, and return the rows with the file each ended up in.
+
+    Opening a file costs about as much as reading a small one, so every later scan gains. The rows
+    and their days stay as they were.
+    """
     target = f"{new_folder(spark, 'compacted')}/readings"
     with temporary_folder(spark, "raw") as raw_root:
         _land_hour_by_hour(READINGS.read(spark, data_dir), raw_root)
@@ -124,12 +155,19 @@ def _land_hour_by_hour(readings: DataFrame, raw_root: str) -> None:
 
 
 def cluster_files_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the readings in site order within each day, with each row's file and position."""
+    """Rewrite the readings in site order within each day, with each row's file and position.
+
+    A filter on one site can then skip nearly all of a day's files, without the millions of folders
+    that partitioning by site would make.
+    """
     return _clustered(spark, data_dir, [SITE])
 
 
 def cluster_files_by_site_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the readings in Z-order, so filters on a site or a time of day both skip files."""
+    """Rewrite the readings in Z-order, so filters on a site or a time of day both skip files.
+
+    Either filter skips fewer files than a plain sort on its column would let it.
+    """
     return _clustered(spark, data_dir, [SITE, F.hour(TS) * 60 + F.minute(TS)])
 
 

@@ -55,7 +55,8 @@ def spikes(readings: list[tuple]) -> list[tuple]:
     found = []
     for peers in grouped(clean(readings), lambda row: (row[0], row[1].hour)).values():
         usual = median_low(row[2] for row in peers)
-        found += [(*row, usual, len(peers), row[2] / usual) for row in peers if 0 < 4 * usual <= row[2]]
+        high = [row for row in peers if 0 < 4 * usual <= row[2]]
+        found += [(*row, usual, len(peers), row[2] / usual) for row in high]
     return found
 
 

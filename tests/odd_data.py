@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from meterlake.sources import dataset
 from tests.rows import INF, NAN, arrow_table, at
 
-IDS = (None, "", "SITE_00900001", "SITE_900001", "site_00900001", "SITE_00900001 ", "SITE_7\n", "é/=%")
+IDS = (None, "", "SITE_00900001", "SITE_900001", "site_00900001", "SITE_7 ", "SITE_7\n", "é/=%")
 VALUES = (None, NAN, INF, -INF, -1.0, 0.0, 0.0, 2.5, 2.5, 7.0, 9.0, 499.999, 500.0, 65535.0)
 
 # The last two times do not exist, or exist twice, in zones with daylight saving.

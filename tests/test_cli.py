@@ -1,5 +1,7 @@
 """The command line, driven as a scheduler would drive it."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def raw(spark, small_dir, tmp_path_factory):
     return folder
 
 
-def test_the_jobs_run_one_by_one_from_raw_files_to_forecasts(lake, on_lake, raw, small_dir):
+def test_the_jobs_run_in_turn_from_raw_files_to_forecasts(lake, on_lake, raw, small_dir, capsys):
     run("bronze", "--raw", raw, "--sites", SITES.path(small_dir), *on_lake)
     for job in ("silver", "gold", "gate"):
         run(job, *on_lake)
@@ -45,7 +47,10 @@ def test_the_jobs_run_one_by_one_from_raw_files_to_forecasts(lake, on_lake, raw,
     run("train", *QUICK_MODEL, *on_lake)
     run("challenge", "--test-from", "2026-01-06", *QUICK_MODEL, *on_lake)
     run("promote", 1, *on_lake)
-    assert (lake.models.versions(), lake.models.champion()) == ([1, 2], 1)
+    capsys.readouterr()
+    run("models", *on_lake)
+    cards = map(json.loads, capsys.readouterr().out.splitlines())
+    assert [(card["version"], card["is_champion"]) for card in cards] == [(1, True), (2, False)]
 
     run("score", *on_lake)
     run("backtest", "--days", "2026-01-06", *QUICK_MODEL, *on_lake)

@@ -111,3 +111,10 @@ def test_a_stopped_run_resumes_at_the_step_that_failed(lake, raw_root, monkeypat
         refresh.run_nightly(lake, raw_root, "tonight", size)
     assert data_files(lake.silver_readings.path) == silver_files
     assert lake.models.versions() == [lake.models.champion()] == [1]
+
+
+def test_two_lakes_cannot_share_a_database(spark, tmp_path):
+    root = str(tmp_path / "it's a lake")
+    assert Lake(spark, root, "shared").root == Lake(spark, f"{root}/", "shared").root
+    with pytest.raises(ValueError, match="belongs to"):
+        Lake(spark, str(tmp_path / "another"), "shared")
