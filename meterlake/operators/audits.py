@@ -15,9 +15,15 @@ from meterlake.operators.cleaning import (
     rejected_rows,
 )
 from meterlake.operators.hourly import site_hours
-from meterlake.operators.joins import broadcast_if_small, union_all, with_site_columns
+from meterlake.operators.joins import (
+    broadcast_if_small,
+    null_safe_join,
+    union_all,
+    with_site_columns,
+)
 from meterlake.operators.keys import feed_readings
 from meterlake.schemas import DATE, DATE_PARTS, HOUR, HOUR_KEY, KW, LOAD, READING_KEY, SITE, TS
+from meterlake.sources.workspace import materialize
 
 
 def partition_counts(df: DataFrame, by: Sequence[str] = DATE_PARTS) -> DataFrame:
@@ -68,23 +74,36 @@ def conflicting_duplicates(readings: DataFrame, updates: DataFrame) -> DataFrame
 
     Any update is later than all of ``readings``; among equally late rows the lowest counts.
     """
-    conflicts = (
-        filter_valid(filter_keyed(pool_readings(readings, updates)))
+    pooled = filter_valid(filter_keyed(pool_readings(readings, updates)))
+    extremes = pooled.groupBy(*READING_KEY).agg(
+        F.count("*").alias("nb_rows"), F.min(KW).alias("lowest_kw"), F.max(KW).alias("highest_kw")
+    )
+    lowest, highest = F.col("lowest_kw"), F.col("highest_kw")
+    conflicts = materialize(extremes.where(lowest < highest), "conflicts")
+
+    # Counting distinct values would shuffle every reading twice, and only a key with more than two
+    # rows can have a value between its extremes.
+    crowded = broadcast_if_small(conflicts.where(F.col("nb_rows") > 2))
+    in_between = (
+        null_safe_join(pooled, crowded, READING_KEY)
+        .where((F.col(KW) > lowest) & (F.col(KW) < highest))
         .groupBy(*READING_KEY)
-        .agg(
-            F.count("*").alias("nb_rows"),
-            F.count_distinct(KW).alias("nb_values"),
-            F.min(KW).alias("lowest_kw"),
-            F.max(KW).alias("highest_kw"),
-        )
-        .where(F.col("nb_values") > 1)
+        .agg(F.count_distinct(KW).alias("nb_between"))
     )
-    latest = dedup_latest(filter_valid(filter_keyed(updates))).select(*READING_KEY, KW)
+    latest = dedup_latest(filter_valid(filter_keyed(updates)))
+    latest_kw, key = F.coalesce(KW, lowest), list(READING_KEY)
     return (
-        conflicts.join(latest, list(READING_KEY), "left")
-        .withColumn("latest_kw", F.coalesce(KW, "lowest_kw"))
-        .withColumn("rules_differ", F.col("latest_kw") != F.col("lowest_kw"))
-        .drop(KW)
+        conflicts.join(in_between, key, "left")
+        .join(latest, key, "left")
+        .select(
+            *key,
+            "nb_rows",
+            (F.zeroifnull("nb_between") + 2).alias("nb_values"),
+            lowest,
+            highest,
+            latest_kw.alias("latest_kw"),
+            (latest_kw != lowest).alias("rules_differ"),
+        )
     )
 
 
