@@ -10,19 +10,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.forecast.experiments import before_and_after
-from meterlake.forecast.model import SMALL, Boosting, fit_forecaster, predict_load
+from meterlake.forecast.model import SMALL, Boosting, condense, predict_load
 from meterlake.functions.clock import calendar_features, step_timestamp, wall_clock
+from meterlake.operators.features import CALENDAR
 from meterlake.schemas import HOUR, HOUR_KEY, LOAD, SITE
 from meterlake.sources.workspace import materialize
 
-DAY_AHEAD_FEATURES = (
-    "hour_of_day",
-    "day_of_week",
-    "level",
-    "same_hour_last",
-    "same_hour_week",
-    "yesterday",
-)
+_DIFFERENCES = ("same_hour_last", "same_hour_week", "yesterday")
+
+DAY_AHEAD_FEATURES = (*CALENDAR, "level", *_DIFFERENCES)
+
+# The model sees differences in steps of about 13%. The level only has to tell homes from plants.
+_INPUTS = (*CALENDAR, "rint(2 * level)", *(f"rint(8 * {name})" for name in _DIFFERENCES))
 
 
 def _on_log_scale(load: str) -> Column:
@@ -48,8 +47,7 @@ def day_ahead_features(hourly: DataFrame) -> DataFrame:
         F.avg(log_load).over(days.rangeBetween(Window.unboundedPreceding, -1)),
     )
     differences = {
-        name: F.coalesce(F.col(name) - F.col("level"), F.lit(0.0))
-        for name in ("same_hour_last", "same_hour_week", "yesterday")
+        name: F.coalesce(F.col(name) - F.col("level"), F.lit(0.0)) for name in _DIFFERENCES
     }
     return (
         hourly.withColumns(calendar_features(HOUR))
@@ -85,7 +83,7 @@ def forecast_day(
     )
     features = day_ahead_features(past.unionByName(hours_to_forecast, allowMissingColumns=True))
     train, to_forecast = before_and_after(materialize(features.drop(LOAD), "day-ahead"), day)
-    model = fit_forecaster(train, size, DAY_AHEAD_FEATURES, "target")
+    model = condense(train, _INPUTS, "target").fit(size)
 
     forecast = F.greatest(F.expm1(F.col("level") + F.col("prediction")), F.lit(0.0))
     actual = future.where(F.to_date(HOUR) == day)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from meterlake.forecast.errors import forecast_errors
-from meterlake.forecast.model import SMALL, Boosting, fit_forecaster, predict_load
+from meterlake.forecast.model import SMALL, Boosting, condense, fit_forecaster, predict_load
 from meterlake.forecast.store import ModelStore
 from meterlake.functions.clock import Moment, wall_clock
 from meterlake.functions.columns import is_any_of
@@ -40,29 +40,30 @@ def backtest(rows: DataFrame, days: Sequence[date], size: Boosting = SMALL) -> D
     """
 
     def fold(day: date) -> DataFrame:
-        train, later = before_and_after(rows, day)
+        earlier, later = before_and_after(rows, day)
+        train = condense(earlier)
         test = later.where(F.to_date(HOUR) == day).withColumns(
-            {"fold_date": F.lit(day), "nb_train": F.lit(train.count()).cast("long")}
+            {"fold_date": F.lit(day), "nb_train": F.lit(train.nb_rows).cast("long")}
         )
-        return predict_load(fit_forecaster(train, size), test)
+        return predict_load(train.fit(size), test)
 
     return union_all(run_together(rows.sparkSession, fold, days))
 
 
 def compare_sizes(rows: DataFrame, cutoff: Moment, candidates: Sequence[Boosting]) -> DataFrame:
     """Train each candidate before ``cutoff`` and validate it after. The lowest RMSE ``is_best``."""
-    train, validation = before_and_after(rows, cutoff)
+    earlier, validation = before_and_after(rows, cutoff)
     if validation.isEmpty():
         raise ValueError(f"there are no rows from {cutoff} on to validate with")
+    train = condense(earlier)
     results = run_together(
-        rows.sparkSession, lambda size: measure(fit_forecaster(train, size), validation), candidates
+        rows.sparkSession, lambda size: measure(train.fit(size), validation), candidates
     )
     best = min(range(len(results)), key=lambda index: results[index].rmse)
-    nb_train = train.count()
     return small_frame(
         rows.sparkSession,
         [
-            (index + 1, size.max_depth, size.learning_rate, nb_train, *errors, index == best)
+            (index + 1, size.max_depth, size.learning_rate, train.nb_rows, *errors, index == best)
             for index, (size, errors) in enumerate(zip(candidates, results))
         ],
         "candidate int, max_depth int, learning_rate double, nb_train long, "
@@ -87,9 +88,10 @@ def challenge_champion(
         raise ValueError(f"there are no rows from {test_from} on to compare the models with")
 
     def train_until(cutoff: Moment) -> tuple[PipelineModel, int, Row]:
-        train, _ = before_and_after(rows, cutoff)
-        model = fit_forecaster(train, size)
-        return model, train.count(), measure(model, test)
+        earlier, _ = before_and_after(rows, cutoff)
+        train = condense(earlier)
+        model = train.fit(size)
+        return model, train.nb_rows, measure(model, test)
 
     challengers = run_together(store.spark, train_until, train_cutoffs)
     mae_to_match = measure(store.load(), test).mae if store.champion() else float("inf")

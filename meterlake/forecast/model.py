@@ -1,71 +1,95 @@
-"""Fitting a boosted-tree load forecaster and predicting with it."""
+"""Fitting a boosted-tree load forecaster and predicting with it.
+
+Boosting passes over its rows once for every level of every tree, 1,200 times for the published
+model. But trees only ever see inputs in steps, and under squared loss all rows with the same steps
+act as one row with their mean label and their number as its weight. So the rows are condensed
+first, in a single aggregation. None is left out, and the fit costs no more for a trillion rows
+than for the combinations of steps that occur.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.features import FEATURES
-from meterlake.schemas import HOUR_KEY, LOAD
-from meterlake.sources.workspace import checkpointed, in_stable_order
+from meterlake.operators.features import CALENDAR, HISTORY
+from meterlake.schemas import LOAD
+from meterlake.sources.workspace import laid_out_for_fitting, materialize
+
+# The model's inputs, as SQL over a feature row. Loads span three orders of magnitude, so their
+# steps grow with them: each is about 13% wide, which makes 51 from zero to the validity limit.
+INPUTS = (*CALENDAR, *(f"rint(8 * log1p({load}))" for load in HISTORY))
+
+# An input with more steps than this would have some of them merged.
+_MAX_STEPS = 128
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """The size of a boosted-tree model. The defaults are those of the published forecaster.
-
-    Loads span three orders of magnitude, and with few ``bins`` all plants would share the top one.
-    """
+    """The size of a boosted-tree model. The defaults are those of the published forecaster."""
 
     trees: int = 200
     max_depth: int = 6
     learning_rate: float = 0.05
-    bins: int = 256
     seed: int = 42
 
 
 # Spark gives the first tree full weight and later ones only refine it, so a few trees with large
-# steps get most of the accuracy. Each level of each tree is a pass over the rows, so this size
-# serves wherever models learn from all rows and not from a sample.
+# steps get most of the accuracy. This size serves for experiments, which fit many models.
 SMALL = Boosting(trees=5, learning_rate=0.3)
 
 
-def fit_forecaster(
-    train: DataFrame,
-    size: Boosting = Boosting(),
-    features: Sequence[str] = FEATURES,
-    label: str = LOAD,
-) -> PipelineModel:
-    """Fit one regressor with squared loss for all sites. ``train`` is read twice, so store it.
+@dataclass(frozen=True)
+class TrainingSet:
+    """``nb_rows`` training rows as weighted ``cells``, and the ``encoders`` of their inputs."""
+
+    nb_rows: int
+    cells: DataFrame
+    encoders: Sequence[Transformer]
 
-    The same rows give the same model however they are stored. For that the model sees values in
-    single precision, which drops the last bits of a mean, as they depend on the order of addition.
+    def fit(self, size: Boosting) -> PipelineModel:
+        """Fit one regressor with squared loss. The model takes feature rows as they are."""
+        regressor = GBTRegressor(
+            lossType="squared",
+            weightCol="weight",
+            maxIter=size.trees,
+            maxDepth=size.max_depth,
+            stepSize=size.learning_rate,
+            seed=size.seed,
+            maxBins=_MAX_STEPS,
+            checkpointInterval=5,
+        )
+        return PipelineModel([*self.encoders, regressor.fit(self.cells)])
+
+
+def condense(train: DataFrame, inputs: Sequence[str] = INPUTS, label: str = LOAD) -> TrainingSet:
+    """Merge the training rows that have the same ``inputs``, each of which takes few values.
+
+    The same rows give the same set however they are stored. For that, labels are averaged in
+    single precision, which drops the last bits, as these depend on the order of addition.
     """
-    if train.isEmpty():
+    names = [f"input_{index}" for index in range(len(inputs))]
+    columns = ", ".join(f"{expression} AS {name}" for expression, name in zip(inputs, names))
+    to_steps = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+    to_vector = VectorAssembler(inputCols=names, outputCol="features")
+
+    mean_label = F.avg(F.col(label).cast("float")).cast("float").alias("label")
+    cells = to_steps.transform(train).groupBy(names).agg(mean_label, F.count("*").alias("weight"))
+    cells = materialize(cells, "training-cells")
+    nb_rows = cells.agg(F.sum("weight")).first()[0]
+    if not nb_rows:
         raise ValueError("there are no rows to train the forecaster on")
-    inputs = {f"input_{name}": name for name in features}
-    casts = ", ".join(f"float({name}) AS {alias}" for alias, name in inputs.items())
-    preparation = [
-        SQLTransformer(statement=f"SELECT *, {casts} FROM __THIS__"),
-        VectorAssembler(inputCols=list(inputs), outputCol="features"),
-    ]
-    rows = train.select(*HOUR_KEY, *features, F.col(label).cast("float").alias("label"))
-    regressor = GBTRegressor(
-        lossType="squared",
-        maxIter=size.trees,
-        maxDepth=size.max_depth,
-        stepSize=size.learning_rate,
-        maxBins=size.bins,
-        seed=size.seed,
-        checkpointInterval=5,
-    )
-    vectors = PipelineModel(preparation).transform(in_stable_order(rows, HOUR_KEY))
-    trees = regressor.fit(checkpointed(vectors.select("features", "label")))
-    return PipelineModel([*preparation, trees])
+    vectors = laid_out_for_fitting(to_vector.transform(cells), names)
+    return TrainingSet(nb_rows, vectors, [to_steps, to_vector])
+
+
+def fit_forecaster(train: DataFrame, size: Boosting = Boosting()) -> PipelineModel:
+    """Fit one model for all sites that predicts an hour's load from its five features."""
+    return condense(train).fit(size)
 
 
 def predict_load(model: PipelineModel | str, df: DataFrame) -> DataFrame:

@@ -87,23 +87,22 @@ def conflicting_duplicates(readings: DataFrame, updates: DataFrame) -> DataFrame
     in_between = (
         null_safe_join(pooled, crowded, READING_KEY)
         .where((F.col(KW) > lowest) & (F.col(KW) < highest))
-        .groupBy(*READING_KEY)
-        .agg(F.count_distinct(KW).alias("nb_between"))
+        .select(*READING_KEY, F.col(KW).alias("between_kw"))
+        .distinct()
     )
-    latest = dedup_latest(filter_valid(filter_keyed(updates)))
-    latest_kw, key = F.coalesce(KW, lowest), list(READING_KEY)
+    latest = dedup_latest(filter_valid(filter_keyed(updates))).select(*READING_KEY, KW)
     return (
-        conflicts.join(in_between, key, "left")
-        .join(latest, key, "left")
-        .select(
-            *key,
-            "nb_rows",
-            (F.zeroifnull("nb_between") + 2).alias("nb_values"),
-            lowest,
-            highest,
-            latest_kw.alias("latest_kw"),
-            (latest_kw != lowest).alias("rules_differ"),
+        union_all([conflicts, in_between, latest])
+        .groupBy(*READING_KEY)
+        .agg(
+            F.max("nb_rows").alias("nb_rows"),
+            (F.count("between_kw") + 2).alias("nb_values"),
+            F.min(lowest).alias("lowest_kw"),
+            F.max(highest).alias("highest_kw"),
+            F.coalesce(F.max(KW), F.min(lowest)).alias("latest_kw"),
         )
+        .where(F.isnotnull("nb_rows"))
+        .withColumn("rules_differ", F.col("latest_kw") != lowest)
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterlake.operators.profiles import daily_shapes
 from meterlake.schemas import SITE
 from meterlake.session import run_together
-from meterlake.sources.workspace import checkpointed, in_stable_order, materialize
+from meterlake.sources.workspace import laid_out_for_fitting, materialize
 
 
 def cluster_load_shapes(
@@ -24,7 +24,7 @@ def cluster_load_shapes(
         assigned = shapes.withColumn("cluster_no", F.lit(0))
     else:
         vector = array_to_vector(F.col("shape"))
-        ordered = checkpointed(in_stable_order(shapes, [SITE]).select(vector.alias("features")))
+        ordered = laid_out_for_fitting(shapes.select(SITE, vector.alias("features")), [SITE])
 
         def fit(start: int) -> KMeansModel:
             kmeans = KMeans(predictionCol="cluster_no", k=nb_clusters, maxIter=40, tol=1e-3)

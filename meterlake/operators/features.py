@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from meterlake.functions.clock import EPOCH, ONE_HOUR, calendar_features, wall_clock, whole_steps
 from meterlake.schemas import HOUR, HOUR_KEY, LOAD, SITE
 
+CALENDAR = ("hour_of_day", "day_of_week")
 HISTORY = ("lag_1h", "lag_24h", "rolling_avg_24h")
-FEATURES = ("hour_of_day", "day_of_week", *HISTORY)
+FEATURES = (*CALENDAR, *HISTORY)
 
 # How far back the features of a row reach.
 HISTORY_ROWS = 24

@@ -63,15 +63,6 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut the lineage in the shared folder, keeping the partitions and the order of their rows.
-
-    An iterative fit would otherwise ship the whole plan with each of its many small tasks.
-    """
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors during the block. Lost parts are recomputed from its lineage."""
@@ -82,15 +73,16 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def in_stable_order(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Lay out rows for an iterative fit, in partitions and an order that depend on ``keys`` only.
+def laid_out_for_fitting(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows without ``keys``, in partitions and an order that depend on these keys only.
 
     Spark ML samples by position, so the same rows in other files would give another model. It also
-    runs hundreds of jobs, each of which pays for every partition, needed or not.
+    runs hundreds of short jobs, each of which pays for every partition and ships the rows' whole
+    lineage. So the partitions are few, and the lineage is cut in the shared folder.
     """
-    nb_rows = stored.count()
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    nb_partitions = max(
-        min(nb_rows // _MIN_PARTITION_ROWS, cores), math.ceil(nb_rows / _MAX_PARTITION_ROWS), 1
-    )
-    return stored.repartition(nb_partitions, *keys).sortWithinPartitions(F.xxhash64(*keys), *keys)
+    spark, nb_rows = stored.sparkSession, stored.count()
+    busy_cores = min(nb_rows // _MIN_PARTITION_ROWS, spark.sparkContext.defaultParallelism)
+    nb_partitions = max(busy_cores, math.ceil(nb_rows / _MAX_PARTITION_ROWS), 1)
+    ordered = stored.repartition(nb_partitions, *keys).sortWithinPartitions(F.hash(*keys), *keys)
+    shared_folder(spark)
+    return ordered.drop(*keys).checkpoint()
