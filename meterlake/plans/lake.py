@@ -54,6 +54,7 @@ class Lake:
         self.live_minutes = self.table("live_minutes")
         self.live_sliding = self.table("live_sliding")
         self.live_regions = self.table("live_regions")
+        self.live_site_regions = self.table("live_site_regions")
         self.live_silences = self.table("live_silences")
         self.live_clean = self.table("live_clean", (*DATE_PARTS, "hour"))
         self.live_rejected = self.table("live_rejected")

@@ -1,12 +1,13 @@
 """One Spark session for all tests, and the data and lakes they work on."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from meterlake.queries.trial import empty_lake
-from meterlake.session import get_session
+from meterlake.session import default_settings, get_session
 from tests.odd_data import write_with_odd_rows
 
 # Short jobs end before the JVM's optimizing compiler or its concurrent collector would pay off.
@@ -58,3 +59,10 @@ def odd_dir(small_dir, tmp_path_factory) -> str:
 @pytest.fixture
 def lake(spark):
     return empty_lake(spark)
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes one of the session's default settings until the test ends."""
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(default_settings(spark, {key: value}))

@@ -21,11 +21,9 @@ def rows():
 
 
 @pytest.fixture
-def uncoalesced(spark):
+def uncoalesced(configure):
     """Keep all shuffle partitions, which Spark would otherwise merge for so few rows."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 def largest_task_share(df) -> float:

@@ -1,6 +1,7 @@
 """Folders and tables: round trips, what a write leaves untouched, and recovery after a stop."""
 
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -36,6 +37,11 @@ def table(spark, lake):
     return readings
 
 
+@pytest.fixture(params=["10m", "-1"], ids=["keys broadcast", "keys shuffled"])
+def either_join(request, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", request.param)
+
+
 def test_appending_adds_one_file_per_day_and_keeps_the_earlier_ones(spark, tmp_path):
     delivery = frame(spark, THREE_DAYS * 20).repartition(6)
     folders.append_by_date(delivery, str(tmp_path))
@@ -45,6 +51,13 @@ def test_appending_adds_one_file_per_day_and_keeps_the_earlier_ones(spark, tmp_p
     assert bag(folders.scan_partitioned(spark, str(tmp_path))) == bag(dated(spark, THREE_DAYS * 40))
 
 
+def test_a_day_with_most_of_the_rows_is_written_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    rows = [("A", at(seconds=second), second / 7) for second in range(4_000)]
+    folders.append_by_date(frame(spark, rows + THREE_DAYS).repartition(8), str(tmp_path))
+    assert sum("day=4/" in name for name in data_files(tmp_path)) >= 4
+
+
 def test_a_scan_skips_what_lies_beside_the_date_folders(spark, tmp_path):
     frame(spark, THREE_DAYS).write.parquet(str(tmp_path / "register.parquet"))
     assert folders.scan_partitioned(spark, str(tmp_path)).collect() == []
@@ -92,6 +105,7 @@ def test_discovery_picks_up_new_days_and_columns(spark, lake, tmp_path):
         assert bag(spark.table(name).select("day", "added")) == bag([(4, None), (5, 7)])
 
 
+@pytest.mark.usefixtures("either_join")
 def test_an_upsert_rewrites_only_the_days_it_touches_and_can_be_repeated(spark, table):
     untouched = {name for name in data_files(table.path) if "day=4/" in name}
     updates = [("B", at(24), 5.0), ("C", at(48), 3.0), (None, None, 4.0)]
@@ -101,6 +115,7 @@ def test_an_upsert_rewrites_only_the_days_it_touches_and_can_be_repeated(spark,
     assert untouched and untouched <= data_files(table.path)
 
 
+@pytest.mark.usefixtures("either_join")
 def test_an_upsert_can_let_the_stored_row_win(spark, table):
     upsert(table, dated(spark, [("A", at(0), 0.5), ("B", at(24), 5.0)]), READING_KEY, dedup_lowest)
     assert stored(table) == bag([("A", at(0), 0.5), *THREE_DAYS[1:]])
@@ -192,3 +207,10 @@ def test_working_data_goes_to_the_folder_that_the_session_names(spark):
     with workspace.temporary_folder(spark, "scratch") as folder:
         assert folder.startswith(shared) and filesystem.exists(spark, folder)
     assert not filesystem.exists(spark, folder)
+
+
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    on_cluster = Mock(**{"conf.get.return_value": None})
+    on_cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(on_cluster)

@@ -1,5 +1,6 @@
 """The streaming jobs across stops, restarts, late messages and batches that come twice."""
 
+import os
 import time
 from pathlib import Path
 from urllib.parse import urlparse
@@ -24,7 +25,7 @@ from meterlake.streaming.pacing import paced_load_test
 from meterlake.streaming.sinks import apply_batches, await_all
 from meterlake.streaming.sources import read_rate_stream, replay_files
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import NAN, arrow_table, at, bag, frame, register
+from tests.rows import NAN, arrow_table, at, bag, data_files, frame, register
 
 
 @pytest.fixture
@@ -75,6 +76,22 @@ def test_a_region_sums_the_means_of_its_sites_across_a_restart(spark, lake, deli
     assert lake.live_regions.read().collect() == [(at(0), "ALV", 12.0, 2, 3)]
 
 
+def test_the_regional_stream_runs_on_while_the_register_is_replaced(spark, lake, tmp_path):
+    lake.bronze_sites.overwrite(register(spark, A="ALV"))
+    feed = replay_files(spark, str(tmp_path), schemas.READINGS)
+    query = jobs.append_regional_load(lake, feed, every="0 seconds")
+    try:
+        for minute in (0, 11):
+            unfinished = tmp_path / f"_{minute}.parquet"
+            pq.write_table(arrow_table([("A", at(0, minute), 1.0)], schemas.READINGS), unfinished)
+            unfinished.rename(tmp_path / f"{minute}.parquet")
+            query.processAllAvailable()
+            lake.bronze_sites.overwrite(register(spark, A="ALV", B="BRZ"))
+    finally:
+        query.stop()
+    assert lake.live_regions.read().collect() == [(at(0), "ALV", 1.0, 1, 1)]
+
+
 def test_an_older_message_never_replaces_the_latest_reading(lake, deliver):
     deliver(jobs.keep_latest_readings, [("A", at(2), 5.0), ("B", at(1), 1.0)])
     deliver(jobs.keep_latest_readings, [("A", at(1), 1.0), ("A", at(2), 4.0), ("A", at(3), NAN)])
@@ -121,6 +138,20 @@ def test_raw_files_are_loaded_a_bounded_number_at_a_time(spark, lake, tmp_path):
     assert bag(lake.bronze_arrivals.read().select(*READING_COLUMNS)) == bag(rows)
 
 
+def test_a_file_restored_with_its_old_date_is_still_loaded(spark, lake, tmp_path):
+    append_by_date(frame(spark, [("new", at(0), 1.0)]), str(tmp_path))
+    jobs.ingest_new_files(lake, str(tmp_path), run_no=1).awaitTermination()
+    loaded = data_files(tmp_path)
+
+    append_by_date(frame(spark, [("restored", at(-24), 1.0)]), str(tmp_path))
+    a_year_ago = time.time() - 365 * 24 * 3600
+    for name in data_files(tmp_path) - loaded:
+        os.utime(tmp_path / name, (a_year_ago, a_year_ago))
+    jobs.ingest_new_files(lake, str(tmp_path), run_no=2).awaitTermination()
+    runs = lake.bronze_arrivals.read().select(SITE, "run_no")
+    assert bag(runs) == bag([("new", 1), ("restored", 2)])
+
+
 def test_a_steady_counter_can_be_keyed_as_readings(spark, tmp_path):
     counter, seen = read_rate_stream(spark, rows_per_second=50), []
     readings = to_readings(counter, bucket_site_id("value", 7), from_instant("timestamp"), "value")
