@@ -15,12 +15,7 @@ from meterlake.operators.cleaning import (
     rejected_rows,
 )
 from meterlake.operators.hourly import site_hours
-from meterlake.operators.joins import (
-    broadcast_if_small,
-    null_safe_join,
-    union_all,
-    with_site_columns,
-)
+from meterlake.operators.joins import lookup, union_all, with_site_columns
 from meterlake.operators.keys import feed_readings
 from meterlake.schemas import DATE, DATE_PARTS, HOUR, HOUR_KEY, KW, LOAD, READING_KEY, SITE, TS
 from meterlake.sources.workspace import materialize
@@ -83,9 +78,8 @@ def conflicting_duplicates(readings: DataFrame, updates: DataFrame) -> DataFrame
 
     # Counting distinct values would shuffle every reading twice, and only a key with more than two
     # rows can have a value between its extremes.
-    crowded = broadcast_if_small(conflicts.where(F.col("nb_rows") > 2))
     in_between = (
-        null_safe_join(pooled, crowded, READING_KEY)
+        lookup(pooled, conflicts.where(F.col("nb_rows") > 2), READING_KEY)
         .where((F.col(KW) > lowest) & (F.col(KW) < highest))
         .select(*READING_KEY, F.col(KW).alias("between_kw"))
         .distinct()
@@ -115,8 +109,7 @@ def audit_register(readings: DataFrame, sites: DataFrame) -> DataFrame:
         SITE, install_day.alias(DATE), F.col("install_date").alias("split_at")
     )
     stretches = (
-        readings.withColumn(DATE, F.to_date(TS))
-        .join(broadcast_if_small(split_days), [SITE, DATE], "left")
+        lookup(readings.withColumn(DATE, F.to_date(TS)), split_days, [SITE, DATE])
         .groupBy(SITE, DATE, (F.col(TS) < F.col("split_at")).alias("before_split"))
         .agg(F.count("*").alias("nb_rows"), F.min(TS).alias("first_ts"), F.max(TS).alias("last_ts"))
     )

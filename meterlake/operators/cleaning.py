@@ -17,7 +17,13 @@ from meterlake.functions.load import (
     is_valid,
     reject_reason,
 )
-from meterlake.operators.joins import broadcast_if_small, enrich, null_safe_join, union_all
+from meterlake.operators.joins import (
+    enrich,
+    fits_broadcast,
+    null_safe_join,
+    salted_lookup,
+    union_all,
+)
 from meterlake.schemas import KW, READING_COLUMNS, READING_KEY, SITE, TS
 
 
@@ -103,17 +109,16 @@ def dedup_layouts(layouts: Mapping[str, DataFrame]) -> DataFrame:
 def explain_rejects(readings: DataFrame) -> DataFrame:
     """Every invalid row, with its ``reason`` and whether its key also ``has_valid_row``.
 
-    Valid rows are cut down to the keys of rejects first, so that while rejects are few the bulk of
-    the table is never shuffled.
+    While the keys of the rejects fit a broadcast, all other keys are dropped first, so that the
+    bulk of the table is never shuffled.
     """
     rejects = rejected_rows(readings, distinct=False)
-    reject_keys = broadcast_if_small(rejects.select(*READING_KEY).distinct())
-    made_up_for = (
-        null_safe_join(filter_valid(readings), reject_keys, READING_KEY, "left_semi")
-        .select(*READING_KEY, F.lit(True).alias("found"))
-        .distinct()
-    )
-    return null_safe_join(rejects, made_up_for, READING_KEY, "left").select(
+    reject_keys, candidates = rejects.select(*READING_KEY), readings
+    if fits_broadcast(reject_keys):
+        candidates = null_safe_join(readings, F.broadcast(reject_keys), READING_KEY, "left_semi")
+    has_both = F.bool_or(is_valid(KW)) & F.bool_or(~is_valid(KW))
+    made_up_for = candidates.groupBy(*READING_KEY).agg(has_both.alias("found")).where("found")
+    return salted_lookup(rejects, made_up_for, READING_KEY).select(
         *readings.columns,
         reject_reason(KW).alias("reason"),
         F.isnotnull("found").alias("has_valid_row"),

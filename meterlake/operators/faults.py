@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.clock import truncate_time
 from meterlake.operators.cleaning import clean_readings
-from meterlake.operators.joins import broadcast_if_small
+from meterlake.operators.joins import lookup
 from meterlake.operators.medians import exact_medians
 from meterlake.operators.skew import MAX_SITE_ROWS, per_site
 from meterlake.schemas import KW, READING_COLUMNS, SITE, TS
@@ -43,7 +43,7 @@ def _usual_by_bracketing(readings: DataFrame) -> DataFrame:
     usual = exact_medians(clean, _PEERS, KW).select(
         *_PEERS, F.col("lower_median").alias("usual_kw"), F.col("nb_values").alias("nb_peers")
     )
-    joined = clean.join(broadcast_if_small(materialize(usual, "usual-loads")), _PEERS)
+    joined = lookup(clean, materialize(usual, "usual-loads"), _PEERS)
     return joined.select(*READING_COLUMNS, "usual_kw", "nb_peers")
 
 

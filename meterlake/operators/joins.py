@@ -1,9 +1,9 @@
-"""Joining readings to the site register, which grows with the data and may be of any size."""
+"""Joins that hold up when the register is too large to broadcast and a few keys are frequent."""
 
 from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.columns import is_any_of, spread_hash
@@ -88,11 +88,33 @@ def salted_join(
     for the null key. The result is the same whichever keys are named.
     """
     _refuse_clashes(facts, dimension, on)
+    salted, copies = _with_salt(facts, dimension, is_any_of(on, frequent), salts)
+    return salted.join(copies.hint("shuffle_hash"), [on, "salt"], "left").drop("salt")
+
+
+def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`enrich` on any number of keys of any type, in which nulls equal each other."""
+    if fits_broadcast(dimension):
+        return null_safe_join(facts, F.broadcast(dimension), keys, "left")
+    return salted_lookup(facts, dimension, keys)
+
+
+def salted_lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`lookup` with the frequent keys salted, for a dimension too large or costly to measure."""
+    key_hash = F.xxhash64(*keys)
+    frequent = hot_keys(facts.select(key_hash.alias("key_hash")), "key_hash")
+    salted, copies = _with_salt(facts, dimension, is_any_of(key_hash, frequent))
+    return null_safe_join(salted, copies, [*keys, "salt"], "left").drop("salt")
+
+
+def _with_salt(
+    facts: DataFrame, dimension: DataFrame, is_frequent: Column, salts: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Give each fact with a frequent key one of the salts, and its dimension row all of them."""
     salts = salts or 4 * shuffle_partitions(facts.sparkSession)
-    nb_salts = F.when(is_any_of(on, frequent), salts).otherwise(1)
+    nb_salts = F.when(is_frequent, salts).otherwise(1)
     salted = facts.withColumn("salt", F.pmod(spread_hash(*facts.columns), nb_salts).cast("int"))
-    copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), nb_salts - 1)))
-    return salted.join(copies.hint("shuffle_hash"), [on, "salt"], "left").drop("salt")
+    return salted, dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), nb_salts - 1)))
 
 
 def _refuse_clashes(facts: DataFrame, dimension: DataFrame, on: str) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import MICROSECOND, MINUTE, truncate_time, whole_steps
-from meterlake.operators.joins import broadcast_if_small
+from meterlake.operators.joins import broadcast_if_small, salted_lookup
 from meterlake.schemas import SITE, TS
 from meterlake.sources.workspace import materialize
 
@@ -35,7 +35,7 @@ def with_lateness(feed: DataFrame) -> DataFrame:
         )
     )
     started_minutes = whole_steps(TS, F.col("seen") + F.lit(MINUTE - MICROSECOND), MINUTE)
-    return messages.join(instants, "arrived_ts").select(
+    return salted_lookup(messages, instants, ["arrived_ts"]).select(
         *feed.columns, F.greatest(started_minutes, F.lit(0)).alias("late_minutes")
     )
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.operators.joins import broadcast_if_small, null_safe_join
+from meterlake.operators.joins import lookup
 from meterlake.sources.workspace import materialize
 
 
@@ -26,12 +26,11 @@ def exact_medians(
         F.avg(value).alias("mean"),
         F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("bracket"),
     )
-    brackets = broadcast_if_small(materialize(brackets, "median-brackets"))
 
     # Values below the bracket become null, and so form one row that sorts first.
     candidate = F.when(F.col(value) >= F.col("bracket")[0], F.col(value)).alias("candidate")
     counts = (
-        null_safe_join(rows, brackets, keys)
+        lookup(rows, materialize(brackets, "median-brackets"), keys)
         .where(F.col(value) <= F.col("bracket")[1])
         .groupBy(*keys, "nb_values", "mean", candidate)
         .count()

@@ -148,7 +148,7 @@ def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def _land_hour_by_hour(readings: DataFrame, raw_root: str) -> None:
     """Write date folders as an hourly collector leaves them: no file spans two clock hours."""
     tasks_per_hour = math.ceil(shuffle_partitions(readings.sparkSession) / 24)
-    share = F.pmod(spread_hash(SITE, TS), F.lit(tasks_per_hour)).cast("int")
+    share = F.pmod(spread_hash(*readings.columns), F.lit(tasks_per_hour)).cast("int")
     task_no = share * 24 + F.zeroifnull(F.hour(TS))
     by_hour = readings.repartitionById(24 * tasks_per_hour, task_no).withColumns(date_parts(TS))
     by_hour.write.parquet(raw_root, mode="append", partitionBy=list(DATE_PARTS))

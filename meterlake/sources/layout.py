@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from meterlake.functions.columns import ColumnOrName, as_column, spread_hash
-from meterlake.operators.joins import broadcast_if_small, null_safe_join
+from meterlake.operators.joins import lookup
 from meterlake.schemas import DATE_PARTS, SITE, TS
 from meterlake.sources.folders import scan_partitioned
 from meterlake.sources.workspace import cached
@@ -39,7 +39,7 @@ def compact_files(
         task_no = F.col("files_so_far") - 1 - F.pmod("spread", "nb_files")
         scattered = rows.withColumn("spread", spread_hash(*rows.columns))
         (
-            null_safe_join(scattered, broadcast_if_small(days), DATE_PARTS)
+            lookup(scattered, days, DATE_PARTS)
             .repartitionById(nb_tasks, task_no.cast("int"))
             .select(rows.columns)
             .sortWithinPartitions(*DATE_PARTS, TS)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterlake.operators import joins
 from meterlake.operators.cleaning import clean_readings
 from meterlake.operators.skew import frequent_keys, hot_keys
-from meterlake.schemas import SITE
+from meterlake.schemas import READING_KEY, SITE
 from tests.rows import at, bag, frame, register
 
 NB_ROWS = 9_000
@@ -59,6 +59,18 @@ def test_a_register_too_large_to_broadcast_is_joined_in_even_tasks(spark, rows,
     assert largest_task_share(joined) < 0.25
 
 
+@pytest.mark.usefixtures("uncoalesced")
+def test_a_lookup_spreads_a_frequent_null_key_and_still_matches_it(spark, rows, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    facts = [(site, site and ts, float(number)) for number, (site, ts, _) in enumerate(rows)]
+    notes = {(None, None): "no key", ("plant", at(0)): "first", ("plant", None): "unused"}
+    columns = "site_id string, reading_ts timestamp_ntz, note string"
+    dimension = frame(spark, [(*key, note) for key, note in notes.items()], columns)
+    joined = joins.lookup(frame(spark, facts), dimension, READING_KEY)
+    assert bag(joined) == bag((*fact, notes.get(fact[:2])) for fact in facts)
+    assert largest_task_share(joined) < 0.25
+
+
 @pytest.mark.usefixtures("uncoalesced")
 def test_cleaning_spreads_a_busy_site_over_all_tasks(spark, rows):
     assert largest_task_share(clean_readings(frame(spark, rows))) < 0.15
