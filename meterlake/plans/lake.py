@@ -1,5 +1,7 @@
 """The tables of one meter lake: bronze is a raw copy, silver is clean and gold is hourly."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 from meterlake.forecast.store import ModelStore
@@ -29,8 +31,8 @@ class Lake:
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(self.root)}")
         # Otherwise jobs would read one lake's tables by name and write to the other's folders.
-        location = filesystem.absolute(spark, spark.catalog.getDatabase(database).locationUri)
-        if location != self.root:
+        location = unquote(spark.catalog.getDatabase(database).locationUri)
+        if filesystem.absolute(spark, location) != self.root:
             raise ValueError(f"database {database} belongs to {location}; name another one")
 
         self.bronze_readings = self.table("bronze_readings", DATE_PARTS)

@@ -115,6 +115,8 @@ def test_a_stopped_run_resumes_at_the_step_that_failed(lake, raw_root, monkeypat
 
 def test_two_lakes_cannot_share_a_database(spark, tmp_path):
     root = str(tmp_path / "it's a lake")
-    assert Lake(spark, root, "shared").root == Lake(spark, f"{root}/", "shared").root
+    first, again = with_silver(Lake(spark, root, "shared")), Lake(spark, f"{root}/", "shared")
+    assert first.root == again.root
+    assert again.silver_readings.read().count() == len(READINGS)
     with pytest.raises(ValueError, match="belongs to"):
         Lake(spark, str(tmp_path / "another"), "shared")
