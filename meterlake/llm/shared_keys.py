@@ -1,0 +1,107 @@
+"""Telling each block of a corpus which of its hashed keys occur in several documents.
+
+Most shingles and substrings occur once and can match nothing. To learn which, blocks send their
+keys to counting tasks in packed form, five bytes each and without document ids, and get back only
+the shared ones. A key is sent once per block, however many of the block's documents hold it.
+"""
+
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from meterlake.llm.arrays import borders, changes, packed, places_in, runs, unpacked
+from meterlake.llm.copies import DistinctTexts
+from meterlake.session import shuffle_partitions
+
+BLOCK_BYTES = 2 * 2**20
+
+_ROW_BYTES = 32
+_BLOCKS_PER_COUNTER = 4
+
+Frequency = Callable[[np.ndarray], np.ndarray]
+
+
+def count_blocks(corpus: DistinctTexts, block_bytes: int) -> int:
+    """How many blocks of about ``block_bytes`` the corpus fills."""
+    return max(math.ceil((corpus.nb_bytes + _ROW_BYTES * corpus.nb_documents) / block_bytes), 1)
+
+
+def block_of_document(nb_blocks: int) -> Column:
+    """The block that ``doc_id`` falls into."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(nb_blocks))
+
+
+def map_with_frequencies(
+    docs: DataFrame,
+    nb_blocks: int,
+    keys_of: Callable[[pa.Table], np.ndarray],
+    use: Callable[[pa.Table, Frequency], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Count keys over all ``docs``, then return the rows that ``use`` makes of each block.
+
+    ``keys_of`` gives a block's evenly spread 64-bit keys, each once per document that holds it.
+    ``use`` gets the block and a function from these keys to their document frequencies. A frequency
+    is the same in every block and above 1 for every shared key. It is approximate otherwise: one
+    block adds at most 255, and about one key in 4,000 is counted together with another.
+    """
+    nb_counters = math.ceil(nb_blocks / _BLOCKS_PER_COUNTER)
+    nb_tasks = shuffle_partitions(docs.sparkSession)
+
+    def slots_of(keys: np.ndarray) -> np.ndarray:
+        return keys % np.uint64(nb_counters << 32)
+
+    def ask(block: pa.Table) -> pa.Table:
+        return _questions(block["block"][0].as_py(), slots_of(keys_of(block)))
+
+    def use_answers(block: pa.Table, answers: pa.Table) -> pa.Table:
+        tails, ends = unpacked(answers["tails"], np.uint32)
+        counters = np.repeat(answers["counter"].to_numpy().astype(np.uint64), np.diff(ends))
+        shared = counters << np.uint64(32) | tails
+        counts = np.append(unpacked(answers["counts"], np.uint32)[0], 1)
+        return use(block, lambda keys: counts[places_in(shared, slots_of(keys))])
+
+    blocks = docs.withColumn("block", block_of_document(nb_blocks)).repartition(nb_tasks, "block")
+    message = "block long, counter long, tails binary, counts binary"
+    questions = blocks.groupBy("block").applyInArrow(ask, message).repartition(nb_tasks, "counter")
+    answers = questions.groupBy("counter").applyInArrow(_answers, message)
+    answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return answered.applyInArrow(use_answers, schema)
+
+
+def _questions(block_no: int, slots: np.ndarray) -> pa.Table:
+    """One row per counter. A slot's upper half names the counter; the lower half is its tail."""
+    slots = np.sort(slots)
+    firsts, counts = runs(changes(slots))
+    counters = (slots[firsts] >> np.uint64(32)).astype(np.int64)
+    starts, lengths = runs(changes(counters))
+    return pa.table(
+        {
+            "block": np.full(len(starts), block_no),
+            "counter": counters[starts],
+            "tails": packed(slots[firsts].astype(np.uint32), borders(lengths)),
+            "counts": packed(np.minimum(counts, 255).astype(np.uint8), borders(lengths)),
+        }
+    )
+
+
+def _answers(questions: pa.Table) -> pa.Table:
+    """The questions to one counter, cut down to the shared tails and with corpus-wide counts."""
+    tails, ends = unpacked(questions["tails"], np.uint32)
+    votes = np.sort(tails.astype(np.int64) << 8 | unpacked(questions["counts"])[0])
+    firsts, _ = runs(changes(votes >> 8))
+    totals = np.minimum(np.add.reduceat(votes & 255, firsts), 2**32 - 1).astype(np.uint32)
+    places = places_in((votes[firsts[totals > 1]] >> 8).astype(np.uint32), tails)
+    shared = np.flatnonzero(places >= 0)
+    ends = np.searchsorted(shared, ends)
+    answers = {
+        "block": questions["block"],
+        "counter": questions["counter"],
+        "tails": packed(tails[shared], ends),
+        "counts": packed(totals[totals > 1][places[shared]], ends),
+    }
+    return pa.table(answers).filter(np.diff(ends) > 0)
