@@ -18,6 +18,8 @@ _MOMENTUM, _SCALE_MEMORY = 0.9, 0.99
 # A sentence whose cues have no weight should count for next to nothing.
 _BIAS = -10.0
 
+_DOUBT_COST, _LEAK_PRIOR = 1.0, 0.01
+
 
 class Bags(NamedTuple):
     """Which cue occurs in which sentence, and which bag each of these sentences belongs to."""
@@ -48,21 +50,24 @@ def probability(hazard: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazard)
 
 
-def fit_noisy_or(bags: Bags, labels: np.ndarray, penalties: np.ndarray) -> NoisyOr:
-    """Minimize the bags' log loss plus each weight times its penalty, by projected Adam.
+def fit_noisy_or(bags: Bags, labels: np.ndarray, priors: np.ndarray) -> NoisyOr:
+    """Minimize the bags' log loss by projected Adam.
 
     No sentence has a label. A toxic bag is explained once any of its sentences is, which takes the
-    blame off the others. One imagined harmless bag and a trace of a toxic one keep the leak finite.
+    blame off the others. A cue that never occurs without another would so go free. Therefore each
+    also gets one imagined sentence of its own, toxic with its probability in ``priors``, and
+    doubtful cues pay for their weight. An imagined bag without cues keeps the leak finite.
     """
-    values = np.append(np.full(len(penalties), -_BIAS / 2), -3.0)
+    values = np.append(np.full(len(priors), -_BIAS / 2), -3.0)
     momentum, scale = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
         of_sentences, of_bags = NoisyOr(values[:-1], values[-1]).hazards(bags)
         by_bag = 1 - labels / probability(of_bags)
         by_sentence = by_bag[bags.bag_nos] * probability(of_sentences)
-        by_weight = np.bincount(bags.cues, by_sentence[bags.sentence_nos], len(penalties))
-        leak = probability(np.logaddexp(0, values[-1]))
-        gradient = np.append(by_weight + penalties, (by_bag.sum() + 1) * leak - 0.01 * (1 - leak))
+        by_weight = np.bincount(bags.cues, by_sentence[bags.sentence_nos], len(priors))
+        by_prior = _sigmoid(_BIAS + values[:-1]) - priors + _DOUBT_COST * (1 - priors)
+        by_leak = (by_bag.sum() + 1) * _sigmoid(values[-1]) - _LEAK_PRIOR
+        gradient = np.append(by_weight + by_prior, by_leak)
 
         momentum += (1 - _MOMENTUM) * (gradient - momentum)
         scale += (1 - _SCALE_MEMORY) * (gradient**2 - scale)
@@ -70,3 +75,7 @@ def fit_noisy_or(bags: Bags, labels: np.ndarray, penalties: np.ndarray) -> Noisy
         values -= _STEP_SIZE * direction / (np.sqrt(scale / (1 - _SCALE_MEMORY**step)) + 1e-8)
         values[:-1] = values[:-1].clip(0)
     return NoisyOr(values[:-1], float(values[-1]))
+
+
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return probability(np.logaddexp(0, logits))

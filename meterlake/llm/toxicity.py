@@ -4,7 +4,6 @@ Cues are lower-case words and word stems. Spark counts them in the labelled docu
 those that lean toxic; `noisy_or` then learns which of them make a sentence offend.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,15 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.llm import arrays
+from meterlake.llm.jaccard_join import shingle_sets
 from meterlake.llm.noisy_or import Bags, NoisyOr, fit_noisy_or, probability
 from meterlake.llm.words import is_space, span_hashes, word_spans
 from meterlake.sources.workspace import materialize
 
-_STEM_BYTES = 4, 6
+_STEM_BYTES = 5, 8
 
-# The log-likelihood ratio that a cue needs to be tried, and the penalty on one that has just as
-# much as the best of all cues would have by chance.
-_MIN_EVIDENCE, _PENALTY_AT_CHANCE = 4.0, 0.5
+# Two examples count as copies if they agree on both min-hashes of any of so many pairs.
+_SKETCH_PAIRS = 8
+
+# The log-likelihood ratio that a feature needs to be tried as a cue.
+_MIN_EVIDENCE = 4.0
 
 _IN_WORD = np.array([chr(byte).isalnum() or byte >= 0x80 for byte in range(256)])
 
@@ -96,8 +98,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on the texts of ``docs`` for which ``labels`` has a ``toxic`` of 0 or 1.
 
-    The sample is the ``max_examples`` labelled ids with the lowest hash. The last step runs in
-    local memory, on the longest run of these whose cues occur at most ``max_occurrences`` times.
+    The sample is the ``max_examples`` labelled ids with the lowest hash, less the near copies among
+    the toxic ones. The last step runs in local memory, on the longest run of these examples whose
+    cues occur at most ``max_occurrences`` times.
 
     Null ids and labels are skipped, an id with conflicting labels is toxic, and a repeated document
     counts each time. Without examples of both kinds no cue is learned and all texts score alike.
@@ -106,9 +109,11 @@ def fit_toxicity(
     sample = known.agg((F.max("toxic") > 0).alias("toxic"), F.xxhash64("doc_id").alias("place"))
     sample = materialize(sample.orderBy("place", "doc_id").limit(max_examples), "examples")
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").drop("doc_id")
+    copies = materialize(_near_copies(examples.where("toxic")), "copied-examples")
+    examples = examples.join(F.broadcast(copies), "place", "left_anti")
 
-    cues, penalties = _choose_cues(examples, max_cues)
-    model = fit_noisy_or(*_training_bags(examples, cues, max_occurrences), penalties)
+    cues, priors = _choose_cues(examples, max_cues)
+    model = fit_noisy_or(*_training_bags(examples, cues, max_occurrences), priors)
     used = model.weights > 0
     return ToxicityModel(cues[used], NoisyOr(model.weights[used], model.leak))
 
@@ -133,11 +138,33 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     )
 
 
+def _near_copies(examples: DataFrame) -> DataFrame:
+    """The ``place`` of examples that resemble an earlier one.
+
+    Ten copies of one toxic text would make each of its rare words look like abuse.
+    """
+    multipliers = arrays.scrambled(np.arange(1, 2 * _SKETCH_PAIRS + 1, dtype=np.uint64)) | 1
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in arrays.row_slices(batch["text"]):
+                shingles, text_nos = shingle_sets(batch["text"][rows], 3)
+                firsts, _ = arrays.runs(arrays.changes(text_nos))
+                places = batch["place"][rows].take(text_nos[firsts])
+                least = [np.minimum.reduceat(shingles * factor, firsts) for factor in multipliers]
+                for one, other in zip(least[::2], least[1::2]):
+                    yield pa.record_batch({"place": places, "key": (one ^ other).view(np.int64)})
+
+    keys = examples.mapInArrow(sketch, "place long, key long")
+    with_first = keys.withColumn("first", F.min("place").over(Window.partitionBy("key")))
+    return with_first.where("place > first").select("place").distinct()
+
+
 def _choose_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that lean most clearly toward toxic documents, and a penalty for each.
+    """The features that lean most clearly toward toxic documents, and a prior for each.
 
-    The less a cue's evidence stands out from what chance gives among so many features, the more
-    its weight costs.
+    The prior is the share of a cue's documents that are toxic, discounted unless its evidence
+    exceeds what the best of so many features would have by chance.
     """
     counted = examples.mapInArrow(_count_features, "feature long, in_toxic long, in_all long")
     sums = [F.sum(name).alias(name) for name in ("in_toxic", "in_all")]
@@ -152,10 +179,10 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.nda
     rate, toxic = in_toxic / in_all, F.col("in_toxic")
     evidence = surprise(toxic, rate) + surprise(F.col("in_all") - toxic, 1 - rate)
     leaning = counts.where((toxic > F.col("in_all") * rate) & (evidence >= _MIN_EVIDENCE))
-    ranked = leaning.select("feature", evidence.alias("evidence"))
-    best = ranked.orderBy(F.desc("evidence"), "feature").limit(max_cues).toArrow()
-    penalties = _PENALTY_AT_CHANCE * (math.log(nb_features) / best["evidence"].to_numpy()) ** 2
-    return best["feature"].to_numpy().view(np.uint64), penalties
+    prior = toxic / F.col("in_all") / (1 + nb_features * F.exp(-evidence))
+    best = leaning.orderBy(evidence.desc(), "feature").limit(max_cues)
+    best = best.select("feature", prior.alias("prior")).toArrow()
+    return best["feature"].to_numpy().view(np.uint64), best["prior"].to_numpy()
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
