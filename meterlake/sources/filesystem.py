@@ -1,12 +1,20 @@
 """File names and small marker files, reached through the same file systems that Spark uses."""
 
+from functools import lru_cache
+
 from pyspark.sql import SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as its object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    path_class, settings = _hadoop(spark)
+    location = path_class(path.removesuffix("/."))
+    return location.getFileSystem(settings), location
+
+
+@lru_cache(maxsize=4)
+def _hadoop(spark: SparkSession):
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsparkSession.sessionState().newHadoopConf()
 
 
 def absolute(spark: SparkSession, path: str) -> str:
@@ -41,10 +49,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(location))
 
 
+def list_visible(spark: SparkSession, folder: str, depth: int = 1) -> list[str]:
+    """The relative paths ``depth`` levels below a folder, without those that Spark ignores."""
+    names = [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
+    if depth == 1:
+        return names
+    below = {name: list_visible(spark, f"{folder}/{name}", depth - 1) for name in names}
+    return [f"{name}/{path}" for name, paths in below.items() for path in paths]
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder within one file system."""
-    fs, location = hadoop_path(spark, source)
-    if not fs.rename(location, hadoop_path(spark, target)[1]):
+    """Rename a file or folder within one file system, creating the target's parents if needed."""
+    (fs, location), (_, destination) = hadoop_path(spark, source), hadoop_path(spark, target)
+    fs.mkdirs(destination.getParent())
+    if not fs.rename(location, destination):
         raise OSError(f"could not move {source} to {target}")
 
 
@@ -58,6 +76,13 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small text file that appears whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    write_text(spark, f"{folder}/_unfinished-{name}", text)
+    move(spark, f"{folder}/_unfinished-{name}", path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file."""
     fs, location = hadoop_path(spark, path)

@@ -1,7 +1,8 @@
-"""Parquet folders, plain or laid out as ``year=/month=/day=``."""
+"""Folders of data files, plain or laid out by columns, as in ``year=/month=/day=``."""
 
 from collections.abc import Sequence
 from fnmatch import fnmatchcase
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,68 @@ from pyspark.sql.types import StructType
 
 from meterlake.functions.clock import MICROSECOND, Moment, date_parts, wall_clock
 from meterlake.schemas import DATE_PARTS, READINGS, TS
-from meterlake.session import shuffle_partitions
+from meterlake.session import default_settings, shuffle_partitions
 from meterlake.sources import filesystem
 
+PARQUET = "parquet"
+FILE_FORMATS = (PARQUET, "orc")
+
+# The raw zone holds readings in date folders and, beside these, the register under this name.
+REGISTER_FILE = "site_reference.parquet"
+
 # With fewer hash buckets, several days fall into the same one and leave the other tasks idle.
 _MIN_WRITE_BUCKETS = 1_024
 
 
+class Layout(NamedTuple):
+    """How a folder's data is stored."""
+
+    partition_by: tuple[str, ...]
+    file_format: str
+
+
+def find_layout(spark: SparkSession, root: str) -> Layout | None:
+    """The layout of the first data file under ``root``, or None if there is no data.
+
+    A folder that mixes layouts, or whose files have no known format, is refused.
+    """
+    names = _data_names(spark, root)
+    columns = {name.partition("=")[0] if "=" in name else None for name in names}
+    if len(columns) > 1:
+        raise ValueError(f"{root} mixes several layouts")
+    if columns == {None}:
+        formats = {name.rpartition(".")[2] for name in names}
+        is_known = len(formats) == 1 and formats <= set(FILE_FORMATS)
+        if not (is_known and filesystem.is_file(spark, f"{root}/{names[0]}")):
+            raise ValueError(f"{root} holds neither partitions nor files of one of {FILE_FORMATS}")
+        return Layout((), *formats)
+    for name in names:
+        if inner := find_layout(spark, f"{root}/{name}"):
+            return inner._replace(partition_by=(*columns, *inner.partition_by))
+    return None
+
+
+def scan_any_layout(spark: SparkSession, root: str) -> tuple[DataFrame, Layout]:
+    """Read a folder however it is partitioned. Partition values stay the text of their folders."""
+    if not (layout := find_layout(spark, root)):
+        raise ValueError(f"{root} holds no data files")
+    paths = [f"{root}/{name}" for name in _data_names(spark, root)]
+    as_text = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
+    with default_settings(spark, as_text):
+        return spark.read.load(paths, layout.file_format, basePath=root, mergeSchema=True), layout
+
+
+def date_folders(spark: SparkSession, root: str, glob: str = "year=*") -> list[str]:
+    """The date folders under ``root``. A root with other data, but none of these, is refused."""
+    if not filesystem.exists(spark, root):
+        raise FileNotFoundError(root)
+    names = _data_names(spark, root)
+    dated = [f"{root}/{name}" for name in names if fnmatchcase(name, glob)]
+    if names and not dated:
+        raise ValueError(f"{root} has no {glob} folders, but holds {names[0]}")
+    return dated
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer can see is empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -45,17 +101,14 @@ def scan_partitioned(
 ) -> DataFrame:
     """Read the date folders under ``root`` with their date columns, skipping anything beside them.
 
-    Without ``schema``, the columns are all those that occur in any file. A root that has no date
-    folders yet reads as empty.
+    Without ``schema``, the columns are all those that occur in any file. A root that has no
+    readings yet reads as empty.
     """
-    names = [name for name in filesystem.list_names(spark, root) if fnmatchcase(name, glob)]
-    if names:
+    if paths := date_folders(spark, root, glob):
         reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
-        rows = reader.option("basePath", root).parquet(*[f"{root}/{name}" for name in names])
+        rows = reader.option("basePath", root).parquet(*paths)
         # A folder that holds only undated rows gives Spark no value to infer these types from.
         return rows.withColumns({part: F.col(part).cast("int") for part in DATE_PARTS})
-    if not filesystem.exists(spark, root):
-        raise FileNotFoundError(root)
     return empty_frame(spark, schema or READINGS).withColumns(date_parts(F.lit(None)))
 
 
@@ -78,3 +131,7 @@ def scan_date_range(df: DataFrame, start: Moment, end: Moment, ts: str = TS) ->
     if set(DATE_PARTS) <= set(df.columns):
         df = df.where(F.make_date(*DATE_PARTS).between(F.to_date(first), F.to_date(last)))
     return df.where(F.col(ts).between(first, last))
+
+
+def _data_names(spark: SparkSession, root: str) -> list[str]:
+    return [name for name in filesystem.list_visible(spark, root) if name != REGISTER_FILE]

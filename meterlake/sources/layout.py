@@ -1,6 +1,7 @@
-"""Upkeep of date folders: fewer files, and files that a filter can skip.
+"""Upkeep of stored data: fewer files, and files that a filter can skip.
 
-Both jobs write to a new folder, refuse one that exists, and leave the source as it is.
+The jobs on folders write to a new one, refuse one that exists, and leave the source as it is.
+`rewrite_table` works on a named table where it lies.
 """
 
 import math
@@ -10,14 +11,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from meterlake.functions.columns import ColumnOrName, as_column, spread_hash
+from meterlake.functions.clock import MICROSECOND, whole_steps
+from meterlake.functions.columns import spread_hash
 from meterlake.operators.joins import lookup
-from meterlake.schemas import DATE_PARTS, SITE, TS
-from meterlake.sources.folders import scan_partitioned
+from meterlake.operators.ranks import with_row_numbers
+from meterlake.schemas import DATE_PARTS, HOUR, SITE, TS
+from meterlake.sources.folders import PARQUET, Layout, scan_any_layout
+from meterlake.sources.tables import Table
 from meterlake.sources.workspace import cached
 
 TARGET_FILE_BYTES = 128 * 2**20
+TARGET_FILE_ROWS = 5_000_000
 
+BY_DATE = Layout(DATE_PARTS, PARQUET)
+
+_TIMES = (TS, HOUR)
 _Z_ORDER_BITS = 6
 _Z_ORDER_SAMPLE_ROWS = 8192
 
@@ -25,73 +33,117 @@ _Z_ORDER_SAMPLE_ROWS = 8192
 def compact_files(
     spark: SparkSession, source: str, target: str, target_file_bytes: int = TARGET_FILE_BYTES
 ) -> None:
-    """Rewrite each day of ``source`` into as few files of about the target size as it needs.
+    """Rewrite each partition of ``source`` into as few files of about the target size as it needs.
 
-    Every new file is written by a task of its own, so a large day is spread over many tasks, and
-    no day ends with more files than it had. Rows are put in time order, which compresses well.
+    Partition columns, if there are any, and format stay. Every new file is written by a task of its
+    own, so a large partition is spread over many tasks, and none ends with more files than it had.
+    Rows are put in time order, which compresses well.
     """
-    rows = scan_partitioned(spark, source)
+    rows, (partition_by, file_format) = scan_any_layout(spark, source)
+    labelled = rows.withColumn("folder", F.array(*partition_by).cast("array<string>"))
     wanted = F.least(F.count("*"), F.ceil(F.sum("file_size") / target_file_bytes))
-    days = _source_files(rows, DATE_PARTS).groupBy(*DATE_PARTS).agg(wanted.alias("nb_files"))
-    days = days.withColumn("files_so_far", F.sum("nb_files").over(Window.orderBy(*DATE_PARTS)))
-    with cached(days):
-        nb_tasks = days.agg(F.sum("nb_files")).first()[0] or 1
-        task_no = F.col("files_so_far") - 1 - F.pmod("spread", "nb_files")
-        scattered = rows.withColumn("spread", spread_hash(*rows.columns))
-        (
-            lookup(scattered, days, DATE_PARTS)
-            .repartitionById(nb_tasks, task_no.cast("int"))
-            .select(rows.columns)
-            .sortWithinPartitions(*DATE_PARTS, TS)
-            .write.parquet(target, partitionBy=list(DATE_PARTS))
-        )
+    folders = _source_files(labelled, ["folder"]).groupBy("folder").agg(wanted.alias("nb_files"))
+    folders = folders.withColumn("files_so_far", F.sum("nb_files").over(Window.orderBy("folder")))
+    with cached(folders):
+        nb_tasks = folders.agg(F.sum("nb_files")).first()[0] or 1
+        task_no = (F.col("files_so_far") - 1 - F.pmod("spread", "nb_files")).cast("int")
+        scattered = labelled.withColumn("spread", spread_hash(*rows.columns))
+        dealt = lookup(scattered, folders, ["folder"]).repartitionById(nb_tasks, task_no)
+        order = [*partition_by, *_time_columns(rows)] or rows.columns[:1]
+        in_order = dealt.select(rows.columns).sortWithinPartitions(order)
+        in_order.write.save(target, file_format, partitionBy=list(partition_by) or None)
 
 
 def cluster_files(
     rows: DataFrame,
     target: str,
-    columns: Sequence[ColumnOrName] = (SITE,),
+    columns: Sequence[str] = (SITE,),
     target_file_bytes: int = TARGET_FILE_BYTES,
+    layout: Layout = BY_DATE,
 ) -> None:
-    """Rewrite stored, dated rows so that each file of a day covers a narrow range of ``columns``.
+    """Rewrite stored rows so that each file of a partition covers a narrow range of ``columns``.
 
-    Parquet's min/max statistics then let a filter on them skip most files. One column is a plain
-    sort and several are interleaved in Z-order. Time breaks ties, so a very frequent site fills
-    several files. Files are smaller than the target where they would leave cores idle.
+    The files' min/max statistics then let a filter on them skip most. One column is a plain sort
+    and several are interleaved in Z-order. Time breaks ties, so a very frequent site fills several
+    files.
     """
-    nb_bytes = _source_files(rows).agg(F.sum("file_size")).first()[0] or 0
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    nb_ranges = max(math.ceil(nb_bytes / target_file_bytes), cores)
-    ranked = rows.withColumn("spread", spread_hash(*rows.columns) % nb_ranges)
-    order = [*columns, TS]
+    partition_by, nb_ranges = layout.partition_by, math.ceil(stored_bytes(rows) / target_file_bytes)
+    ranked = rows.withColumn("spread", spread_hash(*rows.columns))
+    order = [*columns, *_time_columns(rows)]
     if len(columns) > 1:
-        ranked, order = _with_z_value(ranked, columns), ["z_value", *order]
+        axes = [_axis(name, partition_by) for name in columns]
+        ranked, order = _with_z_value(ranked, axes), ["z_value", *order]
     (
-        ranked.repartitionByRange(nb_ranges, *DATE_PARTS, *order, "spread")
-        .sortWithinPartitions(*DATE_PARTS, *order)
+        ranked.repartitionByRange(max(nb_ranges, 1), *partition_by, *order, "spread")
+        .sortWithinPartitions(*partition_by, *order)
         .select(rows.columns)
-        .write.parquet(target, partitionBy=list(DATE_PARTS))
+        .write.save(target, layout.file_format, partitionBy=list(partition_by) or None)
     )
 
 
+def rewrite_table(table: Table, columns: Sequence[str], file_rows: int = TARGET_FILE_ROWS) -> None:
+    """Rewrite a table into files of ``file_rows`` that a filter on any of ``columns`` can skip.
+
+    Each partition is sorted by the first column and cut into slabs, each slab by the next column,
+    and so on (sort-tile-recursive packing). With two columns and n files, a value of either lies
+    in about the square root of n files, however skewed it is. Only a partition's last file is
+    smaller. Name, partitions and format stay, and so do the old rows until the new are complete.
+    """
+    if not columns or file_rows < 1:
+        raise ValueError("name at least one column, and a positive number of rows per file")
+    table.recover()
+    table = table.as_stored()
+    stored, tile = table.read(), [*table.partition_by, "tile"]
+    tiled = stored.withColumn("tile", F.lit(0).cast("long"))
+    for done in range(len(columns)):
+        numbered = with_row_numbers(tiled, tile, [*columns[done:], *columns[:done]])
+        nb_files, nb_left = F.ceil(F.col("nb_rows") / file_rows), len(columns) - done
+        slab_files = F.ceil(F.pow(nb_files, (nb_left - 1) / nb_left))
+        # A tile is known by the number of its first file.
+        files_before = F.floor(F.col("row_no") / (slab_files * file_rows)) * slab_files
+        tiled = numbered.select(*stored.columns, (F.col("tile") + files_before).alias("tile"))
+    in_order = tiled.repartition(*tile).sortWithinPartitions(*tile, *columns).drop("tile")
+    table.overwrite(in_order, rebalance=False, file_rows=file_rows)
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are read from."""
+    return _source_files(rows).agg(F.sum("file_size")).first()[0] or 0
+
+
+def file_name(partition_by: Sequence[str] = DATE_PARTS) -> Column:
+    """A stored row's file, from its first partition folder on."""
+    return F.substring_index("_metadata.file_path", "/", -len(partition_by) - 1)
+
+
 def with_file_positions(rows: DataFrame) -> DataFrame:
-    """Add each stored row's ``file_name``, from its year folder on, and its ``row_no`` there."""
+    """Add each dated row's ``file_name`` and its ``row_no`` there."""
     if rows.isEmpty():
         return rows.withColumns({"file_name": F.lit(""), "row_no": F.lit(0).cast("long")})
-    name = F.substring_index("_metadata.file_path", "/", -len(DATE_PARTS) - 1)
-    return rows.withColumns({"file_name": name, "row_no": F.col("_metadata.row_index")})
+    return rows.withColumns({"file_name": file_name(), "row_no": F.col("_metadata.row_index")})
+
+
+def _time_columns(rows: DataFrame) -> list[str]:
+    return [name for name in _TIMES if name in rows.columns]
+
+
+def _axis(name: str, partition_by: Sequence[str]) -> Column:
+    """Within a day's folder the time of day sorts as the time does, and has finer quantiles."""
+    if name in _TIMES and "day" in partition_by:
+        return whole_steps(F.to_date(name).cast("timestamp_ntz"), name, MICROSECOND)
+    return F.col(name)
 
 
 def _source_files(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row, with its ``file_size``, per file that ``rows`` are read from."""
     if rows.isEmpty():
         return rows.select(*by, F.lit(0).alias("file_size"))
-    return rows.where(F.col("_metadata.row_index") == 0).select(*by, "_metadata.file_size")
+    return rows.select(*by, "_metadata.file_path", "_metadata.file_size").distinct()
 
 
-def _with_z_value(rows: DataFrame, columns: Sequence[ColumnOrName]) -> DataFrame:
+def _with_z_value(rows: DataFrame, columns: Sequence[Column]) -> DataFrame:
     """Add ``z_value``: the interleaved bits of each column's quantile in a fixed-size sample."""
-    axes = {f"axis_{index}": as_column(column) for index, column in enumerate(columns)}
+    axes = {f"axis_{index}": column for index, column in enumerate(columns)}
     rows = rows.withColumns(axes)
     fraction = _Z_ORDER_SAMPLE_ROWS / max(rows.count(), _Z_ORDER_SAMPLE_ROWS)
     # The values travel as text, because Python would give timestamps a zone.

@@ -1,168 +1,224 @@
-"""Named Parquet tables at a location of the caller's choice.
+"""Named tables of Parquet or ORC files at a location of the caller's choice.
 
 The files are the truth and the catalog entry follows them, so a job finds the tables of earlier
-jobs even where the catalog lasts for one session only. A table has one writer at a time.
+jobs even where the catalog lasts for one session only. A table has one writer at a time, and every
+write goes through a draft, as `meterlake.sources.drafts` describes.
 """
 
-import uuid
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from meterlake.schemas import DATE_PARTS
 from meterlake.sources import filesystem
-from meterlake.sources.folders import empty_frame, scan_evolving, sized_for_writing
+from meterlake.sources.drafts import WHOLE_TABLE, Draft, drafts_under_way, new_draft
+from meterlake.sources.folders import PARQUET, find_layout, sized_for_writing
 
-# Folder names carry no types. Partition columns hold whole numbers, except for these.
-TEXT_PARTITIONS = frozenset({"region"})
+# Folder names carry no types. These partition columns hold whole numbers, and all others text.
+NUMBERED_PARTITIONS = frozenset({*DATE_PARTS, "hour", "bucket", "run_no"})
 
-_STAGING, _STAGED, _PUBLISHED = ".rewrites", "_STAGED", "_PUBLISHED"
+# A job that touches more partitions than this reads them all rather than list them in its plan.
+MAX_LISTED_PARTITIONS = 100_000
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class UnfinishedWriteError(RuntimeError):
+    """A table's files are being swapped, or a stopped job left them half swapped."""
 
 
 @dataclass(frozen=True)
 class Table:
-    """An external table: its catalog name, its folder and its partition columns."""
+    """An external table: its catalog name, its folder, its partition columns and its format."""
 
     spark: SparkSession
     name: str
     path: str
     partition_by: tuple[str, ...] = ()
+    file_format: str = PARQUET
 
     def exists(self) -> bool:
-        """Whether the catalog knows the table or its folder holds data."""
-        if self.spark.catalog.tableExists(self.name):
-            return True
-        names = filesystem.list_names(self.spark, self.path)
-        return any(not name.startswith(("_", ".")) for name in names)
+        """Whether the catalog knows the table or data has been stored for it."""
+        return bool(
+            self.spark.catalog.tableExists(self.name)
+            or filesystem.list_visible(self.spark, self.path)
+            or drafts_under_way(self.spark, self.path)
+        )
+
+    def as_stored(self) -> "Table":
+        """The table with the partition columns and format that its files have, if it has any."""
+        layout = find_layout(self.spark, self.path)
+        return Table(self.spark, self.name, self.path, *layout) if layout else self
 
     def read(self) -> DataFrame:
-        """The table's current rows, read by its name."""
+        """The table's current rows, read by its name. A half-swapped table is refused."""
+        if drafts_under_way(self.spark, self.path):
+            raise UnfinishedWriteError(f"a write to {self.name} is unfinished; rerun or recover it")
         if self.spark.catalog.tableExists(self.name):
             self.spark.catalog.refreshTable(self.name)
         else:
             self.discover()
         return self.spark.table(self.name)
 
-    def read_partitions_of(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Only the stored partitions that ``rows`` fall into; the others are not opened.
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored partitions that ``rows`` fall into; the others are not opened."""
+        if not self.partition_by:
+            return self.read()
+        label = F.struct(*self.partition_by).cast("string")
+        touched = rows.select(*self.partition_by).distinct().select(label.alias("label"))
+        labels = [row.label for row in touched.orderBy("label").take(MAX_LISTED_PARTITIONS + 1)]
+        return self.read().where(F.lit(len(labels) > MAX_LISTED_PARTITIONS) | label.isin(labels))
 
-        ``by`` names the partition columns to match on, by default all of them.
-        """
-        by = by or self.partition_by
-        label = F.struct(*by).cast("string")
-        partitions = rows.select(*by).distinct().select(label).collect()
-        return self.read().where(label.isin([partition[0] for partition in partitions]))
+    def partitions(self) -> DataFrame:
+        """The ``folder`` and the values of each partition, from the catalog alone."""
+        types = self.read().schema
+        values = F.str_to_map("partition", F.lit("/"), F.lit("="))
+
+        def value(name: str) -> Column:
+            text = F.url_decode(F.replace(values[name], F.lit("+"), F.lit("%2B")))
+            return F.nullif(text, F.lit(_NULL_PARTITION)).cast(types[name].dataType).alias(name)
+
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}")
+        return listed.select(F.col("partition").alias("folder"), *map(value, self.partition_by))
 
     def discover(self) -> None:
         """Bring the catalog up to date with the columns and partitions found in the folder."""
-        found = scan_evolving(self.spark, self.path).drop(*self.partition_by).schema
+        layout = find_layout(self.spark, self.path)
+        if layout and layout.partition_by != self.partition_by:
+            raise ValueError(f"{self.path} is laid out by {layout.partition_by}")
+        file_format = layout.file_format if layout else self.file_format
+        found = self.spark.read.load(self.path, file_format, mergeSchema=True)
         partitions = [
-            StructField(name, StringType() if name in TEXT_PARTITIONS else IntegerType())
+            StructField(name, IntegerType() if name in NUMBERED_PARTITIONS else StringType())
             for name in self.partition_by
         ]
-        self.declare(StructType([*found, *partitions]))
+        self._enter(StructType([*found.drop(*self.partition_by).schema, *partitions]), file_format)
+        self._find_partitions()
 
     def declare(self, schema: StructType) -> None:
-        """Enter the table in the catalog, or add the columns and partitions its entry lacks."""
-        catalog = self.spark.catalog
-        if catalog.tableExists(self.name):
-            known = self.spark.table(self.name).columns
-            if added := StructType([field for field in schema if field.name not in known]):
-                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_as_ddl(added)})")
-        else:
-            filesystem.make_folder(self.spark, self.path)
-            layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE {self.name} ({_as_ddl(schema)}) USING parquet "
-                f"{layout} LOCATION {sql_text(self.path)}"
-            )
-        if self.partition_by:
-            catalog.recoverPartitions(self.name)
-        catalog.refreshTable(self.name)
+        """Enter the table in the catalog, or add the columns that its entry lacks."""
+        self.recover()
+        self._refuse_other_layout()
+        self._enter(schema, self.file_format)
 
-    def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Replace the table's data and schema, including partitions that ``rows`` lacks.
+    def overwrite(self, rows: DataFrame, rebalance: bool = True, file_rows: int = 0) -> None:
+        """Replace the table's data, schema and layout. ``rows`` may come from the table itself.
 
         Pass ``rebalance=False`` to spare the shuffle when ``rows`` come from well-sized files.
+        With ``file_rows``, a task starts a new file after every so many rows.
         """
-        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "static")
-        writer.saveAsTable(self.name, mode="overwrite", path=self.path)
+        self.recover()
+        options = {"maxRecordsPerFile": file_rows} if file_rows else {}
+        with new_draft(self.spark, self.path) as draft:
+            self._write(draft, rows, rebalance, **options)
+            self._publish(draft, [WHOLE_TABLE], (), rows.schema)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add rows, creating the table if needed."""
-        self._writer(rows).save(self.path, mode="append")
-        self.declare(rows.schema)
-
-    def replace_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Replace the partitions that ``rows`` fall into and leave all others as they are.
-
-        For rows that can be computed again from other data. See `rewrite_partitions` otherwise.
+        self.replace_files([], rows, rebalance)
+
+    def replace_files(self, files: Sequence[str], rows: DataFrame, rebalance: bool = True) -> None:
+        """Add rows in place of some files, which are named as in ``_metadata.file_path``."""
+        depth = len(self.partition_by) + 1
+        outgoing = [unquote("/".join(file.split("/")[-depth:])) for file in files]
+        with self._partial_draft() as draft:
+            self._write(draft, rows, rebalance)
+            self._publish(draft, self._paths(draft, depth), outgoing, rows.schema)
+
+    def replace_partitions(self, rows: DataFrame, emptied: Sequence[str] = ()) -> None:
+        """Replace the partitions that ``rows`` fall into, and the ``emptied`` ones by nothing."""
+        with self._partial_draft() as draft:
+            self._write(draft, rows, rebalance=True)
+            self._publish(draft, self._paths(draft, len(self.partition_by)), emptied, rows.schema)
+
+    def revise_partitions(
+        self, rows: DataFrame, flag: str, revise: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Like `replace_partitions`, but the rows whose ``flag`` is true go through ``revise``.
+
+        The other rows are read and written once, as they lie, without a shuffle.
         """
-        self.finish_interrupted_rewrites()
-        self._swap_in(rows, rebalance)
-
-    def empty_partition(self, partition: Mapping[str, object]) -> None:
-        """Replace one partition, given by its column values, with no rows."""
-        spec = ", ".join(f"{name} = {sql_text(str(value))}" for name, value in partition.items())
-        nothing = empty_frame(self.spark, self.read().drop(*self.partition_by).schema)
-        statement = f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT * FROM {{nothing}}"
-        self.spark.sql(statement, nothing=nothing)
-
-    def rewrite_partitions(self, rows: DataFrame) -> None:
-        """Like `replace_partitions`, for rows derived from the partitions that they replace.
-
-        Swapping Parquet folders is not atomic, and a stop in the middle would lose the only copy.
-        So the rows are first staged in full, and the next writer can finish the swap from there.
-        They are not shuffled, so they should be laid out for writing already.
-        """
-        stage = f"{self.path}/{_STAGING}/{uuid.uuid4().hex}"
-        self._writer(rows, rebalance=False).save(stage)
-        filesystem.write_text(self.spark, f"{stage}/_schema", _as_ddl(rows.schema))
-        filesystem.write_text(self.spark, f"{stage}/{_STAGED}")
-        self._publish(stage)
-        fs, location = filesystem.hadoop_path(self.spark, stage)
-        fs.delete(location.suffix(f"/{_STAGED}"), False)
-        fs.delete(location, True)
-
-    def finish_interrupted_rewrites(self) -> None:
-        """Complete any `rewrite_partitions` that was stopped after its rows had been staged."""
-        for name in filesystem.list_names(self.spark, f"{self.path}/{_STAGING}"):
-            stage = f"{self.path}/{_STAGING}/{name}"
-            markers = filesystem.list_names(self.spark, stage)
-            if _STAGED in markers and _PUBLISHED not in markers:
-                self._publish(stage)
-                filesystem.write_text(self.spark, f"{stage}/{_PUBLISHED}")
-
-    def _publish(self, stage: str) -> None:
-        schema = filesystem.read_text(self.spark, f"{stage}/_schema")
-        self._swap_in(self.spark.read.schema(schema).parquet(stage), rebalance=False)
-
-    def _swap_in(self, rows: DataFrame, rebalance: bool) -> None:
-        if not self.partition_by:
-            raise ValueError(f"{self.name} has no partitions to replace")
-        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path, mode="overwrite")
-        self.declare(rows.schema)
-
-    def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
-        if rebalance:
-            rows = sized_for_writing(rows, self.partition_by)
-        writer = rows.write.format("parquet")
-        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
+        with self._partial_draft() as draft:
+            revised = revise(draft.write_except(rows, flag, self.file_format, self.partition_by))
+            self._write(draft, revised, rebalance=True)
+            self._publish(draft, self._paths(draft, len(self.partition_by)), (), revised.schema)
+
+    def recover(self) -> None:
+        """Finish a write that was stopped during its swap. Only the table's writer may do so."""
+        for draft in drafts_under_way(self.spark, self.path):
+            self._finish(draft)
+
+    @contextmanager
+    def _partial_draft(self) -> Iterator[Draft]:
+        self.recover()
+        self._refuse_other_layout()
+        if not self.spark.catalog.tableExists(self.name) and find_layout(self.spark, self.path):
+            self.discover()
+        with new_draft(self.spark, self.path) as draft:
+            yield draft
+
+    def _refuse_other_layout(self) -> None:
+        layout = find_layout(self.spark, self.path)
+        if layout and layout != (self.partition_by, self.file_format):
+            raise ValueError(f"{self.path} is stored as {layout}; rewrite it whole to change that")
+
+    def _write(self, draft: Draft, rows: DataFrame, rebalance: bool, **options: object) -> None:
+        sized = sized_for_writing(rows, self.partition_by) if rebalance else rows
+        draft.write(sized, self.file_format, self.partition_by, **options)
+
+    def _paths(self, draft: Draft, depth: int) -> list[str]:
+        return filesystem.list_visible(self.spark, draft.files, depth) if depth else [WHOLE_TABLE]
+
+    def _publish(
+        self, draft: Draft, incoming: Sequence[str], outgoing: Sequence[str], schema: StructType
+    ) -> None:
+        draft.plan(incoming, outgoing, schema, self.file_format)
+        self._finish(draft)
+
+    def _finish(self, draft: Draft) -> None:
+        swap = draft.carry_out()
+        if WHOLE_TABLE in swap.incoming:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self._enter(StructType.fromJson(json.loads(swap.schema)), swap.file_format)
+        if specs := {spec for path in swap.incoming if (spec := _partition_spec(path))}:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(specs)}")
+        self.spark.catalog.refreshTable(self.name)
+        draft.mark_finished()
+
+    def _enter(self, schema: StructType, file_format: str) -> None:
+        if self.spark.catalog.tableExists(self.name):
+            known = self.spark.table(self.name).columns
+            if added := StructType([field for field in schema if field.name not in known]):
+                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_as_ddl(added)})")
+            return
+        filesystem.make_folder(self.spark, self.path)
+        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({_as_ddl(schema)}) USING {file_format} "
+            f"{layout} LOCATION {sql_text(self.path)}"
+        )
+        self._find_partitions()
+
+    def _find_partitions(self) -> None:
+        if self.partition_by:
+            self.spark.catalog.recoverPartitions(self.name)
+        self.spark.catalog.refreshTable(self.name)
 
 
 def register_dataset(spark: SparkSession, name: str, root: str) -> Table:
-    """Make the Parquet folder at ``root`` a table where it lies, without copying any data.
+    """Make the folder at ``root`` a table where it lies, without copying any data.
 
-    Columns and partitions are found from the folder. Call again to pick up those that came since.
+    Format, columns and partitions are found from the folder. Call again to pick up new ones.
     """
-    partition_by, folder = [], root
-    while nested := [child for child in filesystem.list_names(spark, folder) if "=" in child]:
-        partition_by.append(nested[0].split("=")[0])
-        folder = f"{folder}/{nested[0]}"
-    table = Table(spark, name, filesystem.absolute(spark, root), tuple(partition_by))
+    if not (layout := find_layout(spark, root)):
+        raise ValueError(f"{root} holds no data files")
+    table = Table(spark, name, filesystem.absolute(spark, root), *layout)
     table.discover()
     return table
 
@@ -172,5 +228,14 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition_spec(path: str) -> str:
+    """The SQL clause for the partition that a path within a table lies in, if it lies in one."""
+    values = [
+        f"{name} = {'NULL' if value == _NULL_PARTITION else sql_text(unquote(value))}"
+        for name, value in (folder.split("=", 1) for folder in path.split("/") if "=" in folder)
+    ]
+    return f"PARTITION ({', '.join(values)})" if values else ""
+
+
 def _as_ddl(schema: StructType) -> str:
     return StructType([StructField(field.name, field.dataType) for field in schema]).toDDL()

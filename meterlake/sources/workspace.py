@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from meterlake.sources import filesystem
 
-# An iterative fit uses all cores once each gets the first number of rows, and adds partitions so
-# that none gets more than the second.
-_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 50_000, 2_000_000
+# An iterative fit gets a partition for so many rows. Beyond the usual number of partitions it gets
+# more only so that none holds over the greatest number of rows.
+_PARTITION_ROWS, _USUAL_PARTITIONS, _MAX_PARTITION_ROWS = 20_000, 64, 2_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,10 +57,14 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and unlike ``checkpoint``
     it keeps the rows compressed and lets later steps prune columns.
     """
-    spark = df.sparkSession
-    folder = new_folder(spark, label)
-    df.write.mode("append").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return _written_to(new_folder(df.sparkSession, label), df)
+
+
+@contextmanager
+def materialized(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialize`, but only until the block ends."""
+    with temporary_folder(df.sparkSession, label) as folder:
+        yield _written_to(folder, df)
 
 
 @contextmanager
@@ -81,8 +85,13 @@ def laid_out_for_fitting(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     lineage. So the partitions are few, and the lineage is cut in the shared folder.
     """
     spark, nb_rows = stored.sparkSession, stored.count()
-    busy_cores = min(nb_rows // _MIN_PARTITION_ROWS, spark.sparkContext.defaultParallelism)
-    nb_partitions = max(busy_cores, math.ceil(nb_rows / _MAX_PARTITION_ROWS), 1)
+    usual = min(math.ceil(nb_rows / _PARTITION_ROWS), _USUAL_PARTITIONS)
+    nb_partitions = max(usual, math.ceil(nb_rows / _MAX_PARTITION_ROWS), 1)
     ordered = stored.repartition(nb_partitions, *keys).sortWithinPartitions(F.hash(*keys), *keys)
     shared_folder(spark)
     return ordered.drop(*keys).checkpoint()
+
+
+def _written_to(folder: str, df: DataFrame) -> DataFrame:
+    df.write.mode("append").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

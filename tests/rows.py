@@ -54,6 +54,6 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
 
 
 def data_files(folder: str | Path) -> set[str]:
-    """The Parquet files below a local folder, relative to it."""
+    """The data files below a local folder, relative to it."""
     root = Path(urlparse(str(folder)).path)
-    return {str(path.relative_to(root)) for path in root.rglob("part-*.parquet")}
+    return {str(path.relative_to(root)) for path in root.rglob("part-*")}

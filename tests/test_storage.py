@@ -1,21 +1,24 @@
 """Folders and tables: round trips, what a write leaves untouched, and recovery after a stop."""
 
+import math
+from dataclasses import replace
 from itertools import pairwise
 from unittest.mock import Mock
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import date_parts
 from meterlake.operators.cleaning import dedup_lowest
-from meterlake.queries import storage
-from meterlake.schemas import DATE_PARTS, KW, READING_COLUMNS, READING_KEY, SITE, TS
+from meterlake.queries import layers_sql, storage
+from meterlake.schemas import DATE_PARTS, HOUR_KEY, KW, READING_COLUMNS, READING_KEY, SITE, TS
 from meterlake.sources import filesystem, folders, layout, workspace
 from meterlake.sources.dataset import READINGS
-from meterlake.sources.tables import Table, register_dataset
-from meterlake.sources.upsert import upsert
+from meterlake.sources.tables import Table, UnfinishedWriteError, register_dataset
+from meterlake.sources.upsert import merge_by_file, upsert
 from tests.brute_force import grouped
+from tests.compare import assert_same_rows, run_sql
 from tests.rows import NAN, at, bag, data_files, frame
 
 THREE_DAYS = [("A", at(0), 1.0), ("B", at(24), 2.0), (None, None, NAN)]
@@ -29,6 +32,20 @@ def stored(table: Table):
     return bag(table.read().select(*READING_COLUMNS))
 
 
+def files_covering(rows, column: str) -> tuple[float, int, int]:
+    """How many files' ranges hold an average value, and the numbers of files and of values."""
+    files = grouped(rows, lambda row: row.file_name).values()
+    contents = [{row[column] for row in file} - {None} for file in files]
+    values, ranges = set().union(*contents), [(min(own), max(own)) for own in contents if own]
+    nb_hits = sum(low <= value <= high for value in values for low, high in ranges)
+    return nb_hits / max(len(values), 1), len(files), max(len(values), 1)
+
+
+@pytest.fixture(params=[upsert, merge_by_file])
+def merge(request):
+    return request.param
+
+
 @pytest.fixture
 def table(spark, lake):
     """A table that holds `THREE_DAYS`, one of which is the day of undated rows."""
@@ -59,7 +76,7 @@ def test_a_day_with_most_of_the_rows_is_written_by_several_tasks(spark, tmp_path
 
 
 def test_a_scan_skips_what_lies_beside_the_date_folders(spark, tmp_path):
-    frame(spark, THREE_DAYS).write.parquet(str(tmp_path / "register.parquet"))
+    frame(spark, THREE_DAYS).write.parquet(str(tmp_path / folders.REGISTER_FILE))
     assert folders.scan_partitioned(spark, str(tmp_path)).collect() == []
     folders.append_by_date(frame(spark, [("A", None, 1.0)]), str(tmp_path))
     undated = folders.scan_partitioned(spark, str(tmp_path))
@@ -72,6 +89,17 @@ def test_a_missing_raw_zone_is_an_error(spark, tmp_path):
         folders.scan_partitioned(spark, str(tmp_path / "misspelt"))
 
 
+def test_data_in_another_layout_is_refused_and_not_read_as_empty(spark, tmp_path):
+    frame(spark, THREE_DAYS).write.parquet(str(tmp_path / "flat"))
+    with pytest.raises(ValueError, match="no year="):
+        folders.scan_partitioned(spark, str(tmp_path / "flat"))
+    with pytest.raises(ValueError, match="neither partitions nor files"):
+        layout.compact_files(spark, str(tmp_path), str(tmp_path / "target"))
+    folders.append_by_date(frame(spark, THREE_DAYS), str(tmp_path / "flat"))
+    with pytest.raises(ValueError, match="mixes"):
+        folders.scan_any_layout(spark, str(tmp_path / "flat"))
+
+
 def test_a_range_scan_never_opens_other_days(spark, tmp_path):
     folders.append_by_date(frame(spark, THREE_DAYS), str(tmp_path))
     for name in data_files(tmp_path):
@@ -86,6 +114,24 @@ def test_overwriting_replaces_the_schema_and_stale_partitions(spark, table):
     assert table.read().collect() == [("C", at(48), 2026, 1, 6)]
 
 
+def test_a_failed_overwrite_leaves_the_old_rows_readable(spark, table):
+    failing = F.when(F.col(SITE) == "B", F.raise_error("made to fail")).otherwise(9.0)
+    with pytest.raises(PySparkException, match="made to fail"):
+        table.overwrite(table.read().withColumn(KW, failing), rebalance=False)
+    assert stored(table) == bag(spark.table(table.name).select(*READING_COLUMNS)) == bag(THREE_DAYS)
+
+
+@pytest.mark.parametrize("other", [{"file_format": "orc"}, {"partition_by": ("year",)}])
+def test_a_layout_changes_only_with_the_whole_table(spark, table, other):
+    changed = replace(table, **other)
+    with pytest.raises(ValueError, match="rewrite it whole"):
+        changed.append(dated(spark, THREE_DAYS))
+    changed.overwrite(table.read())
+    spark.sql(f"DROP TABLE {table.name}")
+    changed.append(dated(spark, THREE_DAYS))
+    assert stored(changed) == bag(THREE_DAYS * 2)
+
+
 def test_a_table_is_found_again_once_the_catalog_has_forgotten_it(spark, lake):
     rows = [(1, "007"), (2, None), (3, "12")]
     by_region = lake.table("by_region", ("region",))
@@ -106,42 +152,64 @@ def test_discovery_picks_up_new_days_and_columns(spark, lake, tmp_path):
 
 
 @pytest.mark.usefixtures("either_join")
-def test_an_upsert_rewrites_only_the_days_it_touches_and_can_be_repeated(spark, table):
+def test_an_upsert_rewrites_only_the_days_it_touches_and_can_be_repeated(spark, table, merge):
     untouched = {name for name in data_files(table.path) if "day=4/" in name}
     updates = [("B", at(24), 5.0), ("C", at(48), 3.0), (None, None, 4.0)]
     for _ in range(2):
-        upsert(table, dated(spark, updates), READING_KEY)
+        merge(table, dated(spark, updates), READING_KEY)
         assert stored(table) == bag([THREE_DAYS[0], *updates])
     assert untouched and untouched <= data_files(table.path)
 
 
 @pytest.mark.usefixtures("either_join")
-def test_an_upsert_can_let_the_stored_row_win(spark, table):
-    upsert(table, dated(spark, [("A", at(0), 0.5), ("B", at(24), 5.0)]), READING_KEY, dedup_lowest)
+def test_an_upsert_can_let_the_stored_row_win(spark, table, merge):
+    merge(table, dated(spark, [("A", at(0), 0.5), ("B", at(24), 5.0)]), READING_KEY, dedup_lowest)
     assert stored(table) == bag([("A", at(0), 0.5), *THREE_DAYS[1:]])
 
 
-def test_an_upsert_of_no_rows_changes_nothing(spark, table):
+def test_an_upsert_of_no_rows_changes_nothing(spark, table, merge):
     files = data_files(table.path)
-    upsert(table, dated(spark, []), READING_KEY)
+    merge(table, dated(spark, []), READING_KEY)
     assert stored(table) == bag(THREE_DAYS) and data_files(table.path) == files
 
 
-def test_an_upsert_stopped_while_a_day_is_gone_loses_no_row(spark, table, monkeypatch):
-    def stop_halfway(stopped: Table, *_, **__):
-        stopped.empty_partition({"year": 2026, "month": 1, "day": 5})
-        raise InterruptedError
+def test_merging_by_file_rewrites_only_files_in_which_a_row_loses(spark, lake):
+    table, schema = lake.table("by_region", ("region",)), "id int, value int, region string"
+    merge_by_file(table, frame(spark, [(1, 1, "a/b=c% +é")], schema), ["id"])
+    first = data_files(table.path)
+    for rows in ([(1, 1), (2, 2), (3, 3)], [(2, 5)]):
+        merge_by_file(table, frame(spark, [(*row, "a/b=c% +é") for row in rows], schema), ["id"])
+    assert first < data_files(table.path) and len(data_files(table.path)) == 2
+    assert bag(table.read().drop("region")) == bag([(1, 1), (2, 5), (3, 3)])
+    assert [row.region for row in table.partitions().collect()] == ["a/b=c% +é"]
+
+
+@pytest.mark.parametrize("stop_at", ["_PLANNED", ".retired", "the table", "_FINISHED"])
+@pytest.mark.parametrize("write", ["overwrite", "upsert", "merge_by_file"])
+def test_a_stopped_swap_is_never_read_and_loses_no_row(spark, table, monkeypatch, write, stop_at):
+    updates = [("B", at(24), 5.0), ("C", at(25), 3.0)]
+    expected = [THREE_DAYS[0], THREE_DAYS[2], *updates]
+    action = {
+        "overwrite": lambda: table.overwrite(dated(spark, expected)),
+        "upsert": lambda: upsert(table, dated(spark, updates), READING_KEY),
+        "merge_by_file": lambda: merge_by_file(table, dated(spark, updates), READING_KEY),
+    }[write]
+
+    def move_until_stopped(session, source: str, target: str, move=filesystem.move) -> None:
+        if stop_at in target.replace(table.path, "the table"):
+            raise InterruptedError
+        move(session, source, target)
 
-    update = ("C", at(25), 3.0)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_swap_in", stop_halfway)
-        upsert(table, dated(spark, [update]), READING_KEY)
-    assert THREE_DAYS[1] not in stored(table)
+        patch.setattr(filesystem, "move", move_until_stopped)
+        action()
 
+    if has_begun := stop_at != "_PLANNED":
+        with pytest.raises(UnfinishedWriteError):
+            table.read()
     later = ("D", at(26), 4.0)
-    upsert(table, dated(spark, [later]), READING_KEY)
-    upsert(table, dated(spark, [update]), READING_KEY)
-    assert stored(table) == bag([*THREE_DAYS, update, later])
+    table.append(dated(spark, [later]))
+    assert stored(table) == bag([*(expected if has_begun else THREE_DAYS), later])
 
 
 def test_compaction_leaves_one_file_per_small_day_and_the_same_rows(spark, odd_dir):
@@ -179,9 +247,45 @@ def test_clustered_files_are_sorted_by_site_and_do_not_overlap(spark, odd_dir):
         assert all(one[1] <= other[0] for one, other in pairwise(sorted(ranges)))
 
 
-def test_z_order_keeps_every_row(spark, odd_dir):
-    clustered = storage.cluster_files_by_site_and_hour(spark, odd_dir)
-    assert bag(clustered.select(*READING_COLUMNS)) == bag(READINGS.read(spark, odd_dir))
+def test_the_z_order_query_keeps_every_row_and_lets_site_and_time_skip_files(spark, odd_dir):
+    clustered = storage.cluster_files_by_site_and_hour(spark, odd_dir).collect()
+    assert bag(row[:3] for row in clustered) == bag(READINGS.read(spark, odd_dir))
+    day = [row for row in clustered if row[3:6] == (2026, 1, 3)]
+    for column in (SITE, TS):
+        nb_opened, nb_files, _ = files_covering(day, column)
+        assert nb_opened < 0.4 * nb_files
+
+
+@pytest.mark.parametrize("partition_by", [(), ("region",)])
+def test_compaction_keeps_any_partitions_and_format(spark, tmp_path, partition_by):
+    source, target = str(tmp_path / "source"), str(tmp_path / "target")
+    rows = [(number, ("007", "12", None)[number % 3]) for number in range(60)]
+    writer = frame(spark, rows, "number int, region string").repartition(4).write
+    writer.orc(source, partitionBy=list(partition_by) or None)
+    layout.compact_files(spark, source, target)
+    compacted, found = folders.scan_any_layout(spark, target)
+    assert bag(compacted) == bag(rows) and found == (partition_by, "orc")
+    assert len(data_files(target)) == (3 if partition_by else 1)
+
+
+def test_upkeep_of_gold_keeps_its_rows_and_lets_site_and_hour_skip_files(spark, odd_dir):
+    result = storage.gold_table_upkeep(spark, odd_dir)
+    expected = run_sql(layers_sql.HOURLY_TABLE, odd_dir)
+    assert_same_rows(result.drop("file_name", "target_rows"), expected)
+    for rows in grouped(result.collect(), lambda row: row.region).values():
+        sizes = [len(file) for file in grouped(rows, lambda row: row.file_name).values()]
+        assert len(sizes) == math.ceil(len(rows) / rows[0].target_rows)
+        assert max(sizes) <= rows[0].target_rows
+        for column in HOUR_KEY:
+            nb_opened, nb_files, nb_values = files_covering(rows, column)
+            assert nb_opened <= 2 * math.sqrt(nb_files) + nb_files / nb_values
+
+
+def test_upkeep_cuts_equal_rows_of_an_unpartitioned_table_into_even_files(spark, lake):
+    table, rows = lake.table("flat"), THREE_DAYS + [THREE_DAYS[0]] * 47
+    table.overwrite(frame(spark, rows).repartition(20), rebalance=False)
+    layout.rewrite_table(table, [SITE], file_rows=10)
+    assert stored(table) == bag(rows) and len(data_files(table.path)) == 5
 
 
 def test_z_order_lets_a_filter_on_either_column_skip_most_files(spark, tmp_path):
