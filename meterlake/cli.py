@@ -16,12 +16,12 @@ from pyspark.sql import SparkSession
 from meterlake import schemas
 from meterlake.forecast.experiments import challenge_champion
 from meterlake.forecast.model import Boosting
-from meterlake.plans import bronze, gate, gold, refresh, silver, training
+from meterlake.plans import bronze, gate, gold, incremental, refresh, register, silver, training
 from meterlake.plans.lake import BY_REGION, Lake
 from meterlake.queries.index import all_queries, summary
 from meterlake.queries.trial import empty_lake
 from meterlake.session import get_session
-from meterlake.sources import layout
+from meterlake.sources import folders, layout
 from meterlake.sources.folders import append_by_date, scan_evolving, scan_partitioned
 from meterlake.sources.tables import register_dataset
 from meterlake.streaming import jobs
@@ -44,13 +44,18 @@ STREAMS = {
     "latest": [jobs.keep_latest_readings],
 }
 
+# These streams have no watermark, so a backlog can be split into batches without losing messages.
+UNTIMED_STREAMS = ("clean", "latest")
+
 # Every option is described once. Commands name those they take.
 _OPTIONS = {
     "--lake": dict(required=True, help="folder that holds the tables and models"),
     "--database": dict(default="meterlake", help="database in which the tables are named"),
     "--gold-by": dict(choices=GOLD_LAYOUTS, default="region", help="partitioning of gold"),
+    "--format": dict(choices=folders.FILE_FORMATS, default="parquet", help="format of the tables"),
+    "--to": dict(choices=folders.FILE_FORMATS, required=True, help="new format of the tables"),
     "--raw": dict(required=True, help="raw zone, with year=/month=/day= folders"),
-    "--sites": dict(help=f"site register, if not {bronze.REGISTER_FILE} in the raw zone"),
+    "--sites": dict(help=f"site register, if not {folders.REGISTER_FILE} in the raw zone"),
     "--source": dict(required=True, help="Parquet file or folder to read"),
     "--target": dict(required=True, help="new folder to write"),
     "--table": dict(required=True, help="name for the table"),
@@ -69,18 +74,20 @@ _OPTIONS = {
     "--days": dict(type=date.fromisoformat, nargs="+", required=True, help="days to test on"),
     "--test-from": dict(type=date.fromisoformat, required=True, help="first day to test on"),
     "--file-bytes": dict(type=int, default=layout.TARGET_FILE_BYTES, help="target file size"),
-    "--by": dict(nargs="+", default=[schemas.SITE], help="columns; several are put in Z-order"),
-    "--max-files": dict(type=int, default=MAX_FILES, help="most files in one batch"),
+    "--file-rows": dict(type=int, default=layout.TARGET_FILE_ROWS, help="rows in each file"),
+    "--by": dict(nargs="+", default=[schemas.SITE], help="columns that filters will use"),
+    "--max-files": dict(type=int, help=f"files per batch: {MAX_FILES}, or all under a watermark"),
     "--every": dict(default="30 seconds", help="how often to take new rows"),
     "--once": dict(action="store_true", help="work off what is waiting, then stop"),
     "--rate": dict(type=int, default=20_000, help="messages offered per second"),
     "--data": dict(required=True, help="folder of input tables"),
     "--output": dict(help="new folder for the result; without it the first rows are shown"),
     "version": dict(type=int, help="number of a saved model"),
+    "name": dict(help="a table that the batch jobs write, such as gold_hourly"),
     "stream": dict(choices=STREAMS, help="which live table to keep"),
     "query": dict(choices=all_queries(), metavar="QUERY", help="see the queries command"),
 }
-_LAKE = ("--lake", "--database", "--gold-by")
+_LAKE = ("--lake", "--database", "--gold-by", "--format")
 _MODEL_SIZE = ("--trees", "--max-depth", "--learning-rate")
 
 Command = Callable[[Namespace], None]
@@ -101,7 +108,7 @@ def _spark(args: Namespace) -> SparkSession:
 
 
 def _lake(args: Namespace) -> Lake:
-    return Lake(_spark(args), args.lake, args.database, GOLD_LAYOUTS[args.gold_by])
+    return Lake(_spark(args), args.lake, args.database, GOLD_LAYOUTS[args.gold_by], args.format)
 
 
 def _model_size(args: Namespace) -> Boosting:
@@ -141,8 +148,8 @@ def _sites(args: Namespace) -> None:
 @_command("bronze-incremental", "--raw", "--run-no", "--max-files", *_LAKE)
 def _bronze_incremental(args: Namespace) -> None:
     """Load the raw files not seen before, then stop."""
-    loading = jobs.ingest_new_files(_lake(args), args.raw, args.run_no, max_files=args.max_files)
-    loading.awaitTermination()
+    lake, max_files = _lake(args), args.max_files or MAX_FILES
+    jobs.ingest_new_files(lake, args.raw, args.run_no, max_files=max_files).awaitTermination()
 
 
 @_command("silver", "--from-arrivals", *_LAKE)
@@ -236,9 +243,43 @@ def _merge(args: Namespace) -> None:
     """Merge corrected and late readings into silver, and refresh what they affect in gold."""
     lake = _lake(args)
     updates = lake.spark.read.schema(schemas.UPDATES).parquet(args.source)
-    silver.merge_updates(lake, updates)
-    if lake.gold_features.exists():
-        gold.refresh_gold(lake, updates)
+    incremental.apply_corrections(lake, updates)
+
+
+@_command("incremental", "--raw", "--sites", *_LAKE)
+def _incremental(args: Namespace) -> None:
+    """Load the raw files not seen before and carry them into silver and gold."""
+    loads = incremental.run_incremental(_lake(args), args.raw, args.sites)
+    log.info("merged loads: %s", loads or "none")
+
+
+@_command("change-sites", "--source", *_LAKE)
+def _change_sites(args: Namespace) -> None:
+    """Carry a new version of the site register into silver and gold."""
+    lake = _lake(args)
+    changes = register.apply_register(lake, folders.scan_dimension(lake.spark, args.source))
+    changes.groupBy("change").count().show()
+
+
+@_command("convert", "--to", *_LAKE)
+def _convert(args: Namespace) -> None:
+    """Rewrite the batch jobs' tables in another format; pass that as --format from then on."""
+    _lake(args).converted(args.to)
+
+
+@_command("recover", *_LAKE)
+def _recover(args: Namespace) -> None:
+    """Finish the writes that a stopped batch job left half swapped in."""
+    _lake(args).recover()
+
+
+@_command("upkeep", "name", "--by", "--file-rows", *_LAKE)
+def _upkeep(args: Namespace) -> None:
+    """Compact one of the lake's tables in place, so that filters on some columns skip files."""
+    lake = _lake(args)
+    if (table := getattr(lake, args.name, None)) not in lake.batch_tables:
+        raise ValueError(f"no batch job writes a table named {args.name}")
+    layout.rewrite_table(table, args.by, args.file_rows)
 
 
 @_command("backfill", "--raw", "--first-day", "--last-day", *_LAKE)
@@ -251,30 +292,31 @@ def _backfill(args: Namespace) -> None:
 
 @_command("compact", "--source", "--target", "--file-bytes")
 def _compact(args: Namespace) -> None:
-    """Rewrite date folders of many small files into few well-sized ones."""
+    """Copy a folder of many small files, however partitioned, into few well-sized ones."""
     layout.compact_files(_spark(args), args.source, args.target, args.file_bytes)
 
 
 @_command("cluster", "--source", "--target", "--by", "--file-bytes")
 def _cluster(args: Namespace) -> None:
-    """Rewrite date folders so that a filter on a site skips most files."""
-    rows = scan_partitioned(_spark(args), args.source)
-    layout.cluster_files(rows, args.target, args.by, args.file_bytes)
+    """Copy a folder in the order of a column, or the Z-order of several, so filters skip files."""
+    rows, found = folders.scan_any_layout(_spark(args), args.source)
+    layout.cluster_files(rows, args.target, args.by, args.file_bytes, found)
 
 
 @_command("stream", "stream", "--source", "--every", "--once", "--max-files", *_LAKE)
 def _stream(args: Namespace) -> None:
     """Follow a folder of feed messages and keep a live table current until stopped."""
     lake = _lake(args)
-    feed = replay_files(lake.spark, args.source, schemas.FEED, args.max_files)
+    max_files = args.max_files or (MAX_FILES if args.stream in UNTIMED_STREAMS else None)
+    feed = replay_files(lake.spark, args.source, schemas.FEED, max_files)
     await_all([job(lake, feed, None if args.once else args.every) for job in STREAMS[args.stream]])
 
 
 @_command("replay", "--raw", "--max-files", *_LAKE)
 def _replay(args: Namespace) -> None:
     """Replay the raw files not seen before, updating an hourly table after each batch."""
-    lake = _lake(args)
-    readings = replay_files(lake.spark, f"{args.raw}/year=*", schemas.READINGS, args.max_files)
+    lake, max_files = _lake(args), args.max_files or MAX_FILES
+    readings = replay_files(lake.spark, f"{args.raw}/year=*", schemas.READINGS, max_files)
     jobs.keep_hourly_current(lake, readings).awaitTermination()
 
 

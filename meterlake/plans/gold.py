@@ -1,38 +1,47 @@
 """Gold: the hourly table for reporting and the feature table for forecasting."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import date_parts, truncate_time
 from meterlake.operators.cleaning import filter_valid
 from meterlake.operators.features import HISTORY_ROWS, forecast_features
 from meterlake.operators.hourly import hourly_consumption, site_hours
-from meterlake.operators.joins import broadcast_if_small, null_safe_join, with_site_columns
+from meterlake.operators.joins import (
+    broadcast_if_small,
+    null_safe_join,
+    union_all,
+    with_site_columns,
+)
 from meterlake.plans.lake import BY_REGION, Lake
-from meterlake.schemas import HOUR, HOUR_KEY, LOAD, PEAK, SITE, TS
+from meterlake.schemas import DATE_PARTS, HOUR, HOUR_KEY, LOAD, PEAK, SITE, TS
 from meterlake.sources.tables import Table
-from meterlake.sources.upsert import upsert
-from meterlake.sources.workspace import cached
+from meterlake.sources.upsert import merge_by_file
+from meterlake.sources.workspace import materialize
 
 HOURLY_COLUMNS = (SITE, "site_type", "region", HOUR, LOAD, PEAK, "nb_readings")
 
+# So many stored days on either side of an update are read first, then ever more by this factor.
+_FIRST_REACH, _WIDENING = 2, 8
 
-def _without_empty_region(rows: DataFrame) -> DataFrame:
+
+def without_empty_region(rows: DataFrame) -> DataFrame:
     """A partition folder cannot tell empty text from null, so gold never does."""
     return rows.withColumn("region", F.nullif("region", F.lit("")))
 
 
-def _hourly_rows(lake: Lake, clean: DataFrame) -> DataFrame:
+def hourly_rows(lake: Lake, clean: DataFrame) -> DataFrame:
+    """Rows of silver as rows of the lake's hourly table."""
     partition_by = lake.gold_hourly.partition_by
     dates = {name: part for name, part in date_parts(HOUR).items() if name in partition_by}
-    return _without_empty_region(hourly_consumption(clean)).withColumns(dates)
+    return without_empty_region(hourly_consumption(clean)).withColumns(dates)
 
 
 def hourly_from_raw(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """The rows of the hourly table straight from raw readings, with no layer stored on the way."""
     hours = site_hours(readings, keep_null_keys=True)
     enriched = with_site_columns(hours, sites, "site_type", "region")
-    return _without_empty_region(enriched).select(*HOURLY_COLUMNS)
+    return without_empty_region(enriched).select(*HOURLY_COLUMNS)
 
 
 def features_from_raw(readings: DataFrame, sites: DataFrame) -> DataFrame:
@@ -47,7 +56,7 @@ def _replace(table: Table, rows: DataFrame) -> None:
 
 def store_hourly(lake: Lake) -> None:
     """Replace the hourly table from silver."""
-    _replace(lake.gold_hourly, _hourly_rows(lake, lake.silver_readings.read()))
+    _replace(lake.gold_hourly, hourly_rows(lake, lake.silver_readings.read()))
 
 
 def build_gold(lake: Lake) -> None:
@@ -60,22 +69,70 @@ def refresh_gold(lake: Lake, updates: DataFrame) -> None:
     """Bring both gold tables up to date once ``updates`` have been merged into silver.
 
     Only the site-hours with an update are aggregated again, from their days of silver. Features
-    are derived for the sites concerned, and stored for those hours and the rows whose history
-    reaches back to them. The result equals a full rebuild, however often this runs. A change in
-    the register concerns all of a site's history, and needs that rebuild.
+    are derived from the rows around them, and stored for those hours and the rows whose history
+    reaches back to them. Files in which no row changes stay. The result equals a full rebuild,
+    however often this runs.
     """
     updated = filter_valid(updates).select(SITE, truncate_time(TS).alias(HOUR)).distinct()
-    with cached(updated):
-        hours = broadcast_if_small(updated.withColumn("is_updated", F.lit(True)))
-        sites = broadcast_if_small(updated.select(SITE).distinct())
-
-        days = lake.silver_readings.read_partitions_of(updated.withColumns(date_parts(HOUR)))
-        by_hour = days.withColumn(HOUR, truncate_time(TS))
-        clean = null_safe_join(by_hour, hours, HOUR_KEY, "left_semi").drop(HOUR)
-        upsert(lake.gold_hourly, _hourly_rows(lake, clean), HOUR_KEY)
-
-        series = null_safe_join(lake.gold_hourly.read(), sites, [SITE], "left_semi")
-        features = forecast_features(null_safe_join(series, hours, HOUR_KEY, "left"))
-        reach = Window.partitionBy(SITE).orderBy(HOUR).rowsBetween(-HISTORY_ROWS, 0)
-        changed = features.withColumn("is_updated", F.bool_or("is_updated").over(reach))
-        upsert(lake.gold_features, changed.where("is_updated").drop("is_updated"), HOUR_KEY)
+    updated = materialize(updated.withColumn("is_updated", F.lit(True)), "updated-hours")
+    hours = broadcast_if_small(updated)
+
+    days = lake.silver_readings.read_partitions_of(updated.withColumns(date_parts(HOUR)))
+    clean = null_safe_join(days.withColumn(HOUR, truncate_time(TS)), hours, HOUR_KEY, "left_semi")
+    fresh = materialize(hourly_rows(lake, clean.drop(HOUR)), "fresh-hours")
+    merge_by_file(lake.gold_hourly, fresh, HOUR_KEY)
+
+    series = _rows_around(lake.gold_hourly, fresh)
+    features = forecast_features(null_safe_join(series, hours, HOUR_KEY, "left"))
+    reach = Window.partitionBy(SITE).orderBy(HOUR).rowsBetween(-HISTORY_ROWS, 0)
+    changed = features.withColumn("is_updated", F.bool_or("is_updated").over(reach))
+    merge_by_file(lake.gold_features, changed.where("is_updated").drop("is_updated"), HOUR_KEY)
+
+
+def _rows_around(hourly: Table, fresh: DataFrame) -> DataFrame:
+    """The stored rows of each fresh row's site, at least `HISTORY_ROWS` on either side of it."""
+    wanted = fresh.select(SITE, *hourly.partition_by).distinct()
+    if hourly.partition_by == DATE_PARTS:
+        wanted = _widened(hourly, wanted)
+    return _rows_in(hourly, wanted)
+
+
+def _rows_in(hourly: Table, wanted: DataFrame) -> DataFrame:
+    """The rows of the given pairs of site and partition."""
+    wanted = materialize(wanted, "site-partitions")
+    stored = hourly.read_partitions_of(wanted)
+    return null_safe_join(stored, broadcast_if_small(wanted), wanted.columns, "left_semi")
+
+
+def _widened(hourly: Table, site_days: DataFrame) -> DataFrame:
+    """Add the days around each site-day, further out for those only that still lack rows.
+
+    Days are counted among those stored, with the undated rows first. Looking for a site's rows
+    reads the ids alone, and ends at the table's first and last day.
+    """
+    day_no = F.row_number().over(Window.orderBy(*DATE_PARTS)).alias("day_no")
+    calendar = materialize(hourly.partitions().select(*DATE_PARTS, day_no), "stored-days")
+    calendar, nb_days = broadcast_if_small(calendar), calendar.count()
+    numbered = null_safe_join(site_days, calendar, DATE_PARTS)
+    lacking = numbered.select(SITE, F.col("day_no").alias("centre"))
+    centre, reach, found = F.col("centre"), _FIRST_REACH, []
+
+    def has_enough(side: Column) -> Column:
+        return F.sum(F.when(side, F.zeroifnull("count")).otherwise(0)) >= HISTORY_ROWS
+
+    while True:
+        first, last = F.greatest(centre - reach, F.lit(1)), F.least(centre + reach, F.lit(nb_days))
+        near = lacking.withColumn("day_no", F.explode(F.sequence(first, last)))
+        near = near.join(calendar, "day_no")
+        found.append(near.select(site_days.columns).distinct())
+        if reach >= nb_days:
+            break
+        counts = _rows_in(hourly, found[-1]).groupBy(site_days.columns).count()
+        before = (first == 1) | has_enough(F.col("day_no") < centre)
+        after = (last == nb_days) | has_enough(F.col("day_no") > centre)
+        sides = null_safe_join(near, counts, site_days.columns, "left").groupBy(SITE, "centre")
+        lacking = sides.agg((before & after).alias("is_served")).where("NOT is_served")
+        lacking, reach = materialize(lacking, "lacking"), reach * _WIDENING
+        if lacking.isEmpty():
+            break
+    return union_all(found).distinct()

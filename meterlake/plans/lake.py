@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from meterlake.forecast.store import ModelStore
 from meterlake.schemas import DATE_PARTS
 from meterlake.sources import filesystem
+from meterlake.sources.folders import PARQUET
 from meterlake.sources.tables import Table, sql_text
 
 BY_REGION = ("region",)
@@ -16,7 +17,8 @@ class Lake:
     """Names every table in ``database`` and places it in a folder of its own under ``root``.
 
     Gold is partitioned by region for reporting. A lake that takes frequent corrections should pass
-    ``gold_partition_by=DATE_PARTS``, so that a refresh rewrites a few days and not every region.
+    ``gold_partition_by=DATE_PARTS``, so that a refresh reads a few days and not whole regions.
+    Tables are written in ``file_format`` and read in whichever format they have.
     """
 
     def __init__(
@@ -25,10 +27,12 @@ class Lake:
         root: str,
         database: str,
         gold_partition_by: tuple[str, ...] = BY_REGION,
+        file_format: str = PARQUET,
     ):
         self.spark = spark
         self.root = filesystem.absolute(spark, root)
         self.database = database
+        self.file_format = file_format
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(self.root)}")
         # Otherwise jobs would read one lake's tables by name and write to the other's folders.
         location = unquote(spark.catalog.getDatabase(database).locationUri)
@@ -40,6 +44,7 @@ class Lake:
         self.silver_readings = self.table("silver_readings", DATE_PARTS)
         self.silver_rejected = self.table("silver_rejected")
         self.silver_rejected_updates = self.table("silver_rejected_updates")
+        self.silver_corrections = self.table("silver_corrections")
         self.gold_hourly = self.table("gold_hourly", gold_partition_by)
         self.gold_features = self.table("gold_features", gold_partition_by)
         self.gold_predictions = self.table("gold_predictions", gold_partition_by)
@@ -47,26 +52,47 @@ class Lake:
         self.gold_day_ahead = self.table("gold_day_ahead", DATE_PARTS)
         self.quality_report = self.table("quality_report")
         self.backtest_errors = self.table("backtest_errors")
+        self.batch_tables = [table for table in vars(self).values() if isinstance(table, Table)]
         self.models = ModelStore(spark, f"{self.root}/models")
 
         # Written by the jobs in meterlake.streaming.jobs.
-        self.bronze_arrivals = self.table("bronze_arrivals", DATE_PARTS)
-        self.replayed_readings = self.table("replayed_readings", (*DATE_PARTS, "batch_no"))
+        self.bronze_arrivals = self.table("bronze_arrivals", (*DATE_PARTS, "run_no"))
+        self.replayed_readings = self.table("replayed_readings", (*DATE_PARTS, "hour"))
         self.replayed_hourly = self.table("replayed_hourly", DATE_PARTS)
-        self.live_minutes = self.table("live_minutes")
-        self.live_sliding = self.table("live_sliding")
+        self.live_minutes = self.table("live_minutes", DATE_PARTS)
+        self.live_sliding = self.table("live_sliding", DATE_PARTS)
         self.live_regions = self.table("live_regions")
         self.live_site_regions = self.table("live_site_regions")
         self.live_silences = self.table("live_silences")
         self.live_clean = self.table("live_clean", (*DATE_PARTS, "hour"))
+        self.live_sites = self.table("live_sites")
         self.live_rejected = self.table("live_rejected")
         self.live_latest = self.table("live_latest", ("bucket",))
-        self.live_predictions = self.table("live_predictions")
-        self.live_errors = self.table("live_errors")
+        self.live_predictions = self.table("live_predictions", DATE_PARTS)
+        self.live_errors = self.table("live_errors", DATE_PARTS)
 
     def table(self, name: str, partition_by: tuple[str, ...] = ()) -> Table:
         """The lake's table of that name, whether or not it has been written yet."""
-        return Table(self.spark, f"{self.database}.{name}", f"{self.root}/{name}", partition_by)
+        full_name, path = f"{self.database}.{name}", f"{self.root}/{name}"
+        return Table(self.spark, full_name, path, partition_by, self.file_format)
+
+    def recover(self) -> None:
+        """Finish the writes of batch jobs that were stopped while swapping their files in."""
+        for table in self.batch_tables:
+            table.recover()
+
+    def converted(self, file_format: str) -> "Lake":
+        """Rewrite the batch jobs' tables in another format, and return the lake that writes it.
+
+        Names, columns and partitions stay. Each table is whole at all times, so a stopped
+        conversion can be run again. A stream's table stays in the format it was started with.
+        """
+        layout = self.gold_hourly.partition_by
+        lake = Lake(self.spark, self.root, self.database, layout, file_format)
+        lake.recover()
+        for table in filter(Table.exists, lake.batch_tables):
+            table.overwrite(table.read(), rebalance=False)
+        return lake
 
     def checkpoint(self, table: Table) -> str:
         """Where the stream that writes ``table`` keeps its progress and state."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.forecast.model import Boosting
+from meterlake.functions.load import is_valid
 from meterlake.operators.joins import union_all
 from meterlake.plans.bronze import ingest_bronze
 from meterlake.plans.gate import KNOWN_REGIONS, run_gate
@@ -18,7 +19,7 @@ from meterlake.plans.gold import build_gold
 from meterlake.plans.lake import Lake
 from meterlake.plans.silver import transform_silver
 from meterlake.plans.training import complete_features, train_and_publish
-from meterlake.schemas import KW, LOAD, SITE
+from meterlake.schemas import HOUR, KW, LOAD, SITE, TS
 from meterlake.session import small_frame
 from meterlake.sources import filesystem
 
@@ -26,12 +27,14 @@ log = logging.getLogger(__name__)
 
 SUCCEEDED, FAILED, NOT_RUN = "succeeded", "failed", "not_run"
 
+_MODEL_VERSION = "model_version"
+
 Steps = Mapping[str, Callable[[], object]]
 
 
 def run_daily(lake: Lake, raw_root: str, run_id: str) -> None:
     """Refresh bronze, silver and gold from the raw zone."""
-    _run_in_turn(lake, run_id, _layer_steps(lake, raw_root))
+    run_in_turn(lake, run_id, _layer_steps(lake, raw_root))
 
 
 def run_nightly(
@@ -42,12 +45,33 @@ def run_nightly(
     regions: Collection[str] = KNOWN_REGIONS,
 ) -> None:
     """Refresh all layers, pass the quality gate, then train and publish the forecaster."""
+
+    def train() -> None:
+        train_and_publish(lake, size)
+        version = str(lake.models.champion())
+        filesystem.write_text(lake.spark, _status_path(lake, run_id, _MODEL_VERSION), version)
+
     steps = {
         **_layer_steps(lake, raw_root),
         "quality_gate": lambda: run_gate(lake, regions),
-        "train_forecast": lambda: train_and_publish(lake, size),
+        "train_forecast": train,
     }
-    _run_in_turn(lake, run_id, steps)
+    run_in_turn(lake, run_id, steps)
+
+
+def run_in_turn(lake: Lake, run_id: str, steps: Steps) -> None:
+    """Run the steps that have not succeeded under ``run_id`` yet. A failure is noted and raised."""
+    lake.recover()
+    for step, action in steps.items():
+        if step_status(lake, run_id, step) == SUCCEEDED:
+            continue
+        status = FAILED
+        try:
+            action()
+            status = SUCCEEDED
+        finally:
+            filesystem.write_text(lake.spark, _status_path(lake, run_id, step), status)
+            log.info("%s %s", step, status)
 
 
 def step_status(lake: Lake, run_id: str, step: str) -> str:
@@ -80,11 +104,37 @@ def table_report(lake: Lake) -> DataFrame:
     )
 
 
+def storage_report(lake: Lake) -> DataFrame:
+    """The format of each layer's tables, with figures that a conversion must leave as they are."""
+    tables = {
+        lake.bronze_readings: (TS, KW),
+        lake.bronze_sites: ("install_date", "base_load_kw"),
+        lake.silver_readings: (TS, KW),
+        lake.silver_rejected: (TS, KW),
+        lake.gold_hourly: (HOUR, LOAD),
+        lake.gold_features: (HOUR, LOAD),
+    }
+    return union_all(
+        table.read().agg(
+            F.lit(table.name.rpartition(".")[2]).alias("table_name"),
+            F.lit(table.as_stored().file_format).alias("storage_format"),
+            F.count("*").alias("nb_rows"),
+            F.count_distinct(SITE).alias("nb_sites"),
+            F.min(ts).alias("first_ts"),
+            F.max(ts).alias("last_ts"),
+            F.count_if(F.isnull(ts)).alias("nb_untimed"),
+            F.count_if(~is_valid(value)).alias("nb_invalid"),
+            F.sum(F.when(is_valid(value), F.col(value))).alias("total_kw"),
+        )
+        for table, (ts, value) in tables.items()
+    )
+
+
 def nightly_report(lake: Lake, run_id: str) -> DataFrame:
     """One row per step of the latest nightly run, with its status and what it produced.
 
     ``nb_rows`` counts a layer's rows, the gate's failed rules, or the rows that training drew its
-    sample from. ``mae`` and ``rmse`` are those of the published model.
+    sample from. ``mae`` and ``rmse`` are those of the model that this run published.
     """
     outputs = {
         "bronze_ingest": lake.bronze_readings.read,
@@ -99,7 +149,8 @@ def nightly_report(lake: Lake, run_id: str) -> DataFrame:
         if status == SUCCEEDED:
             nb_rows = output().count()
             if step == "train_forecast":
-                errors = lake.models.card(lake.models.champion())["metrics"]
+                path = _status_path(lake, run_id, _MODEL_VERSION)
+                errors = lake.models.card(int(filesystem.read_text(lake.spark, path)))["metrics"]
         rows.append((number, step, status, nb_rows, errors.get("mae"), errors.get("rmse")))
     return small_frame(
         lake.spark,
@@ -116,18 +167,5 @@ def _layer_steps(lake: Lake, raw_root: str) -> Steps:
     }
 
 
-def _run_in_turn(lake: Lake, run_id: str, steps: Steps) -> None:
-    for step, action in steps.items():
-        if step_status(lake, run_id, step) == SUCCEEDED:
-            continue
-        status = FAILED
-        try:
-            action()
-            status = SUCCEEDED
-        finally:
-            filesystem.write_text(lake.spark, _status_path(lake, run_id, step), status)
-            log.info("%s %s", step, status)
-
-
 def _status_path(lake: Lake, run_id: str, step: str) -> str:
     return f"{lake.root}/runs/{run_id}/{step}"

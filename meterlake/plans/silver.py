@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +14,18 @@ from meterlake.operators.cleaning import (
     filter_valid,
     rejected_rows,
 )
-from meterlake.operators.joins import enrich, site_attributes, union_all
+from meterlake.operators.joins import (
+    enrich,
+    fits_broadcast,
+    null_safe_join,
+    site_attributes,
+    union_all,
+)
 from meterlake.plans.lake import Lake
-from meterlake.schemas import DATE_PARTS, READING_COLUMNS, READING_KEY, TS
-from meterlake.sources.folders import scan_date_range
+from meterlake.schemas import DATE_PARTS, READING_COLUMNS, READING_KEY, SITE, TS
+from meterlake.sources.folders import scan_date_range, sized_for_writing
 from meterlake.sources.tables import Table
-from meterlake.sources.upsert import upsert
+from meterlake.sources.upsert import merge_by_file, upsert
 
 
 def as_silver_rows(unique: DataFrame, sites: DataFrame, source: DataFrame) -> DataFrame:
@@ -40,9 +45,18 @@ def rejected_table(readings: DataFrame) -> DataFrame:
 
 
 def store_clean(lake: Lake, bronze: Table | None = None) -> None:
-    """Replace the clean table from bronze."""
-    readings = (bronze or lake.bronze_readings).read()
-    lake.silver_readings.overwrite(clean_table(readings, lake.bronze_sites.read()))
+    """Replace the clean table from bronze and the corrections merged so far.
+
+    A register that fits a broadcast is joined after the last shuffle, which so moves narrow rows.
+    """
+    readings, sites = (bronze or lake.bronze_readings).read(), lake.bronze_sites.read()
+    unique = _corrected(lake, dedup_lowest(filter_valid(readings).select(*READING_COLUMNS)))
+    if fits_broadcast(attributes := site_attributes(sites)):
+        sized = sized_for_writing(unique.withColumns(date_parts(TS)), DATE_PARTS)
+        rows = sized.join(F.broadcast(attributes), SITE, "left")
+        lake.silver_readings.overwrite(rows, rebalance=False)
+    else:
+        lake.silver_readings.overwrite(as_silver_rows(unique, sites, readings))
 
 
 def store_rejected(lake: Lake, bronze: Table | None = None) -> None:
@@ -76,31 +90,66 @@ def merge_updates(lake: Lake, updates: DataFrame) -> None:
 
     Any valid update beats the original reading. Among updates the greatest ``ingested_at`` wins,
     then the lowest value. Merged rows record ``is_update`` and ``ingested_at``, so batches can be
-    merged in any order and more than once. Invalid updates are kept aside, each once.
+    merged in any order and more than once. Invalid updates are kept aside, each once, and valid
+    ones are kept too, so that a rebuild or a backfill can apply them again.
     """
-    rejects, kept_aside = rejected_table(updates), lake.silver_rejected_updates
-    kept_aside.append(rejects.subtract(kept_aside.read()) if kept_aside.exists() else rejects)
+    _keep_aside(lake.silver_rejected_updates, rejected_table(updates))
+    valid = filter_valid(updates).select(*READING_COLUMNS, "ingested_at")
+    lake.silver_corrections.append(valid, rebalance=False)
+    rows = as_silver_rows(_latest_corrections(valid), lake.bronze_sites.read(), updates)
+    upsert(lake.silver_readings, rows, READING_KEY, _prefer_corrections)
 
-    latest = dedup_latest(filter_valid(updates).select(*READING_COLUMNS, "ingested_at"))
-    rows = as_silver_rows(latest, lake.bronze_sites.read(), updates)
-    upsert(
-        lake.silver_readings,
-        rows.withColumn("is_update", F.lit(True)),
-        READING_KEY,
-        resolve=partial(dedup_latest, versions=("is_update", "ingested_at")),
-    )
+
+def merge_arrivals(lake: Lake, readings: DataFrame) -> None:
+    """Merge newly loaded raw readings into both silver tables, as a rebuild would take them.
+
+    A raw reading replaces a higher raw one but never a correction. Files without such a loser stay.
+    """
+    _keep_aside(lake.silver_rejected, rejected_table(readings))
+    no_update = {"ingested_at": F.lit(None).cast("long"), "is_update": F.lit(None).cast("boolean")}
+    rows = clean_table(readings, lake.bronze_sites.read()).withColumns(no_update)
+    merge_by_file(lake.silver_readings, rows, READING_KEY, _prefer_corrections)
 
 
 def backfill_days(lake: Lake, readings: DataFrame, first_day: date, last_day: date) -> None:
     """Rebuild the days from ``first_day`` through ``last_day`` from ``readings``; keep the others.
 
-    A day in the range for which no valid reading is left ends up empty.
+    Merged corrections stay. A day in the range for which no valid reading is left ends up empty.
     """
     silver, end = lake.silver_readings, last_day + timedelta(days=1)
+    silver.recover()
     in_range = scan_date_range(readings, first_day, end)
-    silver.replace_partitions(clean_table(in_range, lake.bronze_sites.read()))
+    unique = _corrected(lake, dedup_lowest(filter_valid(in_range).select(*READING_COLUMNS)))
+    unique = scan_date_range(unique, first_day, end)
+    rows = as_silver_rows(unique, lake.bronze_sites.read(), in_range)
+
+    is_rebuilt = F.make_date(*DATE_PARTS).between(first_day, last_day)
+    stored_days = silver.partitions().where(is_rebuilt).collect() if silver.exists() else []
+    silver.replace_partitions(rows, emptied=[day.folder for day in stored_days])
+
+
+def _latest_corrections(valid: DataFrame) -> DataFrame:
+    return dedup_latest(valid).withColumn("is_update", F.lit(True))
+
+
+def _prefer_corrections(rows: DataFrame) -> DataFrame:
+    return dedup_latest(rows, versions=("is_update", "ingested_at"))
+
+
+def _corrected(lake: Lake, unique: DataFrame) -> DataFrame:
+    """Deduplicated raw readings with the lake's corrections in their place."""
+    if not lake.silver_corrections.exists():
+        return unique
+    latest = _latest_corrections(lake.silver_corrections.read())
+    others = null_safe_join(unique, latest.select(*READING_KEY), READING_KEY, "left_anti")
+    return union_all([others, latest])
+
 
-    stored_days = scan_date_range(silver.read(), first_day, end).select(*DATE_PARTS).distinct()
-    rebuilt_days = filter_valid(in_range).select(*date_parts(TS).values()).distinct()
-    for day in stored_days.subtract(rebuilt_days).collect():
-        silver.empty_partition(day.asDict())
+def _keep_aside(table: Table, rejects: DataFrame) -> None:
+    """Append the rejects that the table lacks. A column that one side lacks is null there."""
+    table.recover()
+    if table.exists():
+        stored = table.read()
+        rejects = union_all([rejects, stored.limit(0)])
+        rejects = rejects.subtract(union_all([rejects.limit(0), stored]))
+    table.append(rejects)

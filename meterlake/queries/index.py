@@ -10,6 +10,7 @@ from meterlake.queries import (
     forecasting,
     layers,
     live,
+    operations,
     preparation,
     reporting,
     series,
@@ -18,7 +19,7 @@ from meterlake.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (storage, layers, preparation, series, reporting, audits, live, forecasting)
+_MODULES = (storage, layers, operations, preparation, series, reporting, audits, live, forecasting)
 
 
 def all_queries() -> dict[str, Query]:

@@ -9,17 +9,21 @@ from meterlake.functions.clock import date_parts
 from meterlake.functions.columns import spread_hash
 from meterlake.operators.audits import partition_counts, partition_summary
 from meterlake.plans.bronze import ingest_bronze
+from meterlake.plans.gold import HOURLY_COLUMNS, hourly_from_raw
 from meterlake.queries.trial import empty_lake, raw_zone
-from meterlake.schemas import DATE, DATE_PARTS, KW, READING_COLUMNS, SITE, TS
+from meterlake.schemas import DATE, DATE_PARTS, HOUR_KEY, KW, READING_COLUMNS, SITE, TS
 from meterlake.session import shuffle_partitions
-from meterlake.sources import folders
-from meterlake.sources.dataset import INDEXED_READINGS, READINGS, UPDATES
+from meterlake.sources import folders, layout
+from meterlake.sources.dataset import INDEXED_READINGS, READINGS, SITES, UPDATES
 from meterlake.sources.folders import append_by_date, scan_evolving, scan_partitioned
-from meterlake.sources.layout import cluster_files, compact_files, with_file_positions
+from meterlake.sources.layout import TARGET_FILE_BYTES, with_file_positions
 from meterlake.sources.tables import register_dataset
 from meterlake.sources.workspace import new_folder, temporary_folder
 from meterlake.streaming.jobs import ingest_new_files
 
+# Two filters can each skip most files only where a partition has about this many.
+_FILES_FOR_TWO_FILTERS = 32
+
 
 def _land_updates(spark: SparkSession, data_dir: str, raw_root: str) -> None:
     append_by_date(UPDATES.read(spark, data_dir).select(*READING_COLUMNS), raw_root)
@@ -132,7 +136,9 @@ def scan_date_range(
     return folders.scan_date_range(scan_partitioned(spark, raw_root, READINGS.schema), start, end)
 
 
-def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_small_files(
+    spark: SparkSession, data_dir: str, file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
     """Compact date folders of hourly files, and return the rows with the file each ended up in.
 
     Opening a file costs about as much as reading a small one, so every later scan gains. The rows
@@ -141,7 +147,7 @@ def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{new_folder(spark, 'compacted')}/readings"
     with temporary_folder(spark, "raw") as raw_root:
         _land_hour_by_hour(READINGS.read(spark, data_dir), raw_root)
-        compact_files(spark, raw_root, target)
+        layout.compact_files(spark, raw_root, target, file_bytes)
     return with_file_positions(scan_partitioned(spark, target, READINGS.schema)).drop("row_no")
 
 
@@ -154,24 +160,59 @@ def _land_hour_by_hour(readings: DataFrame, raw_root: str) -> None:
     by_hour.write.parquet(raw_root, mode="append", partitionBy=list(DATE_PARTS))
 
 
-def cluster_files_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_files_by_site(
+    spark: SparkSession, data_dir: str, file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
     """Rewrite the readings in site order within each day, with each row's file and position.
 
     A filter on one site can then skip nearly all of a day's files, without the millions of folders
     that partitioning by site would make.
     """
-    return _clustered(spark, data_dir, [SITE])
+    return _clustered(spark, data_dir, [SITE], file_bytes)
 
 
-def cluster_files_by_site_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the readings in Z-order, so filters on a site or a time of day both skip files.
+def cluster_files_by_site_and_hour(
+    spark: SparkSession, data_dir: str, file_bytes: int | None = None
+) -> DataFrame:
+    """Rewrite the readings in Z-order, so that filters on a site or a time both skip most files.
 
-    Either filter skips fewer files than a plain sort on its column would let it.
+    Either filter skips fewer than a plain sort on its column would let it. By default files have
+    the usual size, or less if the largest day would not fill enough of them.
     """
-    return _clustered(spark, data_dir, [SITE, F.hour(TS) * 60 + F.minute(TS)])
+    if file_bytes is None:
+        readings = READINGS.read(spark, data_dir)
+        days = readings.groupBy(F.to_date(TS)).count()
+        largest_share = days.agg(F.max("count") / F.sum("count")).first()[0] or 0
+        enough = layout.stored_bytes(readings) * largest_share / _FILES_FOR_TWO_FILTERS
+        file_bytes = min(int(enough) + 1, TARGET_FILE_BYTES)
+    return _clustered(spark, data_dir, [SITE, TS], file_bytes)
 
 
-def _clustered(spark: SparkSession, data_dir: str, columns: list) -> DataFrame:
+def _clustered(spark: SparkSession, data_dir: str, columns: list, file_bytes: int) -> DataFrame:
     target = f"{new_folder(spark, 'clustered')}/readings"
-    cluster_files(READINGS.read(spark, data_dir).withColumns(date_parts(TS)), target, columns)
+    dated = READINGS.read(spark, data_dir).withColumns(date_parts(TS))
+    layout.cluster_files(dated, target, columns, file_bytes)
     return with_file_positions(scan_partitioned(spark, target, READINGS.schema))
+
+
+def gold_table_upkeep(
+    spark: SparkSession, data_dir: str, file_rows: int | None = None
+) -> DataFrame:
+    """Store the hourly table by region, then rewrite it so that sites and hours both skip files.
+
+    Returns its rows with their ``file_name`` and the ``target_rows`` of a file. By default that is
+    the usual number, or less if the largest region would not fill enough files.
+    """
+    table = empty_lake(spark).gold_hourly
+    hourly = hourly_from_raw(READINGS.read(spark, data_dir), SITES.read(spark, data_dir))
+    table.overwrite(hourly, rebalance=False)
+    if file_rows is None:
+        regions = partition_counts(table.read(), table.partition_by)
+        largest = regions.agg(F.max("nb_rows")).first()[0] or 1
+        file_rows = min(math.ceil(largest / _FILES_FOR_TWO_FILTERS), layout.TARGET_FILE_ROWS)
+    layout.rewrite_table(table, HOUR_KEY, file_rows)
+    return table.read().select(
+        *HOURLY_COLUMNS,
+        layout.file_name(table.partition_by).alias("file_name"),
+        F.lit(file_rows).cast("long").alias("target_rows"),
+    )

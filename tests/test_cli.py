@@ -71,6 +71,24 @@ def test_silver_can_be_built_from_incrementally_loaded_files(lake, on_lake, raw,
     assert_holds(lake.silver_readings, layers_sql.CLEAN_TABLE, small_dir)
 
 
+def test_an_incremental_lake_can_be_converted_and_kept_up(spark, lake, on_lake, raw, small_dir):
+    run("incremental", "--raw", raw, "--sites", SITES.path(small_dir), *on_lake)
+    run("convert", "--to", "orc", *on_lake)
+    run("change-sites", "--source", SITES.path(small_dir), "--format", "orc", *on_lake)
+    run("upkeep", "gold_features", "--by", "site_id", "reading_hour", "--file-rows", 500, *on_lake)
+    run("recover", *on_lake)
+    assert all(name.endswith(".orc") for name in lake.gold_features.read().inputFiles())
+    assert_holds(lake.gold_features, layers_sql.FEATURE_TABLE, small_dir)
+
+
+@pytest.mark.parametrize("command", ["bronze", "compact", "cluster"])
+def test_a_layout_that_cannot_be_read_is_refused(on_lake, tmp_path, command):
+    (tmp_path / "readings.csv").write_text("site_id\n")
+    folders = "--source", tmp_path, "--target", tmp_path / "new"
+    with pytest.raises(ValueError, match="holds"):
+        run(command, *(("--raw", tmp_path, *on_lake) if command == "bronze" else folders))
+
+
 def test_a_stream_can_work_off_what_waits_and_stop(lake, on_lake, small_dir):
     run("stream", "minutes", "--source", FEED.path(small_dir), "--once", *on_lake)
     assert_holds(lake.live_minutes, live_sql.CLOSED_MINUTES, small_dir)

@@ -1,14 +1,18 @@
 """The batch jobs on a lake: reruns, partial updates, the gate, and resuming a stopped run."""
 
 from datetime import date
+from pathlib import Path
+from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from meterlake import schemas
 from meterlake.forecast.model import Boosting
-from meterlake.plans import bronze, gate, gold, refresh, silver
+from meterlake.plans import bronze, gate, gold, incremental, refresh, silver
 from meterlake.plans.lake import BY_REGION, Lake
+from meterlake.plans.register import apply_register
 from meterlake.queries.trial import empty_lake
 from meterlake.schemas import DATE_PARTS, KW, READING_COLUMNS, SITE
 from meterlake.sources.folders import append_by_date
@@ -25,6 +29,18 @@ def with_silver(lake: Lake, rows=READINGS) -> Lake:
     return lake
 
 
+def assert_gold_equals_a_rebuild(lake: Lake) -> None:
+    hourly, features = lake.gold_hourly.read().toArrow(), lake.gold_features.read().toArrow()
+    gold.build_gold(lake)
+    assert_same_rows(hourly, lake.gold_hourly.read())
+    assert_same_rows(features, lake.gold_features.read())
+
+
+def layer_files(lake: Lake, part: str = "") -> set[str]:
+    tables = lake.silver_readings, lake.gold_hourly, lake.gold_features
+    return {name for table in tables for name in data_files(table.path) if part in name}
+
+
 @pytest.fixture
 def raw_root(spark, tmp_path) -> str:
     rows = [("A", at(hour), 1.0 + hour % 24) for hour in range(72)] + [("A", at(0), NAN)]
@@ -57,10 +73,11 @@ def test_updates_can_be_merged_in_any_order_and_more_than_once(spark, lake):
 def test_a_backfill_replaces_its_days_even_with_nothing_and_no_others(spark, lake):
     with_silver(lake, [("A", at(24 * day), 5.0) for day in range(3)] + [("A", None, 5.0)])
     first_day = {name for name in data_files(lake.silver_readings.path) if "day=4/" in name}
+    silver.merge_updates(lake, frame(spark, [("C", at(25), 8.0, 1)], schemas.UPDATES))
     redelivered = frame(spark, [("A", at(0), 1.0), ("B", at(24), 2.0), ("A", at(48), -1.0)])
     silver.backfill_days(lake, redelivered, date(2026, 1, 5), date(2026, 1, 6))
     assert bag(lake.silver_readings.read().select(*READING_COLUMNS)) == bag(
-        [("A", at(0), 5.0), ("B", at(24), 2.0), ("A", None, 5.0)]
+        [("A", at(0), 5.0), ("B", at(24), 2.0), ("C", at(25), 8.0), ("A", None, 5.0)]
     )
     assert first_day and first_day <= data_files(lake.silver_readings.path)
 
@@ -77,12 +94,73 @@ def test_refreshing_gold_equals_rebuilding_it(spark, layout, untouched):
     silver.merge_updates(lake, updates)
     for _ in range(2):
         gold.refresh_gold(lake, updates)
-    hourly, features = lake.gold_hourly.read().toArrow(), lake.gold_features.read().toArrow()
     assert kept_files and kept_files <= data_files(lake.gold_features.path)
+    assert_gold_equals_a_rebuild(lake)
+
+
+def test_a_refresh_opens_no_far_day_of_a_dense_series_but_crosses_any_gap(spark):
+    dense = [("A", at(hour), 1.0 + hour % 7) for hour in range(24 * 24)]
+    sparse = [("B", at(hour), 1.0 + hour % 5) for hour in [*range(20), *range(550, 570)]]
+    lake = empty_lake(spark, gold_partition_by=DATE_PARTS)
+    gold.build_gold(with_silver(lake, [*dense, *sparse, ("B", None, 3.0)]))
+
+    folder = Path(urlparse(lake.root).path)
+    near = [f"day={day}" for day in range(14, 19)]
+    far = [file for file in folder.glob("*/year=*/*/*/*.parquet") if file.parent.name not in near]
+    contents = {file: file.read_bytes() for file in far}
+    for file in far:
+        file.write_text("damaged on purpose, so that opening it would fail")
+    incremental.apply_corrections(lake, frame(spark, [("A", at(300), 99.0, 1)], schemas.UPDATES))
+
+    for file, content in contents.items():
+        file.write_bytes(content)
+    incremental.apply_corrections(lake, frame(spark, [("B", at(480), 99.0, 1)], schemas.UPDATES))
+    assert_gold_equals_a_rebuild(lake)
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_incremental_runs_equal_a_rebuild_with_the_corrections(
+    spark, raw_root, monkeypatch, file_format
+):
+    lake = empty_lake(spark, gold_partition_by=DATE_PARTS, file_format=file_format)
+    assert incremental.run_incremental(lake, raw_root) == [1]
+    first_day = layer_files(lake, "day=4/")
+    incremental.apply_corrections(lake, frame(spark, [("A", at(50), 77.0, 1)], schemas.UPDATES))
+    delivery = [("A", at(50), 0.5), ("A", at(51), 0.5), ("A", at(80), 3.0), ("A", at(0), NAN)]
+    append_by_date(frame(spark, delivery), raw_root)
 
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(gold, "refresh_gold", Mock(side_effect=InterruptedError))
+        incremental.run_incremental(lake, raw_root)
+    assert incremental.run_incremental(lake, raw_root) == [2]
+    files = layer_files(lake)
+    assert incremental.run_incremental(lake, raw_root) == []
+    assert first_day and first_day < files == layer_files(lake)
+
+    merged, rejected = lake.silver_readings.read().toArrow(), bag(lake.silver_rejected.read())
+    assert 77.0 in merged[KW].to_pylist()
+    bronze.ingest_bronze(lake, raw_root)
+    silver.transform_silver(lake)
+    assert_same_rows(merged, lake.silver_readings.read().select(merged.column_names))
+    assert bag(lake.silver_rejected.read()) == rejected
+    assert_gold_equals_a_rebuild(lake)
+
+
+def test_a_new_register_moves_its_sites_and_leaves_other_regions_alone(spark, lake):
+    rows = [(site, at(hour), 1.0) for site in ("A", "B", "C", "D", None) for hour in range(30)]
+    lake.bronze_sites.overwrite(register(spark, A="ALV", B="BRZ", C="CYM"))
+    lake.silver_readings.overwrite(silver.clean_table(frame(spark, rows), lake.bronze_sites.read()))
     gold.build_gold(lake)
-    assert_same_rows(hourly, lake.gold_hourly.read())
-    assert_same_rows(features, lake.gold_features.read())
+    untouched, new = layer_files(lake, "=BRZ/"), register(spark, A="DOV", B="BRZ", D="")
+
+    changes = apply_register(lake, new).select(SITE, "change")
+    assert dict(changes.collect()) == {"A": "changed", "C": "removed", "D": "added"}
+    files = layer_files(lake)
+    assert apply_register(lake, new).isEmpty()
+    assert untouched and untouched < files == layer_files(lake) and not layer_files(lake, "=ALV/")
+    rebuilt = silver.clean_table(frame(spark, rows), new)
+    assert_same_rows(lake.silver_readings.read().select(rebuilt.columns), rebuilt)
+    assert_gold_equals_a_rebuild(lake)
 
 
 def test_a_failed_gate_reports_every_rule_and_lets_nothing_be_trained(lake, raw_root):
@@ -112,6 +190,10 @@ def test_a_stopped_run_resumes_at_the_step_that_failed(lake, raw_root, monkeypat
     assert data_files(lake.silver_readings.path) == silver_files
     assert lake.models.versions() == [lake.models.champion()] == [1]
 
+    lake.models.promote(lake.models.publish(lake.models.load(), {}, {"mae": -1.0}))
+    reported = refresh.nightly_report(lake, "tonight").collect()[-1]
+    assert reported.mae == lake.models.card(1)["metrics"]["mae"]
+
 
 def test_two_lakes_cannot_share_a_database(spark, tmp_path):
     root = str(tmp_path / "it's a lake")
