@@ -4,14 +4,19 @@
 what is waiting, in as many batches as its source asks for, and then stops by itself.
 """
 
+import logging
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from meterlake.session import default_settings
 from meterlake.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 # State holds millions of open windows, so it is kept off the heap and checkpointed as changes.
 # Sessions are merged before the shuffle, or a busy meter's messages would all go to one task.
 STREAM_SETTINGS = {
@@ -32,7 +37,7 @@ def append_stream(
     The table's folder then has a log of the committed files. Leave writing there to this stream.
     """
     table.declare(stream.schema)
-    writer = _writer(stream, checkpoint, every).format("parquet")
+    writer = _writer(stream, checkpoint, every).format(table.file_format)
     if table.partition_by:
         writer = writer.partitionBy(*table.partition_by)
     with default_settings(stream.sparkSession, STREAM_SETTINGS):
@@ -54,15 +59,40 @@ def apply_batches(
         return _writer(stream, checkpoint, every).outputMode(mode).foreachBatch(action).start()
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until every query has ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+def await_all(queries: Sequence[StreamingQuery]) -> int:
+    """Wait until every query has ended. If one fails, stop the others and raise its error.
+
+    Warns of each batch that drops late rows, and returns their number, as `nb_dropped` counts.
+    """
+    running, last_warned, total = list(queries), {}, 0
     try:
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            running = [query for query in running if not query.awaitTermination(2)]
+            for report in (report for query in queries for report in query.recentProgress):
+                if nb_dropped(report) and report.batchId > last_warned.get(report.id, -1):
+                    log.warning("batch %d dropped %d late rows", report.batchId, nb_dropped(report))
+                    last_warned[report.id], total = report.batchId, total + nb_dropped(report)
     finally:
         for query in running:
             query.stop()
+    return total
+
+
+def await_with_follower(leader: StreamingQuery, follow: Callable[[], StreamingQuery]) -> None:
+    """Run a stream that reads the leader's table beside it, until both have worked off all rows."""
+    with ExitStack() as running:
+        running.callback(leader.stop)
+        follower = follow()
+        running.callback(follower.stop)
+        leader.awaitTermination()
+        follower.processAllAvailable()
+        # The first wait can be ended by a look for files that began before the leader's last write.
+        follower.processAllAvailable()
+
+
+def nb_dropped(report: StreamingQueryProgress) -> int:
+    """How many rows a batch dropped as too late. A task's rows for one window count as one."""
+    return sum(operator.numRowsDroppedByWatermark for operator in report.stateOperators)
 
 
 def _writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:

@@ -33,7 +33,11 @@ TIMES = (
 )
 
 # The feed runs from hour 70 to hour 73. These times lie on, and just off, its minutes' edges.
-FEED_TIMES = (None, at(70), at(70, 0, 59.999), at(70, 10), at(70, 20, 0.001), at(71), at(72, 49))
+# Two more come from clocks that were reset.
+FEED_TIMES = (
+    *(None, at(70), at(70, 0, 59.999), at(70, 10), at(70, 20, 0.001), at(71), at(72, 49)),
+    *(datetime(1969, 12, 31, 23, 40), datetime(1900, 1, 1)),
+)
 
 SITES = [
     ("SITE_00900001", "ménage", "", NAN, at(1, 30)),

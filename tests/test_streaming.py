@@ -2,8 +2,6 @@
 
 import os
 import time
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,20 +9,20 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from meterlake import schemas
+from meterlake.cli import main
 from meterlake.functions.clock import from_instant
 from meterlake.functions.site_ids import bucket_site_id
 from meterlake.operators.keys import to_readings
-from meterlake.plans.lake import Lake
 from meterlake.queries import live, live_sql
 from meterlake.schemas import DATE_PARTS, KW, LOAD, READING_COLUMNS, SITE
 from meterlake.sources.dataset import FEED
 from meterlake.sources.folders import append_by_date
-from meterlake.sources.tables import Table
 from meterlake.streaming import jobs
-from meterlake.streaming.pacing import paced_load_test
+from meterlake.streaming.pacing import Batch, paced_load_test, verdict
 from meterlake.streaming.sinks import apply_batches, await_all
 from meterlake.streaming.sources import read_rate_stream, replay_files
 from tests.compare import assert_same_rows, run_sql
+from tests.probes import counted_rows, forget_last_commit
 from tests.rows import NAN, arrow_table, at, bag, data_files, frame, register
 
 
@@ -41,14 +39,6 @@ def deliver(lake, tmp_path):
     return deliver_and_run
 
 
-def forget_last_commit(lake: Lake, table: Table) -> None:
-    """Leave the checkpoint as a stop between writing a batch and recording it does."""
-    commits = Path(urlparse(lake.checkpoint(table)).path) / "commits"
-    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 def test_a_minute_waits_for_late_messages_and_is_then_appended_once(lake, deliver):
     def send(*messages):
         deliver(jobs.append_minutes, [("A", at(seconds=second), kw) for second, kw in messages])
@@ -60,6 +50,24 @@ def test_a_minute_waits_for_late_messages_and_is_then_appended_once(lake, delive
     assert send((20, 100.0), (310, 3.0), (1200, 1.0)) == [(at(0, 0), 4.0), (at(0, 5), 2.0)]
 
 
+def test_the_stream_command_loses_nothing_of_a_long_backlog(lake, tmp_path):
+    for number in range(1_100):
+        rows = [("A", at(0), 1.0), ("A", at(1), 1.0)]
+        pq.write_table(arrow_table(rows, schemas.READINGS), tmp_path / f"{number}.parquet")
+    on_lake = "--lake", lake.root, "--database", lake.database
+    assert main(["stream", "minutes", "--source", str(tmp_path), "--once", *on_lake]) == 0
+    assert lake.live_minutes.read().select("nb_messages").collect() == [(1_100,)]
+
+
+def test_rows_dropped_as_late_are_reported(spark, lake, deliver, tmp_path, caplog):
+    deliver(jobs.append_minutes, [("A", at(1), 1.0)])
+    late = arrow_table([("A", at(0), 1.0), ("B", at(0), 1.0)], schemas.READINGS)
+    pq.write_table(late, tmp_path / "late.parquet")
+    feed = replay_files(spark, str(tmp_path), schemas.READINGS)
+    assert await_all([jobs.append_minutes(lake, feed)]) == 2
+    assert "dropped 2 late rows" in caplog.text
+
+
 def test_a_silent_meter_is_reported_without_returning(lake, deliver):
     deliver(jobs.append_silence_alerts, [("A", at(0, 0), None), ("B", at(0, 0), 1.0)])
     deliver(jobs.append_silence_alerts, [("A", at(0, 10), 1.0), ("B", at(0, 30), 1.0)])
@@ -122,6 +130,25 @@ def test_the_clean_feed_keeps_the_lowest_value_ever_sent(spark, lake, deliver):
     )
 
 
+@pytest.mark.parametrize(
+    ("job", "names"),
+    [
+        (jobs.merge_clean_feed, ["live_clean"]),
+        (jobs.keep_hourly_current, ["replayed_readings", "replayed_hourly"]),
+    ],
+)
+def test_a_batch_reads_and_writes_no_more_as_the_table_grows(spark, lake, deliver, job, names):
+    lake.bronze_sites.overwrite(register(spark, A="ALV"))
+    costs = []
+    for hour in range(6):
+        rows = [(f"site {number}", at(hour, number % 60), 9.0) for number in range(200)]
+        with counted_rows(spark) as cost:
+            deliver(job, [*rows, ("site 0", at(hour - 1), 1.0)])
+        costs.append(cost)
+    assert costs[-1]["read"] <= costs[2]["read"] and costs[-1]["written"] <= costs[2]["written"]
+    assert all(getattr(lake, name).read().count() > 6 * 200 for name in names)
+
+
 def test_each_rejected_message_is_kept_once(lake, deliver):
     deliver(jobs.append_rejected_messages, [("A", at(0), -1.0), ("A", at(0), 1.0)] * 2)
     forget_last_commit(lake, lake.live_rejected)
@@ -180,12 +207,37 @@ def test_one_failing_stream_stops_the_others(spark, tmp_path):
 def test_the_load_test_offers_every_message(spark, small_dir):
     batches = live.stream_paced_load_test(spark, small_dir).collect()
     assert sum(batch.nb_messages for batch in batches) == FEED.read(spark, small_dir).count()
-    assert all(batch.keeps_up == (batch.lag_seconds <= 30) for batch in batches)
+    assert {(batch.keeps_up, batch.verdict) for batch in batches} == {(None, "too short to tell")}
+
+
+@pytest.mark.parametrize(("speed", "keeps_up"), [(0.4, False), (50, True)])
+def test_the_load_test_tells_a_slow_stream_from_a_fast_one(spark, lake, small_dir, speed, keeps_up):
+    feed = FEED.read(spark, small_dir)
+    rate = feed.count() // 8
+
+    def throttled(_, stream, every):
+        def work(batch, _):
+            time.sleep(batch.count() / (speed * rate))
+
+        return apply_batches(stream, work, lake.checkpoint(lake.live_minutes), every)
+
+    report = paced_load_test(lake, feed, rate, job=throttled).collect()
+    assert {batch.keeps_up for batch in report} == {keeps_up}
+    assert report[-1].start_second > 7.5
+
+
+@pytest.mark.parametrize(
+    ("backlogs", "expected"),
+    [([2, 6, 8, 8, 9, 8], "keeps up"), ([1, 2, 3, 4, 5, 6], "falls behind")],
+)
+def test_a_steady_backlog_keeps_up_and_a_growing_one_does_not(backlogs, expected):
+    batches = [Batch(no, 9 * no, 1, 1, 2 * behind, behind, 0) for no, behind in enumerate(backlogs)]
+    assert verdict(batches, feed_seconds=60, max_lag_seconds=30, min_seconds=5) == expected
 
 
 def test_an_overloaded_stream_is_reported_but_still_closes_every_minute(spark, lake, small_dir):
     in_order = FEED.read(spark, small_dir).withColumn("arrived_ts", F.col("reading_ts"))
     report = paced_load_test(lake, in_order, rows_per_second=10**7, max_lag_seconds=0.001)
     assert bag(report.select("keeps_up")).keys() == {(False,)}
-    minutes = lake.live_minutes.read().drop("nb_messages")
+    minutes = lake.live_minutes.read().drop("nb_messages", *DATE_PARTS)
     assert_same_rows(minutes, run_sql(live_sql.CLOSED_MINUTES, small_dir))
