@@ -20,9 +20,6 @@ _DIFFERENCES = ("same_hour_last", "same_hour_week", "yesterday")
 
 DAY_AHEAD_FEATURES = (*CALENDAR, "level", *_DIFFERENCES)
 
-# The model sees differences in steps of about 13%. The level only has to tell homes from plants.
-_INPUTS = (*CALENDAR, "rint(2 * level)", *(f"rint(8 * {name})" for name in _DIFFERENCES))
-
 
 def _on_log_scale(load: str) -> Column:
     """Errors on this scale are relative, so homes count as much as plants and spikes little.
@@ -83,7 +80,9 @@ def forecast_day(
     )
     features = day_ahead_features(past.unionByName(hours_to_forecast, allowMissingColumns=True))
     train, to_forecast = before_and_after(materialize(features.drop(LOAD), "day-ahead"), day)
-    model = condense(train, _INPUTS, "target").fit(size)
+    # The level only has to tell homes from plants, so its steps are four times as wide.
+    inputs = (*CALENDAR, *map(size.in_steps, ("level / 4", *_DIFFERENCES)))
+    model = condense(train, inputs, "target").fit(size)
 
     forecast = F.greatest(F.expm1(F.col("level") + F.col("prediction")), F.lit(0.0))
     actual = future.where(F.to_date(HOUR) == day)

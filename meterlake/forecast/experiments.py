@@ -41,7 +41,7 @@ def backtest(rows: DataFrame, days: Sequence[date], size: Boosting = SMALL) -> D
 
     def fold(day: date) -> DataFrame:
         earlier, later = before_and_after(rows, day)
-        train = condense(earlier)
+        train = condense(earlier, size.inputs)
         test = later.where(F.to_date(HOUR) == day).withColumns(
             {"fold_date": F.lit(day), "nb_train": F.lit(train.nb_rows).cast("long")}
         )
@@ -55,15 +55,16 @@ def compare_sizes(rows: DataFrame, cutoff: Moment, candidates: Sequence[Boosting
     earlier, validation = before_and_after(rows, cutoff)
     if validation.isEmpty():
         raise ValueError(f"there are no rows from {cutoff} on to validate with")
-    train = condense(earlier)
+    sets = {inputs: condense(earlier, inputs) for inputs in {size.inputs for size in candidates}}
     results = run_together(
-        rows.sparkSession, lambda size: measure(train.fit(size), validation), candidates
+        rows.sparkSession, lambda size: measure(sets[size.inputs].fit(size), validation), candidates
     )
+    nb_train = sets[candidates[0].inputs].nb_rows
     best = min(range(len(results)), key=lambda index: results[index].rmse)
     return small_frame(
         rows.sparkSession,
         [
-            (index + 1, size.max_depth, size.learning_rate, train.nb_rows, *errors, index == best)
+            (index + 1, size.max_depth, size.learning_rate, nb_train, *errors, index == best)
             for index, (size, errors) in enumerate(zip(candidates, results))
         ],
         "candidate int, max_depth int, learning_rate double, nb_train long, "
@@ -89,7 +90,7 @@ def challenge_champion(
 
     def train_until(cutoff: Moment) -> tuple[PipelineModel, int, Row]:
         earlier, _ = before_and_after(rows, cutoff)
-        train = condense(earlier)
+        train = condense(earlier, size.inputs)
         model = train.fit(size)
         return model, train.nb_rows, measure(model, test)
 
@@ -116,12 +117,13 @@ def forecast_per_group(
     by: str = "site_type",
     min_train_rows: int = 1_000,
     size: Boosting = SMALL,
+    max_models: int = 200,
 ) -> DataFrame:
     """Predict the rows from ``cutoff`` on with one model per value of ``by``.
 
     Under squared loss a shared model spends its trees on plants. Null and values with fewer than
     ``min_train_rows`` fall back on a model of all rows, as ``own_model`` shows. Every model is a
-    distributed fit, so ``by`` should name a few large groups, not sites.
+    distributed fit, so ``by`` should name a few large groups; over ``max_models`` are refused.
     """
     train, test = before_and_after(rows, cutoff)
     counts = rows.groupBy(by).agg(
@@ -129,7 +131,9 @@ def forecast_per_group(
         F.count("*").alias("nb_rows"),
     )
     needs_model = (F.col("nb_train") >= min_train_rows) & (F.col("nb_rows") > F.col("nb_train"))
-    groups = [row[by] for row in counts.where(F.isnotnull(by) & needs_model).collect()]
+    groups = [row[by] for row in counts.where(F.isnotnull(by) & needs_model).take(max_models + 1)]
+    if len(groups) > max_models:
+        raise ValueError(f"over {max_models} values of {by} would each need a model")
 
     def score(group: object) -> DataFrame:
         if group is None:

@@ -20,27 +20,36 @@ from meterlake.operators.features import CALENDAR, HISTORY
 from meterlake.schemas import LOAD
 from meterlake.sources.workspace import laid_out_for_fitting, materialize
 
-# The model's inputs, as SQL over a feature row. Loads span three orders of magnitude, so their
-# steps grow with them: each is about 13% wide, which makes 51 from zero to the validity limit.
-INPUTS = (*CALENDAR, *(f"rint(8 * log1p({load}))" for load in HISTORY))
-
-# An input with more steps than this would have some of them merged.
-_MAX_STEPS = 128
-
 
 @dataclass(frozen=True)
 class Boosting:
-    """The size of a boosted-tree model. The defaults are those of the published forecaster."""
+    """The size of a boosted-tree model. The defaults are those of the published forecaster.
+
+    Loads span three orders of magnitude, so the model sees their logarithm, in steps of
+    ``input_step``. The default makes a step about 13% wide, and 51 from zero to the validity limit.
+    An input with more than ``max_bins`` steps has some of them merged.
+    """
 
     trees: int = 200
     max_depth: int = 6
     learning_rate: float = 0.05
     seed: int = 42
+    input_step: float = 0.125
+    max_bins: int = 128
+
+    def in_steps(self, log_load: str) -> str:
+        """SQL for the step into which a logarithm of a load falls."""
+        return f"rint({log_load} / {self.input_step!r}D)"
+
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The model's inputs, as SQL over a feature row."""
+        return *CALENDAR, *(self.in_steps(f"log1p({load})") for load in HISTORY)
 
 
-# Spark gives the first tree full weight and later ones only refine it, so a few trees with large
-# steps get most of the accuracy. This size serves for experiments, which fit many models.
-SMALL = Boosting(trees=5, learning_rate=0.3)
+# Spark gives the first tree full weight and later ones only refine it, so a few trees get most of
+# the accuracy. This is the default size in experiments, which fit many models.
+SMALL = Boosting(trees=10, learning_rate=0.1)
 
 
 @dataclass(frozen=True)
@@ -60,13 +69,13 @@ class TrainingSet:
             maxDepth=size.max_depth,
             stepSize=size.learning_rate,
             seed=size.seed,
-            maxBins=_MAX_STEPS,
+            maxBins=size.max_bins,
             checkpointInterval=5,
         )
         return PipelineModel([*self.encoders, regressor.fit(self.cells)])
 
 
-def condense(train: DataFrame, inputs: Sequence[str] = INPUTS, label: str = LOAD) -> TrainingSet:
+def condense(train: DataFrame, inputs: Sequence[str], label: str = LOAD) -> TrainingSet:
     """Merge the training rows that have the same ``inputs``, each of which takes few values.
 
     The same rows give the same set however they are stored. For that, labels are averaged in
@@ -89,7 +98,7 @@ def condense(train: DataFrame, inputs: Sequence[str] = INPUTS, label: str = LOAD
 
 def fit_forecaster(train: DataFrame, size: Boosting = Boosting()) -> PipelineModel:
     """Fit one model for all sites that predicts an hour's load from its five features."""
-    return condense(train).fit(size)
+    return condense(train, size.inputs).fit(size)
 
 
 def predict_load(model: PipelineModel | str, df: DataFrame) -> DataFrame:
