@@ -2,18 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import ONE_HOUR, date_parts, wall_clock
+from meterlake.functions.clock import ONE_HOUR, date_parts, truncate_time, wall_clock
 from meterlake.functions.load import is_valid
-from meterlake.operators.cleaning import (
-    dedup_latest,
-    filter_keyed,
-    filter_valid,
-    pool_readings,
-    rejected_rows,
-)
+from meterlake.operators.cleaning import dedup_latest, filter_keyed, filter_valid, pool_readings
 from meterlake.operators.hourly import site_hours
 from meterlake.operators.joins import lookup, union_all, with_site_columns
 from meterlake.operators.keys import feed_readings
@@ -41,25 +35,41 @@ def account_for_rows(readings: DataFrame, sites: DataFrame) -> DataFrame:
 
     The clean and the rejected table together hold fewer rows than came in, because losing
     duplicates go to neither and identical rejects are kept once. This shows the difference.
+
+    The readings are scanned once. A site's valid readings on the quarter hour collapse to one row
+    per hour before the shuffle, with a bit for each quarter that has any.
     """
-    raw = readings.groupBy(F.to_date(TS).alias(DATE)).agg(
-        F.count("*").alias("nb_raw"), F.count_if(~is_valid(KW)).alias("nb_invalid")
+    on_quarter = F.coalesce(truncate_time(TS, "minute", 15) == F.col(TS), F.lit(False))
+    marked = readings.withColumns({"is_valid": is_valid(KW), "is_usual": on_quarter & is_valid(KW)})
+    valid, usual = F.col("is_valid"), F.col("is_usual")
+    quarter = F.when(usual, F.floor(F.minute(TS) / 15).cast("int")).otherwise(0)
+    distinct = marked.groupBy(
+        SITE,
+        truncate_time(TS).alias(HOUR),
+        valid,
+        F.when(~usual, F.col(TS)),
+        F.when(~valid, F.struct(readings.drop(*READING_KEY).columns)),
+    ).agg(
+        F.count("*").alias("nb_rows"),
+        F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), quarter))).alias("nb_times"),
+    )
+
+    def total(name: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(name)).otherwise(0))
+
+    hours = distinct.groupBy(*HOUR_KEY).agg(
+        F.sum("nb_rows").alias("nb_raw"),
+        total("nb_rows", ~valid).alias("nb_invalid"),
+        F.count_if(~valid).alias("nb_rejected"),
+        total("nb_times", valid).alias("nb_clean"),
     )
-    rejected = rejected_rows(readings).select(F.to_date(TS).alias(DATE), F.lit(1).alias("reject"))
-    hours = with_site_columns(
-        site_hours(readings, keep_null_keys=True), sites.withColumn("listed", F.lit(1)), "listed"
-    ).select(F.to_date(HOUR).alias(DATE), "nb_readings", "listed")
-
-    nb_clean = F.coalesce(F.sum("nb_readings"), F.lit(0))
-    unlisted = F.when(F.isnull("listed"), F.col("nb_readings"))
-    days = union_all([raw, rejected, hours]).groupBy(DATE).agg(
-        F.sum("nb_raw").alias("nb_raw"),
-        F.sum("nb_invalid").alias("nb_invalid"),
-        F.count("reject").alias("nb_rejected"),
-        (F.sum("nb_raw") - F.sum("nb_invalid") - nb_clean).alias("nb_duplicates"),
-        nb_clean.alias("nb_clean"),
-        F.coalesce(F.sum(unlisted), F.lit(0)).alias("nb_unlisted"),
-        F.count("nb_readings").alias("nb_hourly"),
+    listed = with_site_columns(hours, sites.withColumn("listed", F.lit(1)), "listed")
+    days = listed.groupBy(F.to_date(HOUR).alias(DATE)).agg(
+        *[F.sum(name).alias(name) for name in ("nb_raw", "nb_invalid", "nb_rejected")],
+        (F.sum("nb_raw") - F.sum("nb_invalid") - F.sum("nb_clean")).alias("nb_duplicates"),
+        F.sum("nb_clean").alias("nb_clean"),
+        total("nb_clean", F.isnull("listed")).alias("nb_unlisted"),
+        F.count_if(F.col("nb_clean") > 0).alias("nb_hourly"),
     )
     return days.withColumns(date_parts(DATE)).select(*DATE_PARTS, *days.drop(DATE).columns)
 

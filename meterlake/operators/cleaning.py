@@ -25,6 +25,7 @@ from meterlake.operators.joins import (
     union_all,
 )
 from meterlake.schemas import KW, READING_COLUMNS, READING_KEY, SITE, TS
+from meterlake.sources.workspace import materialize
 
 
 def filter_valid(
@@ -109,10 +110,11 @@ def dedup_layouts(layouts: Mapping[str, DataFrame]) -> DataFrame:
 def explain_rejects(readings: DataFrame) -> DataFrame:
     """Every invalid row, with its ``reason`` and whether its key also ``has_valid_row``.
 
-    While the keys of the rejects fit a broadcast, all other keys are dropped first, so that the
-    bulk of the table is never shuffled.
+    The readings are scanned twice: once to store the rejects, and once to look for their keys.
+    While these fit a broadcast, all other keys are dropped first, so that the bulk of the table is
+    never shuffled.
     """
-    rejects = rejected_rows(readings, distinct=False)
+    rejects = materialize(rejected_rows(readings, distinct=False), "rejects")
     reject_keys, candidates = rejects.select(*READING_KEY), readings
     if fits_broadcast(reject_keys):
         candidates = null_safe_join(readings, F.broadcast(reject_keys), READING_KEY, "left_semi")

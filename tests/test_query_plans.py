@@ -7,6 +7,7 @@ import pytest
 from meterlake.plans.silver import clean_table
 from meterlake.queries import audits, forecasting, layers, preparation, reporting, series
 from meterlake.sources.dataset import INDEXED_READINGS, READINGS, SITES
+from tests.probes import counted_rows
 
 # The most shuffles that each query may have while the register is small.
 SHUFFLE_BUDGETS = {
@@ -56,6 +57,15 @@ def test_cleaning_reads_only_the_columns_it_needs(spark, small_dir, plan_of):
     assert "site_idx" not in plan_of(clean_table(wide, SITES.read(spark, small_dir)))
 
 
+@pytest.mark.parametrize(
+    ("query", "nb_scans"), [(audits.layer_reconciliation, 1), (preparation.rejects_with_reason, 2)]
+)
+def test_an_audit_scans_the_readings_no_more_than_it_must(spark, small_dir, query, nb_scans):
+    with counted_rows(spark) as rows:
+        query(spark, small_dir).collect()
+    assert 0 < rows["read"] < (nb_scans + 0.1) * READINGS.read(spark, small_dir).count()
+
+
 def test_each_task_sends_only_its_own_top_consumers(spark, small_dir, plan_of):
     plan = plan_of(reporting.top_consumers_by_region(spark, small_dir))
     assert re.search("WindowGroupLimit .* 10, Partial", plan)
