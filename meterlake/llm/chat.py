@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.columns import ColumnOrName, as_column
+from meterlake.operators.joins import lookup
+from meterlake.operators.ranks import with_row_numbers
+from meterlake.sources.workspace import materialize
 
 _PART_FIELDS = {
     "kind": "string",
@@ -160,9 +163,9 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts`` (an array of `PART_TYPE`).
 
-    A conversation gives one row for every ``segment_turns`` turn numbers, so that an endless one
-    cannot fill a task: ``conv_id``, ``segment``, the ``formatted`` text, the ``loss_spans`` of the
-    trained role's text, the ``attachments`` in order, and the sum of their ``attachment_tokens``.
+    A conversation is cut into segments of at most ``segment_turns``, so that an endless one cannot
+    fill a task. Each has ``conv_id``, ``segment``, the ``formatted`` text, the ``loss_spans`` of
+    the trained role's text, the ``attachments`` in order, and their ``attachment_tokens`` in all.
     Positions count code points from 0.
 
     Null roles, texts and parts are empty. Rows without a turn number come last, and those without
@@ -177,9 +180,9 @@ def format_conversations(
     body = F.filter(lines, lambda _, place: place > 0)
     pieces = F.concat(F.array(opening), body, F.array(_piece(template.turn_end))).alias("pieces")
 
-    segment = F.floor(F.col("turn") / segment_turns).alias("segment")
-    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("turn", "pieces")))["pieces"])
-    flattened = turns.select("conv_id", segment, "turn", pieces)
+    turn = F.struct(F.isnull("turn").alias("is_unnumbered"), F.col("turn").alias("number"), pieces)
+    flattened = _with_segments(turns.select("conv_id", turn.alias("turn")), segment_turns)
+    in_order = F.flatten(F.sort_array(F.collect_list("turn"))["pieces"])
     segments = flattened.groupBy("conv_id", "segment").agg(in_order.alias("pieces"))
     return _joined(segments.withColumn("pieces", _with_starts(F.col("pieces"))))
 
@@ -202,6 +205,19 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     return formatted.withColumns({"turns": turns, "trained_text": trained_text})
 
 
+def _with_segments(turns: DataFrame, size: int) -> DataFrame:
+    """Cut by turn number, or by rank in conversations whose numbers repeat too often for that."""
+    numbered = turns.withColumn("segment", F.floor(F.col("turn.number") / size))
+    crowded = numbered.groupBy("conv_id", "segment").count().where(F.col("count") > size)
+    if crowded.isEmpty():
+        return numbered
+    crowded = crowded.select("conv_id", F.lit(True).alias("is_crowded")).distinct()
+    marked = lookup(numbered, materialize(crowded, "crowded"), ["conv_id"])
+    ranked = with_row_numbers(marked.where("is_crowded"), ["conv_id"], ["turn"])
+    recut = ranked.withColumn("segment", F.floor(F.col("row_no") / size)).select(numbered.columns)
+    return marked.where(F.isnull("is_crowded")).select(numbered.columns).union(recut)
+
+
 def _piece(
     text: Column | str, trained: Column | bool = False, attachment: Column | None = None
 ) -> Column:

@@ -98,7 +98,7 @@ class LanguageFilters:
     def predict(self, texts: pa.Array) -> pa.Array:
         """A struct of ``lang_pred`` and ``score`` for each text."""
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        for rows in arrays.row_slices(texts) if self.languages else ():
+        for rows in arrays.row_slices(texts, 2**18) if self.languages else ():
             shares = self.shares(texts[rows]).clip(0, 1)
             best[rows] = np.where(np.isnan(shares[:, 0]), best[rows], shares.argmax(axis=1))
             scores[rows] = np.nan_to_num(shares.max(axis=1))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm import arrays
-from meterlake.llm.offsets import hash_stretch, with_offsets
+from meterlake.llm.offsets import with_offsets
 from meterlake.llm.tokenizing import default_tokenizer_file, tokenize
 from meterlake.operators.joins import broadcast_if_small
 from meterlake.session import default_settings
@@ -130,8 +130,10 @@ def pack_documents(
     queue, lengths, shares = _queues(stored, weights, max_queues)
     schedule = DeficitRoundRobin(lengths, shares, cycle_tokens or sequence_tokens)
     queued = stored.select("row_no", "place", "doc_id", "doc_tokens", queue.alias("queue"))
-    order, stretch = ["place", "doc_id", "row_no"], hash_stretch(spark, "place")
-    queued = with_offsets(queued, "queue", F.col("doc_tokens"), order, stretch)
+    order = ["place", "doc_id", "row_no"]
+    ranges = queued.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
+    ranges = materialize(ranges, "ranges")
+    queued = with_offsets(ranges, "queue", F.col("doc_tokens"), order, F.col("range_no"))
     queued = materialize(queued.select("row_no", "queue", "offset"), "queues")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

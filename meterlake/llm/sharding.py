@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.columns import ColumnOrName, as_column
-from meterlake.llm.offsets import hash_stretch, with_offsets
+from meterlake.operators.ranks import with_row_numbers
 
 Shards = int | Mapping[int, float]
 
@@ -39,9 +39,9 @@ def rendezvous_shard(key: ColumnOrName, shards: Shards, seed: int = 0) -> Column
 def assign_shards(records: DataFrame, key: str, shards: Shards, seed: int = 0) -> DataFrame:
     """Add each record's ``shard`` and its ``slot`` there, gapless from 0 in shuffled order.
 
-    Records with equal keys, null included, take neighbouring slots of one shard, so the key should
-    identify a record or a small group that belongs together. No record is left out, an empty table
-    stays empty, and columns named ``shard`` or ``slot`` are replaced. Many tasks number one shard.
+    Records with equal keys, null included, take neighbouring slots of one shard in no set order.
+    Many tasks number one shard, and one key too if it fills them. No record is left out, an empty
+    table stays empty, and columns named ``shard`` or ``slot`` are replaced.
     """
     placed = records.select(
         F.struct("*").alias("record"),
@@ -49,9 +49,8 @@ def assign_shards(records: DataFrame, key: str, shards: Shards, seed: int = 0) -
         F.xxhash64(F.col(key).cast("string"), F.lit(seed)).alias("place"),
         F.col(key).alias("key"),
     )
-    stretch = hash_stretch(records.sparkSession, "place")
-    numbered = with_offsets(placed, "shard", F.lit(1), ["place", "key"], stretch)
-    record = F.col("record").withField("shard", F.col("shard")).withField("slot", F.col("offset"))
+    numbered = with_row_numbers(placed, ["shard"], ["place", "key"])
+    record = F.col("record").withField("shard", F.col("shard")).withField("slot", F.col("row_no"))
     return numbered.select(record.alias("record")).select("record.*")
 
 

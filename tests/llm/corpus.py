@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
-    "block bucket count cuts digest ids kept key lang_pred length n_bytes offset original_id part "
-    "parts pieces place predicted queue rank record removed row row_no salt score segment shard "
-    "size slot stretch target toxic"
+    "block bucket count cuts digest ids is_mark kept key lang_pred length n_bytes offset "
+    "original_id others part parts pieces place predicted queue rank record removed row row_no "
+    "salt score segment shard size slot stretch target toxic"
 ).split()
 
 
@@ -34,7 +34,8 @@ def embeddings(spark: SparkSession, rows: list[tuple], number=pa.float32()) -> D
 
 def with_clashes(rows: DataFrame) -> DataFrame:
     """The same rows with a text column for each of `CLASHING_NAMES` that they lack."""
-    return rows.withColumns({name: F.lit("x") for name in CLASHING_NAMES if name not in rows.columns})
+    lacking = [name for name in CLASHING_NAMES if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(lacking, F.lit("x")))
 
 
 def words(source: random.Random, count: int, letters: str = "abcdefghijklmnop") -> list[str]:

@@ -61,7 +61,7 @@ def test_typed_parts_become_ordered_placeholders_with_references_and_token_count
     ]
     assert all(row.formatted.startswith(f"<|{one.kind}|>", one.start) for one in row.attachments)
     assert row.attachment_tokens == 542
-    assert [row.formatted[start : start + length] for start, length in row.loss_spans] == ["done", ""]
+    assert [row.formatted[start:][:length] for start, length in row.loss_spans] == ["done", ""]
 
 
 def test_escaping_hides_every_control_string_and_is_reversible(spark):
@@ -100,6 +100,13 @@ def test_a_long_conversation_continues_in_further_rows(spark):
     assert found == {0: (["0", "1"],), 1: (["2", "3"],), 2: (["4"],)}
 
 
+def test_repeated_turn_numbers_cannot_overfill_a_segment(spark):
+    rows = [(None, turn, "user", text) for turn, text in [(None, "a"), *zip([7] * 4, "ddcb")]]
+    rows = turns(spark, [*rows, (1, 9, "user", "z")]).withColumn("parts", text_parts("text"))
+    found = by_id(read_back(format_conversations(rows, segment_turns=2)), "segment", "turns.text")
+    assert found == {0: (["b", "c"],), 1: (["d", "d"],), 2: (["a"],), 4: (["z"],)}
+
+
 def test_control_strings_that_could_hide_each_other_are_refused():
     with pytest.raises(ValueError, match="first character"):
         ChatTemplate(reserved=("<<SYS>>",))

@@ -72,9 +72,10 @@ def test_odd_vectors_have_defined_results(spark):
     linked = {-3: [1.0, 0.0], 1: [1.0, 0.0], 2: [3e38, 1e37], 3: [1e-40, 0.0], 4: [0.0, 1.0]}
     linked |= dict.fromkeys(range(20, 60), [-1.0, 1.0]) | {5: [0.95, 0.33]}
     alone = {10: None, 11: [], 12: [0.0, 0.0], 13: [0.0, 0.0], 14: [1.0, None], 15: [np.nan, 0.0]}
-    rows = [*(linked | alone | {1: [1.0], 16: [np.inf, 0.0]}).items(), (4, [1.0, 0.0]), (None, [1.0])]
+    alone[16] = [np.inf, 0.0]
+    rows = [*(linked | alone | {1: [1.0]}).items(), (4, [1.0, 0.0]), (None, [1.0])]
     result = link_embeddings(with_clashes(embeddings(spark, rows)))
-    expected = brute_force(linked) | {key: (0, key) for key in [*alone, 16]}
+    expected = brute_force(linked) | {key: (0, key) for key in alone}
     assert by_id(result, "vec_id", "n_links", "component_id") == expected
 
 

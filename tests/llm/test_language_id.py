@@ -60,7 +60,8 @@ def test_without_examples_no_language_is_named(spark):
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, medium_dir):
-    predicted = document_languages(spark, medium_dir).join(DOCUMENTS.read(spark, medium_dir), "doc_id")
+    docs = DOCUMENTS.read(spark, medium_dir)
+    predicted = document_languages(spark, medium_dir).join(docs, "doc_id")
     is_right = (F.col("lang_pred") == F.col("lang")).cast("int")
     nb_held_out, accuracy = predicted.where("held_out").agg(F.count("*"), F.avg(is_right)).first()
     assert nb_held_out > 250 and accuracy > 0.95

@@ -112,4 +112,4 @@ def test_the_query_meets_its_targets_without_python_on_the_executors(spark, medi
     sums = result.groupBy("source").agg(F.sum("size").alias("size"), F.sum("taken").alias("taken"))
     sums = by_id(sums, "source", "size", "taken")
     expected = targets({source: size for source, (size, _) in sums.items()})
-    assert {source: taken for source, (_, taken) in sums.items()} == pytest.approx(expected, abs=0.5)
+    assert {name: taken for name, (_, taken) in sums.items()} == pytest.approx(expected, abs=0.5)

@@ -93,7 +93,7 @@ def test_every_sequence_meets_the_weights_of_the_sources_that_are_left(spark):
     counts = Counter()
     for piece in pieces:
         counts[piece.sequence_id, piece.source] += piece.length
-    last = {name: max(piece.sequence_id for piece in pieces if piece.source == name) for name in "ab"}
+    last = {name: max(sequence for sequence, own in counts if own == name) for name in "ab"}
     assert 20 < last["a"] < last["b"] - 20
     for sequence in {*range(last["b"] - 1)} - {last["a"] - 1, last["a"]}:
         expected = [62.5, 25, 12.5] if sequence < last["a"] else [0, 66.7, 33.3]
@@ -114,7 +114,8 @@ def test_odd_rows_are_all_packed_whatever_the_partitions(spark, tokenizer):
         for token in enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start)
     ) == Counter(
         (doc_id, source, len(ids), *token)
-        for doc_id, source, ids in [(key, name, ids_of(tokenizer, t) + [0]) for key, t, name in rows]
+        for doc_id, text, source in rows
+        for ids in [ids_of(tokenizer, text) + [0]]
         for token in enumerate(ids)
     )
     again = pack_documents(docs.coalesce(1), sequence_tokens=48, max_queues=3)

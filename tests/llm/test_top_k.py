@@ -34,7 +34,7 @@ def test_pruning_by_length_or_coordinates_loses_nothing(width, spread, max_share
     search = BucketSearch(vectors[:50], np.full(50, -np.inf), None, 3)
     search.visit(np.arange(6_000), vectors)
     expected = np.argsort(-(vectors[:50] @ vectors.T), axis=1, kind="stable")[:, :3]
-    assert [search.ids[search.query_nos == query].tolist() for query in range(50)] == expected.tolist()
+    assert np.array_equal([search.ids[search.query_nos == query] for query in range(50)], expected)
     assert search.nb_compared <= max_share * 50 * 6_000
 
 
