@@ -20,6 +20,7 @@ from meterlake.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS
 from meterlake.llm.top_k import top_k_products
 from meterlake.llm.toxicity import fit_toxicity, score_toxicity
 from meterlake.llm.vectors import is_finite
+from meterlake.sources.workspace import materialize
 
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def document_shards(spark: SparkSession, data_dir: str, nb_shards: int = 8) -> D
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    sharded = assign_shards(docs, "doc_id", nb_shards)
+    sharded = assign_shards(materialize(docs, "sizes"), "doc_id", nb_shards)
     return sharded.withColumn("grown_shard", rendezvous_shard("doc_id", nb_shards + 1))
 
 
