@@ -1,11 +1,9 @@
 """Setting repeated rows and exact copies aside before the costly work begins."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.joins import broadcast_if_small, enrich
+from meterlake.operators.joins import lookup
 from meterlake.sources.workspace import materialize
 
 
@@ -27,31 +25,5 @@ def later_copies(stored: DataFrame, key: str, content: str) -> DataFrame:
     """The rows whose ``content`` also comes under a smaller id, the least as ``original_id``."""
     groups = stored.groupBy(content).agg(F.min(key).alias("original_id"), F.max(key).alias("last"))
     originals = materialize(groups.where("original_id < last").drop("last"), "originals")
-    copies = enrich(stored, originals, content).where(F.col(key) > F.col("original_id"))
+    copies = lookup(stored, originals, [content]).where(F.col(key) > F.col("original_id"))
     return materialize(copies.drop(content), "copies")
-
-
-@dataclass(frozen=True)
-class DistinctTexts:
-    """A corpus split into the first document of each text and the copies of these."""
-
-    originals: DataFrame
-    copies: DataFrame
-    nb_documents: int
-    nb_bytes: int
-
-
-def distinct_texts(docs: DataFrame, min_bytes: int = 0) -> DistinctTexts:
-    """Split documents with unique ids by the SHA-256 of their text, null being empty.
-
-    ``originals`` has ``doc_id`` and ``text``; ``copies`` has ``doc_id``, ``original_id`` and
-    ``n_bytes``. A text shorter than ``min_bytes`` is never taken for a copy.
-    """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
-    size = F.octet_length("text").cast("long").alias("n_bytes")
-    digests = materialize(docs.select("doc_id", digest, size), "digests")
-    copies = later_copies(digests.where(F.col("n_bytes") >= min_bytes), "doc_id", "digest")
-    originals = docs.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti")
-    nb_documents, nb_bytes = digests.agg(F.count("*"), F.sum("n_bytes")).first()
-    return DistinctTexts(originals, copies, nb_documents, nb_bytes or 0)

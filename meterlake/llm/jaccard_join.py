@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm import arrays
+from meterlake.llm.blocks import BLOCK_BYTES, Blocks, Frequency
 from meterlake.llm.cells import by_cell, with_parts
 from meterlake.llm.components import FINDINGS, findings_of, link_summary
-from meterlake.llm.copies import distinct_texts, one_row_per_id
+from meterlake.llm.copies import one_row_per_id
 from meterlake.llm.divide_skip import InvertedLists
-from meterlake.llm.shared_keys import BLOCK_BYTES, Frequency, count_blocks, map_with_frequencies
 from meterlake.llm.words import is_space, span_hashes, word_spans
 from meterlake.operators.joins import broadcast_if_small, enrich
 from meterlake.sources.workspace import materialize
@@ -49,10 +49,8 @@ def jaccard_join(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(10**6)
-    corpus = distinct_texts(one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text")))
-    sets = map_with_frequencies(
-        corpus.originals,
-        count_blocks(corpus, block_bytes),
+    corpus = Blocks(one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text")), block_bytes)
+    sets = corpus.map_with_frequencies(
         lambda block: shingle_sets(block["text"], shingle_words)[0],
         lambda block, frequency: _linkable_shingles(block, frequency, shingle_words, share),
         "doc_id long, n_shingles long, shared binary, rarest array<long>",

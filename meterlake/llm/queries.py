@@ -83,11 +83,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when passages of 50 bytes from earlier documents are cut out."""
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return remove_repeats(DOCUMENTS.read(spark, data_dir), min_bytes=50).select(
         "doc_id",
-        n_bytes.alias("n_bytes"),
-        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )

@@ -1,7 +1,7 @@
 """Removing every passage that an earlier document holds too, exactly and byte for byte.
 
 A window is a string of the shortest length that counts as a repeat. Its anchor is the least hash
-among its substrings of about half that length, so equal windows have equal anchors, and
+among its substrings of two thirds that length, so equal windows have equal anchors, and
 neighbouring windows mostly share theirs.
 
 1. Exact copies are set aside, and the anchors of all other documents are counted.
@@ -12,30 +12,28 @@ neighbouring windows mostly share theirs.
 Hashes only decide where windows meet; whether they match is decided on their bytes.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterlake.llm import arrays
+from meterlake.llm.blocks import BLOCK_BYTES, Blocks, Frequency
 from meterlake.llm.cells import spread_groups
-from meterlake.llm.copies import distinct_texts, one_row_per_id
-from meterlake.llm.shared_keys import (
-    BLOCK_BYTES,
-    Frequency,
-    block_of_document,
-    count_blocks,
-    map_with_frequencies,
-)
+from meterlake.llm.copies import one_row_per_id
 from meterlake.llm.suffix_sort import SHALLOW_DEPTH, deep_shallow_sort
 from meterlake.llm.words import span_hashes
-from meterlake.operators.joins import broadcast_if_small
-from meterlake.sources.workspace import materialize
 
 _WINDOWS_AT_ONCE = 2**15
-_SPANS = "array<struct<start: long, end: long>>"
+_RESULT = "text string, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+
+# The text that each span lies in, its start and its end.
+_Spans = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class _Fragments(NamedTuple):
@@ -67,26 +65,29 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut out each byte covered by ``min_bytes`` bytes that also occur under a smaller ``doc_id``.
 
-    Adds ``removed``, the maximal spans cut (``start`` and ``end``, in UTF-8 bytes), and ``kept``,
-    the remaining bytes; columns of these names are replaced. Repeats are judged on the input, may
-    overlap and never cross documents. Repeats within one document stay. Null text is empty, texts
-    count in full at any length, ids are treated as in `one_row_per_id`, and no rows give no rows.
+    Adds the former ``n_bytes``, the maximal spans ``removed`` (``start`` and ``end``, in UTF-8
+    bytes) and the bytes ``kept``; columns of these names are replaced. ``text`` becomes what is
+    kept, less the remains of characters that a cut runs through.
+
+    Repeats are judged on the input, may overlap and never cross documents. Repeats within one
+    document stay. Null text counts as empty and stays null, texts count in full at any length, ids
+    are treated as in `one_row_per_id`, and no rows give no rows.
 
     The last two parameters only size tasks. The windows of an anchor that more than
     ``max_anchor_documents`` hold are spread over the buckets by all their bytes.
     """
     if min_bytes <= SHALLOW_DEPTH:
         raise ValueError(f"a repeat must be longer than {SHALLOW_DEPTH} bytes")
-    docs = one_row_per_id(docs.drop("removed", "kept"))
-    corpus = distinct_texts(docs.select(F.col("doc_id").cast("long"), "text"), min_bytes)
-    nb_blocks = count_blocks(corpus, block_bytes)
+    added = ["n_bytes", "removed", "kept"]
+    docs = one_row_per_id(docs.drop(*added))
+    others = F.struct("*").dropFields("text").alias("others")
+    corpus = Blocks(docs.select(F.col("doc_id").cast("long"), "text", others), block_bytes)
+    nb_buckets = corpus.nb_blocks
 
     def send(block: pa.Table, frequency: Frequency) -> pa.Table:
-        return _shared_fragments(block, frequency, min_bytes, max_anchor_documents, nb_blocks)
+        return _shared_fragments(block, frequency, min_bytes, max_anchor_documents, nb_buckets)
 
-    fragments = map_with_frequencies(
-        corpus.originals,
-        nb_blocks,
+    fragments = corpus.map_with_frequencies(
         lambda block: _distinct_anchors(block, min_bytes),
         send,
         "bucket long, doc_id long, start int, length int, fragment binary",
@@ -94,30 +95,16 @@ def remove_repeats(
     repeats = spread_groups(fragments, "bucket").applyInArrow(
         lambda bucket: _repeats_in_bucket(bucket, min_bytes), "doc_id long, start long, end long"
     )
-    by_block = repeats.withColumn("block", block_of_document(nb_blocks)).groupBy("block")
-    spans = by_block.applyInArrow(_spans_per_document, f"doc_id long, removed {_SPANS}")
-    everything = F.array(F.struct(F.lit(0), "n_bytes")).cast(_SPANS)
-    spans = materialize(spans.union(corpus.copies.select("doc_id", everything)), "repeats")
-
-    marked = docs.join(broadcast_if_small(spans), "doc_id", "left")
-    marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
-    return marked.withColumn("kept", _without(F.col("text"), F.col("removed")))
-
-
-def kept_text(deduplicated: DataFrame) -> DataFrame:
-    """The result of `remove_repeats` with ``text`` cut down, in place of ``removed`` and ``kept``.
-
-    A character that a cut runs through goes entirely. Untouched texts, null included, stay as is.
-    """
-    text, removed = F.col("text"), F.col("removed")
-    cut = _without(text, removed, whole_characters=True).cast("string")
-    text = F.when(F.size(removed) > 0, cut).otherwise(text)
-    return deduplicated.withColumn("text", text).drop("removed", "kept")
+    carried = docs.select(others).schema.toNullable().toDDL()
+    cut = corpus.map_with_rows(repeats, partial(_cut, min_bytes=min_bytes), f"{carried}, {_RESULT}")
+    return cut.select("others.*", "text", *added).to(
+        StructType([*docs.schema.toNullable(), *cut.select(added).schema])
+    )
 
 
 def _fragments(data: np.ndarray, ends: np.ndarray, min_bytes: int) -> _Fragments:
     """All windows of the texts that lie in ``data`` between ``ends``."""
-    anchor_bytes = min_bytes // 16 * 8
+    anchor_bytes = min_bytes // 12 * 8
     reach = min_bytes - anchor_bytes + 1
     chunks = arrays.eight_bytes_at(data)
     stops = np.maximum(ends[1:] - min_bytes + 1, ends[:-1])
@@ -169,10 +156,12 @@ def _shared_fragments(
     """
     data, ends = arrays.unpacked(block["text"])
     ids = block["doc_id"].to_numpy()
+    longest_at = sliding_window_view(np.pad(data, (0, 2 * min_bytes)), 2 * min_bytes)
 
     def contents(chosen: _Fragments) -> pa.Array:
         lengths = chosen.nb_windows + min_bytes - 1
-        return arrays.packed(data[arrays.ranges(chosen.starts, lengths)], arrays.borders(lengths))
+        is_own = np.arange(2 * min_bytes) < lengths[:, None]
+        return arrays.packed(longest_at[chosen.starts][is_own], arrays.borders(lengths))
 
     def rows(keys, text_nos, starts, lengths, fragments) -> pa.Table:
         return pa.table(
@@ -187,7 +176,8 @@ def _shared_fragments(
 
     found = _fragments(data, ends, min_bytes)
     found = found.only(frequency(found.anchors) > 1).cut(min_bytes)
-    is_repeat = _held_earlier(contents(found), ids[found.text_nos])
+    _, codes, earliest = _distinct(contents(found), ids[found.text_nos])
+    is_repeat = ids[found.text_nos] > earliest[codes]
     sure, unsure = found.only(is_repeat), found.only(~is_repeat)
 
     unsure = unsure.cut(np.where(frequency(unsure.anchors) > max_documents, 1, min_bytes))
@@ -207,38 +197,44 @@ def _repeats_in_bucket(bucket: pa.Table, min_bytes: int) -> pa.Table:
     """The stretches of the bucket's fragments that an earlier document holds too."""
     ids, starts, lengths = (bucket[name].to_numpy() for name in ("doc_id", "start", "length"))
     fragments = arrays.whole(bucket["fragment"])
-    sure = np.asarray(fragments.is_null()) | _held_earlier(fragments.fill_null(b""), ids)
-
-    unsure = np.flatnonzero(~sure)
-    data, ends = arrays.unpacked(fragments.take(unsure))
-    fragment_at = np.repeat(np.arange(len(unsure), dtype=np.int32), lengths[unsure])
-    windows = arrays.ranges(ends[:-1], lengths[unsure] - min_bytes + 1)
-    suffixes, is_first = deep_shallow_sort(data, windows, min_bytes)
-    holders = ids[unsure][fragment_at[suffixes]]
-    firsts, sizes = arrays.runs(is_first)
-    repeated = suffixes[holders > np.repeat(np.minimum.reduceat(holders, firsts), sizes)]
-
-    rows = unsure[fragment_at[repeated]]
-    places = starts[rows] + repeated - ends[fragment_at[repeated]]
+    distinct, codes, earliest = _distinct(fragments.fill_null(b""), ids)
+    sure = np.asarray(fragments.is_null()) | (ids > earliest[codes])
+
+    # Every occurrence of a fragment in its first document gets the spans found in that fragment.
+    span_codes, firsts, stops = _repeated_windows(distinct, earliest, min_bytes)
+    span_ends = np.searchsorted(span_codes, np.arange(len(distinct) + 1))
+    nb_spans = np.diff(span_ends)[codes] * ~sure
+    rows, span_nos = arrays.owners(nb_spans), arrays.ranges(span_ends[codes], nb_spans)
     spans = _merged(
-        np.concatenate([ids[sure], ids[rows]]),
-        np.concatenate([starts[sure], places]),
-        np.concatenate([starts[sure] + lengths[sure], places + min_bytes]),
+        np.append(ids[sure], ids[rows]),
+        np.append(starts[sure], starts[rows] + firsts[span_nos]),
+        np.append(starts[sure] + lengths[sure], starts[rows] + stops[span_nos]),
     )
     return pa.table(dict(zip(("doc_id", "start", "end"), spans)))
 
 
-def _held_earlier(fragments: pa.Array, ids: np.ndarray) -> np.ndarray:
-    """Whether each fragment also comes with a smaller id."""
-    codes = fragments.dictionary_encode().indices.to_numpy()
-    earliest = np.full(len(ids), np.iinfo(np.int64).max)
+def _repeated_windows(fragments: pa.Array, holders: np.ndarray, min_bytes: int) -> _Spans:
+    """The spans of each fragment whose windows also lie in one with a smaller holder."""
+    data, ends = arrays.unpacked(fragments)
+    fragment_at = np.repeat(np.arange(len(fragments), dtype=np.int32), np.diff(ends))
+    windows = arrays.ranges(ends[:-1], np.maximum(np.diff(ends) - min_bytes + 1, 0))
+    suffixes, is_first = deep_shallow_sort(data, windows, min_bytes)
+
+    ids, (firsts, sizes) = holders[fragment_at[suffixes]], arrays.runs(is_first)
+    repeated = suffixes[ids > np.repeat(np.minimum.reduceat(ids, firsts), sizes)]
+    places = repeated - ends[fragment_at[repeated]]
+    return _merged(fragment_at[repeated], places, places + min_bytes)
+
+
+def _distinct(fragments: pa.Array, ids: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct fragments, each row's number among them, and the smallest id that each has."""
+    encoded = fragments.dictionary_encode()
+    codes, earliest = encoded.indices.to_numpy(), np.full(len(encoded.dictionary), 2**63 - 1)
     np.minimum.at(earliest, codes, ids)
-    return ids > earliest[codes]
+    return encoded.dictionary, codes, earliest
 
 
-def _merged(
-    texts: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _merged(texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> _Spans:
     """Spans in order, with those of one text that overlap or touch made one."""
     distinct, text_nos = np.unique(texts, return_inverse=True)
     starts, ends = np.sort(text_nos << 32 | starts), np.sort(text_nos << 32 | ends)
@@ -248,26 +244,44 @@ def _merged(
     return distinct[starts >> 32], starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
 
 
-def _spans_per_document(repeats: pa.Table) -> pa.Table:
-    ids, starts, ends = _merged(*(repeats[name].to_numpy() for name in ("doc_id", "start", "end")))
-    firsts, counts = arrays.runs(arrays.changes(ids))
-    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
-    removed = arrays.listed(spans, arrays.borders(counts))
-    return pa.table({"doc_id": ids[firsts], "removed": removed})
-
-
-def _without(text: Column, spans: Column, whole_characters: bool = False) -> Column:
-    """The bytes of ``text`` outside ``spans``, if asked without the remains of cut characters."""
-
-    def remainder(data: bytes, cuts: list[dict]) -> bytes:
-        starts, stops = [0, *(cut["end"] for cut in cuts)], [*(cut["start"] for cut in cuts), None]
-        pieces = [data[start:stop] for start, stop in zip(starts, stops)]
-        if whole_characters and cuts:
-            pieces = [piece.decode(errors="ignore").encode() for piece in pieces]
-        return b"".join(pieces)
+def _cut(originals: pa.Table, copies: pa.Table, repeats: pa.Table, min_bytes: int) -> pa.Table:
+    """A block's documents without their repeats. A copy goes whole if it is long enough."""
+    docs = pa.concat_tables([originals, copies])
+    data, ends = arrays.unpacked(docs["text"])
+    sizes = np.diff(ends)
+    gone = len(originals) + np.flatnonzero(sizes[len(originals) :] >= min_bytes)
+    doc_nos, starts, stops = _merged(
+        np.append(arrays.places_in(docs["doc_id"].to_numpy(), repeats["doc_id"].to_numpy()), gone),
+        np.append(repeats["start"], 0 * gone),
+        np.append(repeats["end"], sizes[gone]),
+    )
+    span_ends = np.searchsorted(doc_nos, np.arange(len(docs) + 1))
+    spans = pa.StructArray.from_arrays([starts, stops], ["start", "end"])
+    starts, stops = starts + ends[doc_nos], stops + ends[doc_nos]
+
+    def without(firsts: np.ndarray, lasts: np.ndarray) -> pa.Array:
+        stretches = np.diff(np.stack([firsts, lasts], axis=1).ravel(), prepend=0, append=len(data))
+        is_kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
+        return arrays.packed(data[is_kept], ends - arrays.borders(lasts - firsts)[span_ends])
+
+    text = without(*_whole_characters(data, starts, stops)).cast(pa.string())
+    unless_null = pa.array(np.arange(len(docs)), mask=docs["text"].is_null().to_numpy())
+    return pa.table(
+        {
+            "others": docs["others"],
+            "text": text.take(unless_null),
+            "n_bytes": sizes,
+            "removed": arrays.listed(spans, span_ends),
+            "kept": without(starts, stops),
+        }
+    )
 
-    def remainders(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        rows = zip(texts.cast(pa.binary()).fill_null(b""), cuts.to_pylist())
-        return pa.array([remainder(data.as_py(), own) for data, own in rows], pa.binary())
 
-    return F.arrow_udf(remainders, "binary")(text, spans)
+def _whole_characters(
+    data: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Widen ordered spans over the characters that they cut, without letting them overlap."""
+    is_inside = np.append(data & 0xC0 == 0x80, False)
+    for _ in range(3):
+        starts, stops = starts - is_inside[starts], stops + is_inside[stops]
+    return np.maximum(starts, np.append(0, stops)[:-1]), stops

@@ -83,7 +83,7 @@ def test_split_groups_and_odd_rows_give_the_brute_force_result(spark):
         14: long_text + " and an ending",
         15: long_text[: len(long_text) // 2] + long_text[::-1],
     }
-    texts |= {2**62 + number: texts[min(key for key in texts if key >= 100)] for number in range(50)}
+    texts |= dict.fromkeys(range(2**62, 2**62 + 50), texts[max(texts)])
     rows = [*texts.items(), (4, "One Two"), (6, "zebra"), (None, "one two")]
     found = jaccard_join(with_clashes(documents(spark, rows)), block_bytes=60_000, part_documents=9)
     assert by_id(found, *COLUMNS) == brute_force(texts)

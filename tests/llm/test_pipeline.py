@@ -45,8 +45,11 @@ def data_dir(spark, tmp_path_factory) -> str:
     return folder
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
-    calm, distinct, cut, mixed, pieces = stage_results(spark, DOCUMENTS.read(spark, data_dir), data_dir)
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    docs = DOCUMENTS.read(spark, data_dir)
+    calm, distinct, cut, mixed, pieces = stage_results(spark, docs, data_dir)
     assert {row.doc_id for row in calm} == {None, *TEXTS} - {*TOXIC}
 
     expected = {key: text for key, text in TEXTS.items() if key not in (*TOXIC, 50, 51)}

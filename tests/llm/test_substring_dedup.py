@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from meterlake.llm.queries import repeated_passages
-from meterlake.llm.substring_dedup import kept_text, remove_repeats
+from meterlake.llm.substring_dedup import remove_repeats
 from meterlake.llm.suffix_sort import deep_shallow_sort
 from meterlake.llm.tables import DOCUMENTS
 from tests.llm.corpus import by_id, documents, with_clashes, words
@@ -55,10 +55,14 @@ def test_suffixes_come_in_order_with_equal_ones_marked(chunks):
 
 
 @pytest.mark.parametrize(
-    "options",
-    [{}, {"block_bytes": 20_000, "max_anchor_documents": 3}, {"min_bytes": 21, "block_bytes": 9_000}],
+    ("length", "sizes"),
+    [
+        (50, {}),
+        (50, {"block_bytes": 20_000, "max_anchor_documents": 3}),
+        (21, {"block_bytes": 9_000}),
+    ],
 )
-def test_odd_rows_give_the_brute_force_result(spark, options):
+def test_odd_rows_give_the_brute_force_result(spark, length, sizes):
     line = "0123456789" * 2 + "the quick brown fox jumps over a lazy dog"
     long_text = " ".join(words(random.Random(4), 25_000))
     texts = patchwork(3) | {
@@ -79,15 +83,15 @@ def test_odd_rows_give_the_brute_force_result(spark, options):
     }
     texts |= dict.fromkeys(range(600, 640), line * 3)
     rows = [*texts.items(), (3, line[:50]), (8, "zz" * 400), (None, line)]
-    found = remove_repeats(with_clashes(documents(spark, rows)), **options)
-    assert by_id(found, "doc_id", "removed", "kept") == brute_force(texts, options.get("min_bytes", 50))
+    found = remove_repeats(with_clashes(documents(spark, rows)), length, **sizes)
+    assert by_id(found, "doc_id", "removed", "kept") == brute_force(texts, length)
 
 
-def test_kept_text_drops_the_characters_that_a_cut_runs_through(spark):
+def test_the_text_loses_the_characters_that_a_cut_runs_through(spark):
     shared = "x" * 60
     docs = documents(spark, [(1, f"é{shared}é"), (2, f"aĩ{shared}èb"), (3, None)])
-    cleaned = kept_text(remove_repeats(docs))
-    assert cleaned.columns == docs.columns
+    cleaned = remove_repeats(docs)
+    assert cleaned.columns == [*docs.columns, "n_bytes", "removed", "kept"]
     assert by_id(cleaned, "doc_id", "text") == {1: (f"é{shared}é",), 2: ("ab",), 3: (None,)}
 
 
