@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterlake.llm.jaccard_join import drop_near_duplicates
 from meterlake.llm.packing import pack_documents
 from meterlake.llm.queries import standard_mix
-from meterlake.llm.substring_dedup import kept_text, remove_repeats
+from meterlake.llm.substring_dedup import remove_repeats
 from meterlake.llm.tables import DOCUMENTS, LABELS
 from meterlake.llm.toxicity import fit_toxicity, score_toxicity
 from meterlake.sources.workspace import materialize
@@ -34,7 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that an earlier document holds. Every id stays, if need be emptied."""
-    return _recounted(kept_text(remove_repeats(_documents(docs))))
+    return _recounted(remove_repeats(_documents(docs)))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
