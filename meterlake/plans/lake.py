@@ -58,7 +58,7 @@ class Lake:
         # Written by the jobs in meterlake.streaming.jobs.
         self.bronze_arrivals = self.table("bronze_arrivals", (*DATE_PARTS, "run_no"))
         self.replayed_readings = self.table("replayed_readings", (*DATE_PARTS, "hour"))
-        self.replayed_hourly = self.table("replayed_hourly", DATE_PARTS)
+        self.replayed_hourly = self.table("replayed_hourly", (*DATE_PARTS, "hour"))
         self.live_minutes = self.table("live_minutes", DATE_PARTS)
         self.live_sliding = self.table("live_sliding", DATE_PARTS)
         self.live_regions = self.table("live_regions")

@@ -1,20 +1,18 @@
 """File names and small marker files, reached through the same file systems that Spark uses."""
 
+import re
 from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
+# The scheme and authority of a path, either of which may be missing.
+_STORE = re.compile(r"([\w+.-]+:)?(//[^/]*)?")
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as its object."""
-    path_class, settings = _hadoop(spark)
-    location = path_class(path.removesuffix("/."))
-    return location.getFileSystem(settings), location
-
-
-@lru_cache(maxsize=4)
-def _hadoop(spark: SparkSession):
-    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsparkSession.sessionState().newHadoopConf()
+    path_class, fs = _file_system(spark, _STORE.match(path)[0])
+    return fs, path_class(path.removesuffix("/."))
 
 
 def absolute(spark: SparkSession, path: str) -> str:
@@ -85,9 +83,22 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file."""
+    return read_start(spark, path, 2**31 - 1).decode()
+
+
+def read_start(spark: SparkSession, path: str, nb_bytes: int) -> bytes:
+    """The first bytes of a file, or all if it has fewer."""
     fs, location = hadoop_path(spark, path)
     stream = fs.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readNBytes(nb_bytes))
     finally:
         stream.close()
+
+
+@lru_cache(maxsize=16)
+def _file_system(spark: SparkSession, store: str):
+    """Hadoop's path class and a store's file system, which cost more to look up than to use."""
+    path_class = spark._jvm.org.apache.hadoop.fs.Path
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return path_class, path_class(f"{store}/").getFileSystem(settings)

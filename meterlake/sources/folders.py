@@ -14,7 +14,9 @@ from meterlake.session import default_settings, shuffle_partitions
 from meterlake.sources import filesystem
 
 PARQUET = "parquet"
-FILE_FORMATS = (PARQUET, "orc")
+
+# The formats that tables can have, with the bytes that their files begin with.
+FILE_FORMATS = {PARQUET: b"PAR1", "orc": b"ORC"}
 
 # The raw zone holds readings in date folders and, beside these, the register under this name.
 REGISTER_FILE = "site_reference.parquet"
@@ -40,11 +42,7 @@ def find_layout(spark: SparkSession, root: str) -> Layout | None:
     if len(columns) > 1:
         raise ValueError(f"{root} mixes several layouts")
     if columns == {None}:
-        formats = {name.rpartition(".")[2] for name in names}
-        is_known = len(formats) == 1 and formats <= set(FILE_FORMATS)
-        if not (is_known and filesystem.is_file(spark, f"{root}/{names[0]}")):
-            raise ValueError(f"{root} holds neither partitions nor files of one of {FILE_FORMATS}")
-        return Layout((), *formats)
+        return Layout((), _format_of(spark, root, names[0]))
     for name in names:
         if inner := find_layout(spark, f"{root}/{name}"):
             return inner._replace(partition_by=(*columns, *inner.partition_by))
@@ -135,3 +133,14 @@ def scan_date_range(df: DataFrame, start: Moment, end: Moment, ts: str = TS) ->
 
 def _data_names(spark: SparkSession, root: str) -> list[str]:
     return [name for name in filesystem.list_visible(spark, root) if name != REGISTER_FILE]
+
+
+def _format_of(spark: SparkSession, root: str, name: str) -> str:
+    """A file's format by its suffix or, failing that, by its first bytes."""
+    if filesystem.is_file(spark, path := f"{root}/{name}"):
+        if (suffix := name.rpartition(".")[2]) in FILE_FORMATS:
+            return suffix
+        for file_format, magic in FILE_FORMATS.items():
+            if filesystem.read_start(spark, path, len(magic)) == magic:
+                return file_format
+    raise ValueError(f"{root} holds neither partitions nor files of {list(FILE_FORMATS)}")

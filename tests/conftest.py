@@ -29,6 +29,7 @@ def spark(tmp_path_factory):
             "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
             "spark.eventLog.compress": "false",
             "spark.eventLog.rolling.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.driver.memory": "4g",

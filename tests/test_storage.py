@@ -175,11 +175,11 @@ def test_an_upsert_of_no_rows_changes_nothing(spark, table, merge):
 
 def test_merging_by_file_rewrites_only_files_in_which_a_row_loses(spark, lake):
     table, schema = lake.table("by_region", ("region",)), "id int, value int, region string"
-    merge_by_file(table, frame(spark, [(1, 1, "a/b=c% +é")], schema), ["id"])
-    first = data_files(table.path)
-    for rows in ([(1, 1), (2, 2), (3, 3)], [(2, 5)]):
+    files = []
+    for rows in ([(1, 1)], [(1, 1), (2, 2), (3, 3)], [(2, 5)]):
         merge_by_file(table, frame(spark, [(*row, "a/b=c% +é") for row in rows], schema), ["id"])
-    assert first < data_files(table.path) and len(data_files(table.path)) == 2
+        files.append(data_files(table.path))
+    assert files[0] < files[1] and files[1] & files[2] == files[0]
     assert bag(table.read().drop("region")) == bag([(1, 1), (2, 5), (3, 3)])
     assert [row.region for row in table.partitions().collect()] == ["a/b=c% +é"]
 

@@ -114,7 +114,7 @@ def test_a_lower_duplicate_in_a_later_batch_lowers_the_hourly_peak(lake, deliver
     deliver(jobs.keep_hourly_current, [("A", at(0), 1.0)])
     forget_last_commit(lake, lake.replayed_hourly)
     deliver(jobs.keep_hourly_current)
-    hourly = lake.replayed_hourly.read().drop(*DATE_PARTS)
+    hourly = lake.replayed_hourly.read().drop(*DATE_PARTS, "hour")
     assert sorted(hourly.collect()) == [("A", at(0), 2.0, 3.0, 2), ("A", at(24), 7.0, 7.0, 1)]
 
 
