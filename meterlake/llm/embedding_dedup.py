@@ -150,6 +150,9 @@ def _search_cell(cell: pa.Table, width: int, threshold: float, beam: int) -> pa.
         wanted[np.ix_(both, both)] = False
 
     found = range_search(points, graph, entries, beam, threshold - _RANGE_MARGIN)
+    # No edge leads to some points of a dense clump, so each is also tried wherever its find was.
+    np.fill_diagonal(found, False)
+    found |= found[:, found.argmax(axis=1)] & found.any(axis=1)
     left, right = np.nonzero(np.triu((found | found.T) & wanted, 1))
     is_link = pair_products(exact, left, exact, right) >= threshold
     return findings_of(cell, "vec_id", left[is_link], right[is_link])

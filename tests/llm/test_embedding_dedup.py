@@ -68,7 +68,8 @@ def test_a_poor_index_is_rebuilt_until_the_audit_passes(spark):
     assert 0.9 * nb_true <= sum(row.n_links for row in result.collect()) <= nb_true
 
 
-def test_odd_vectors_have_defined_results(spark):
+def test_odd_vectors_have_defined_results_also_when_nothing_is_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     linked = {-3: [1.0, 0.0], 1: [1.0, 0.0], 2: [3e38, 1e37], 3: [1e-40, 0.0], 4: [0.0, 1.0]}
     linked |= dict.fromkeys(range(20, 60), [-1.0, 1.0]) | {5: [0.95, 0.33]}
     alone = {10: None, 11: [], 12: [0.0, 0.0], 13: [0.0, 0.0], 14: [1.0, None], 15: [np.nan, 0.0]}
