@@ -1,15 +1,26 @@
 """The input tables of a training corpus."""
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, FloatType, StructType
 
 from meterlake.sources.dataset import InputTable
 
 
-def _table(name: str, **types) -> InputTable:
+class CorpusTable(InputTable):
+    """An input table that other tools write, so that its numbers may have another width."""
+
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The declared columns, in their declared types. Vectors keep their precision."""
+        rows = spark.read.parquet(self.path(data_dir))
+        vectors = {field.name: field for field in rows.schema if field.name == "embedding"}
+        return rows.to(StructType([vectors.get(field.name, field) for field in self.schema]))
+
+
+def _table(name: str, **types) -> CorpusTable:
     schema = StructType()
     for column, data_type in types.items():
         schema.add(column, data_type)
-    return InputTable(name, schema)
+    return CorpusTable(name, schema)
 
 
 DOCUMENTS = _table(
