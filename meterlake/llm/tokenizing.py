@@ -16,7 +16,7 @@ from meterlake.llm import arrays
 
 _SLICE_BYTES = 8 * 2**20
 _MAX_REMEMBERED_BYTES = 16 * 2**20
-_WORDS_AT_ONCE = 1_024
+_WORDS_AT_ONCE = 64
 
 
 def default_tokenizer_file() -> str:
@@ -56,13 +56,20 @@ class Encoder:
         if self._words.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-
-        texts = new.cast(pa.string()).to_pylist()
+        unknown = np.flatnonzero(places < 0)
+        data, ends = arrays.unpacked(words.take(unknown))
+        can_follow = _opens_word(data)[ends[:-1]] & (np.diff(ends) > 1)
+        order = np.argsort(can_follow, kind="stable")
+        new = words.take(unknown[order])
+        places[unknown[order]] = len(self._words) + np.arange(len(new))
+
+        # Words that bring their own border are encoded as running text, which halves their cost.
+        is_first = ~can_follow[order] | (np.arange(len(new)) % _WORDS_AT_ONCE == 0)
+        data, ends = arrays.unpacked(new)
+        texts = arrays.packed(data, ends[np.append(is_first, True)]).cast(pa.string()).to_pylist()
         groups = [texts[at : at + _WORDS_AT_ONCE] for at in range(0, len(texts), _WORDS_AT_ONCE)]
         ids, _ = self._ids(groups, is_pretokenized=True)
-        ends = np.searchsorted(arrays.borders(self._token_bytes[ids]), arrays.unpacked(new)[1])
+        ends = np.searchsorted(arrays.borders(self._token_bytes[ids]), ends)
         self._words = pa.concat_arrays([self._words, new])
         self._word_ids = pa.concat_arrays([self._word_ids, arrays.packed(ids, ends)])
         return self._word_ids.take(places)
@@ -83,12 +90,10 @@ def tokenize(docs: DataFrame, tokenizer_file: str, separator: int) -> DataFrame:
     Ids are little-endian and take two bytes if all of the vocabulary's fit, else four. The file is
     read where this is called and sent to the executors.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    encoder = Encoder(Path(tokenizer_file).read_text("utf-8"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(definition.value)
             for rows in arrays.row_slices(batch["text"], _SLICE_BYTES):
                 ids, ends = encoder.encode(batch["text"][rows])
                 ids, ends = np.insert(ids, ends[1:], separator), ends + np.arange(len(ends))
@@ -100,17 +105,24 @@ def tokenize(docs: DataFrame, tokenizer_file: str, separator: int) -> DataFrame:
 
 
 def _word_borders(data: np.ndarray, text_ends: np.ndarray) -> np.ndarray:
-    """Before a space that a visible character follows, and between a letter and ``.`` or ``,``."""
-    is_border = np.zeros(len(data) + 1, bool)
-    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    # No character that starts with one of the bytes C3 to DF is white space.
-    opens_word = is_letter | (data - np.uint8(0xC3) <= 0xDF - 0xC3)
-    is_border[:-2] = (data[:-1] == ord(" ")) & opens_word[1:]
-    is_border[1:-1] |= is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    """Where a word opens, and between a letter and ``.`` or ``,``."""
+    is_border = np.append(_opens_word(data), False)
+    is_border[1:-1] |= _is_letter(data[:-1]) & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     is_border[text_ends] = True
     return np.flatnonzero(is_border)
 
 
+def _opens_word(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is a space before a letter, or another character of two bytes."""
+    # No character that starts with one of the bytes C3 to DF is white space.
+    is_visible = _is_letter(data) | (data - np.uint8(0xC3) <= 0xDF - 0xC3)
+    return (data == ord(" ")) & np.append(is_visible, False)[1:]
+
+
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20) - np.uint8(ord("a")) < 26
+
+
 def _token_bytes(definition: dict) -> np.ndarray | None:
     """Each token's length in bytes, or None unless cutting at `_word_borders` keeps all ids."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
