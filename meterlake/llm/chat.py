@@ -15,6 +15,8 @@ from meterlake.operators.joins import lookup
 from meterlake.operators.ranks import with_row_numbers
 from meterlake.sources.workspace import materialize
 
+SEGMENT_TURNS = 512
+
 _PART_FIELDS = {
     "kind": "string",
     "text": "string",
@@ -159,7 +161,7 @@ def format_conversations(
     template: ChatTemplate = ChatTemplate(),
     expansion: PartVisitor = Expansion(),
     trained_role: str = "assistant",
-    segment_turns: int = 512,
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts`` (an array of `PART_TYPE`).
 

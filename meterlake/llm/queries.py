@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm.chat import format_conversations, read_back, text_parts
+from meterlake.llm.chat import SEGMENT_TURNS, format_conversations, read_back, text_parts
 from meterlake.llm.embedding_dedup import link_embeddings
 from meterlake.llm.jaccard_join import jaccard_join
 from meterlake.llm.language_id import fit_language_filters, identify_languages
@@ -20,6 +20,7 @@ from meterlake.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS
 from meterlake.llm.top_k import top_k_products
 from meterlake.llm.toxicity import fit_toxicity, score_toxicity
 from meterlake.llm.vectors import is_finite
+from meterlake.operators.joins import lookup
 from meterlake.sources.workspace import materialize
 
 
@@ -44,26 +45,18 @@ def document_shards(spark: SparkSession, data_dir: str, nb_shards: int = 8) -> D
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format plain-text turns, read them back, and digest each conversation and its trained text.
 
-    A digest runs through all segments of its conversation, so these stream past it in order.
+    A digest runs through all segments of its conversation. So where there may be several, they are
+    brought together again and stream past it in order.
     """
-    segments = read_back(format_conversations(turns.withColumn("parts", text_parts("text"))))
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    contents = segments.select(
-        "conv_id",
-        "segment",
-        F.size("turns").alias("n_turns"),
-        F.array_join(lines, "").alias("transcript"),
-        "trained_text",
-        F.length("formatted").alias("formatted_chars"),
-    )
-    ordered = contents.repartition("conv_id").sortWithinPartitions(
-        "conv_id", F.asc_nulls_last("segment")
-    )
-    return ordered.mapInArrow(
-        _digest_conversations,
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-        "formatted_chars long",
-    )
+    in_first = F.coalesce(F.col("turn").between(0, SEGMENT_TURNS - 1), F.lit(False))
+    is_long = ~F.bool_and(in_first) | (F.count("*") > SEGMENT_TURNS)
+    long = turns.groupBy("conv_id").agg(is_long.alias("is_long")).where("is_long")
+    turns = turns.select("conv_id", "turn", "role", text_parts("text").alias("parts"))
+    marked = lookup(turns, materialize(long, "long-conversations"), ["conv_id"])
+    segments = _read_back_texts(marked.where("is_long")).repartition("conv_id")
+    ordered = segments.sortWithinPartitions("conv_id", F.asc_nulls_last("segment"))
+    whole = _read_back_texts(marked.where(F.isnull("is_long")))
+    return _digests(whole).union(_digests(ordered))
 
 
 def nearest_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +122,26 @@ def _fold(nb_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % nb_folds
 
 
+def _read_back_texts(turns: DataFrame) -> DataFrame:
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return read_back(format_conversations(turns)).select(
+        "conv_id",
+        "segment",
+        F.size("turns").alias("n_turns"),
+        F.array_join(lines, "").alias("transcript"),
+        "trained_text",
+        F.length("formatted").alias("formatted_chars"),
+    )
+
+
+def _digests(ordered: DataFrame) -> DataFrame:
+    return ordered.mapInArrow(
+        _digest_conversations,
+        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+        "formatted_chars long",
+    )
+
+
 def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     segments = (segment for batch in batches for segment in batch.to_pylist())
     digests = (_digest(*group) for group in groupby(segments, lambda row: row["conv_id"]))
