@@ -23,7 +23,8 @@ from meterlake.llm.components import FINDINGS, findings_of, link_summary
 from meterlake.llm.copies import one_row_per_id
 from meterlake.llm.divide_skip import InvertedLists
 from meterlake.llm.words import is_space, span_hashes, word_spans
-from meterlake.operators.joins import broadcast_if_small, enrich
+from meterlake.operators.joins import broadcast_if_small, enrich, salted_join
+from meterlake.operators.skew import hot_keys
 from meterlake.sources.workspace import materialize
 
 _PART_SHINGLES = 2**18
@@ -137,8 +138,8 @@ def _groups(sets: DataFrame) -> DataFrame:
     holders = F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
     leaders = entries.groupBy("shingle").agg(*holders).where("leader < last")
     leaders = materialize(leaders.drop("last"), "leaders")
-    led = enrich(entries, leaders, "shingle").drop("shingle").dropna().distinct()
-    led = materialize(led, "led")
+    led = salted_join(entries, leaders, "shingle", hot_keys(entries, "shingle"))
+    led = materialize(led.drop("shingle").dropna().distinct(), "led")
     homes = materialize(led.groupBy("doc_id").agg(F.min("leader")).toDF("leader", "group"), "homes")
     groups = F.collect_set("group").alias("groups")
     return enrich(led, homes, "leader").groupBy("doc_id", "n_shingles").agg(groups)
