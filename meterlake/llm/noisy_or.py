@@ -3,6 +3,10 @@
 A sentence that holds cues offends with probability ``sigmoid(bias + their weights)``, and one
 without any does not. A document is harmless only if each of its sentences is and the leak, which
 stands for all causes that no cue covers, does not fire. Length alone therefore raises no score.
+
+A cue that also has harmless uses turns up by chance in any text that is long enough. So the bias
+falls with the logarithm of the bag's sentences, by a ``dilution`` that is learned with the weights.
+It is at most 1, as chance hits grow no faster than the text.
 """
 
 from dataclasses import dataclass
@@ -18,31 +22,41 @@ _MOMENTUM, _SCALE_MEMORY = 0.9, 0.99
 # A sentence whose cues have no weight should count for next to nothing.
 _BIAS = -10.0
 
-_DOUBT_COST, _LEAK_PRIOR = 1.0, 0.01
+_PAGE_SENTENCES = 30
+_DOUBT_COST, _LEAK_PRIOR = 0.5, 0.01
 
 
 class Bags(NamedTuple):
-    """Which cue occurs in which sentence, and which bag each of these sentences belongs to."""
+    """Which cue occurs in which sentence, and which bag each of these sentences belongs to.
+
+    ``sizes`` counts all the sentences of each bag, with or without cues.
+    """
 
     cues: np.ndarray
     sentence_nos: np.ndarray
     bag_nos: np.ndarray
-    nb_bags: int
+    sizes: np.ndarray
+
+    @property
+    def log_sizes(self) -> np.ndarray:
+        """For each sentence, how far its bag exceeds a page or so, on a logarithmic scale."""
+        return np.log1p(self.sizes / _PAGE_SENTENCES)[self.bag_nos]
 
 
 @dataclass(frozen=True)
 class NoisyOr:
-    """A non-negative weight for each cue, and the logit of the leak."""
+    """A non-negative weight for each cue, the dilution, and the logit of the leak."""
 
     weights: np.ndarray
+    dilution: float
     leak: float
 
     def hazards(self, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
         """``-log(1 - p)`` for each sentence and for each bag. Under noisy-or these just add up."""
         logits = _BIAS + np.bincount(bags.sentence_nos, self.weights[bags.cues], len(bags.bag_nos))
-        of_sentences = np.logaddexp(0, logits)
-        of_bags = np.logaddexp(0, self.leak) + np.bincount(bags.bag_nos, of_sentences, bags.nb_bags)
-        return of_sentences, of_bags
+        of_sentences = np.logaddexp(0, logits - self.dilution * bags.log_sizes)
+        of_bags = np.bincount(bags.bag_nos, of_sentences, len(bags.sizes))
+        return of_sentences, of_bags + np.logaddexp(0, self.leak)
 
 
 def probability(hazard: np.ndarray) -> np.ndarray:
@@ -58,23 +72,24 @@ def fit_noisy_or(bags: Bags, labels: np.ndarray, priors: np.ndarray) -> NoisyOr:
     also gets one imagined sentence of its own, toxic with its probability in ``priors``, and
     doubtful cues pay for their weight. An imagined bag without cues keeps the leak finite.
     """
-    values = np.append(np.full(len(priors), -_BIAS / 2), -3.0)
+    values = np.append(np.full(len(priors), -_BIAS / 2), [0.0, -3.0])
     momentum, scale = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
-        of_sentences, of_bags = NoisyOr(values[:-1], values[-1]).hazards(bags)
+        of_sentences, of_bags = NoisyOr(values[:-2], *values[-2:]).hazards(bags)
         by_bag = 1 - labels / probability(of_bags)
         by_sentence = by_bag[bags.bag_nos] * probability(of_sentences)
         by_weight = np.bincount(bags.cues, by_sentence[bags.sentence_nos], len(priors))
-        by_prior = _sigmoid(_BIAS + values[:-1]) - priors + _DOUBT_COST * (1 - priors)
+        by_prior = _sigmoid(_BIAS + values[:-2]) - priors + _DOUBT_COST * (1 - priors)
         by_leak = (by_bag.sum() + 1) * _sigmoid(values[-1]) - _LEAK_PRIOR
-        gradient = np.append(by_weight + by_prior, by_leak)
+        by_dilution = _DOUBT_COST * values[-2] - by_sentence @ bags.log_sizes
+        gradient = np.append(by_weight + by_prior, [by_dilution, by_leak])
 
         momentum += (1 - _MOMENTUM) * (gradient - momentum)
         scale += (1 - _SCALE_MEMORY) * (gradient**2 - scale)
         direction = momentum / (1 - _MOMENTUM**step)
         values -= _STEP_SIZE * direction / (np.sqrt(scale / (1 - _SCALE_MEMORY**step)) + 1e-8)
-        values[:-1] = values[:-1].clip(0)
-    return NoisyOr(values[:-1], float(values[-1]))
+        values[:-2], values[-2] = values[:-2].clip(0), values[-2].clip(0, 1)
+    return NoisyOr(values[:-2], *values[-2:].tolist())
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ those that lean toxic; `noisy_or` then learns which of them make a sentence offe
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +24,15 @@ _STEM_BYTES = 5, 8
 # Two examples count as copies if they agree on both min-hashes of any of so many pairs.
 _SKETCH_PAIRS = 8
 
-# The log-likelihood ratio that a feature needs to be tried as a cue.
-_MIN_EVIDENCE = 4.0
+# The log-likelihood ratio and the odds ratio that a feature needs to be tried as a cue.
+_MIN_EVIDENCE, _MIN_ODDS_RATIO = 4.0, 2.0
 
 _IN_WORD = np.array([chr(byte).isalnum() or byte >= 0x80 for byte in range(256)])
 
 # First bytes and lengths of the UTF-8 sequences for Latin-1 signs, and for punctuation and symbols.
 _SIGN_SEQUENCES = {0xC2: 2, 0xE2: 3}
 
-_VERDICT = "score double, offending array<struct<start: long, end: long, score: double>>"
+_ASSESSMENT = "score double, offending array<struct<start: long, end: long, score: double>>"
 
 
 class _Sentences:
@@ -50,22 +50,26 @@ class _Sentences:
         data, text_ends = arrays.unpacked(pc.utf8_lower(texts))
         starts, lengths = word_spans(_word_bytes(data), text_ends)
         nb_words = np.diff(np.searchsorted(starts, _sentence_borders(data, text_ends)))
-        sentence_nos, heads = arrays.owners(nb_words), arrays.eight_bytes_at(data)[starts]
-        self.features = [(span_hashes(data, starts, lengths), sentence_nos)]
+        self.sentence_nos, heads = arrays.owners(nb_words), arrays.eight_bytes_at(data)[starts]
+        self.features = [(span_hashes(data, starts, lengths), np.arange(len(starts)))]
         for size in _STEM_BYTES:
-            stems = heads[lengths >= size] & np.uint64(2 ** (8 * size) - 1)
-            self.features.append((stems, sentence_nos[lengths >= size]))
+            word_nos = np.flatnonzero(lengths >= size)
+            self.features.append((heads[word_nos] & np.uint64(2 ** (8 * size) - 1), word_nos))
 
     def bags(self, cues: np.ndarray) -> tuple[Bags, np.ndarray]:
-        """The texts as bags of their sentences that hold ``cues``, and these sentences' numbers."""
-        pairs = []
-        for hashes, sentence_nos in self.features:
+        """The texts as bags of their sentences that hold ``cues``, and these sentences' numbers.
+
+        A word counts once, as the first of the cues that it matches.
+        """
+        matches = np.full(len(self.sentence_nos), len(cues))
+        for hashes, word_nos in self.features:
             places = arrays.places_in(cues, hashes)
-            pairs.append(sentence_nos[places >= 0] << 32 | places[places >= 0])
-        pairs = np.unique(np.concatenate(pairs))
+            np.minimum.at(matches, word_nos[places >= 0], places[places >= 0])
+        matched = np.flatnonzero(matches < len(cues))
+        pairs = np.unique(self.sentence_nos[matched] << 32 | matches[matched])
         with_cues, renumbered = np.unique(pairs >> 32, return_inverse=True)
-        nb_texts = len(self.text_ends) - 1
-        return Bags(pairs & 0xFFFFFFFF, renumbered, self.text_nos[with_cues], nb_texts), with_cues
+        sizes = np.bincount(self.text_nos, minlength=len(self.text_ends) - 1)
+        return Bags(pairs & 0xFFFFFFFF, renumbered, self.text_nos[with_cues], sizes), with_cues
 
 
 @dataclass(frozen=True)
@@ -75,7 +79,7 @@ class ToxicityModel:
     cues: np.ndarray
     noisy_or: NoisyOr
 
-    def judge(self, texts: pa.Array, threshold: float) -> pa.Array:
+    def assess(self, texts: pa.Array, threshold: float) -> pa.Array:
         """Each text's ``score`` and its ``offending`` sentences, those that reach ``threshold``."""
         sentences = _Sentences(texts)
         bags, sentence_nos = sentences.bags(self.cues)
@@ -115,7 +119,7 @@ def fit_toxicity(
     cues, priors = _choose_cues(examples, max_cues)
     model = fit_noisy_or(*_training_bags(examples, cues, max_occurrences), priors)
     used = model.weights > 0
-    return ToxicityModel(cues[used], NoisyOr(model.weights[used], model.leak))
+    return ToxicityModel(cues[used], replace(model, weights=model.weights[used]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -127,14 +131,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     repeats included, and columns of these three names are replaced.
     """
 
-    def judge(texts: pa.Array) -> pa.Array:
+    def assess(texts: pa.Array) -> pa.Array:
         slices = arrays.row_slices(texts)
-        return pa.concat_arrays([model.judge(texts[rows], threshold) for rows in slices])
+        return pa.concat_arrays([model.assess(texts[rows], threshold) for rows in slices])
 
-    verdict = F.arrow_udf(judge, _VERDICT)("text")
-    predicted = (verdict["score"] >= threshold).cast("int")
+    result = F.arrow_udf(assess, _ASSESSMENT)("text")
+    predicted = (result["score"] >= threshold).cast("int")
     return docs.withColumns(
-        {"score": verdict["score"], "predicted": predicted, "offending": verdict["offending"]}
+        {"score": result["score"], "predicted": predicted, "offending": result["offending"]}
     )
 
 
@@ -161,7 +165,7 @@ def _near_copies(examples: DataFrame) -> DataFrame:
 
 
 def _choose_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that lean most clearly toward toxic documents, and a prior for each.
+    """The features that lean most clearly toward toxic documents, with their priors, best first.
 
     The prior is the share of a cue's documents that are toxic, discounted unless its evidence
     exceeds what the best of so many features would have by chance.
@@ -178,10 +182,11 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.nda
 
     rate, toxic = in_toxic / in_all, F.col("in_toxic")
     evidence = surprise(toxic, rate) + surprise(F.col("in_all") - toxic, 1 - rate)
-    leaning = counts.where((toxic > F.col("in_all") * rate) & (evidence >= _MIN_EVIDENCE))
-    prior = toxic / F.col("in_all") / (1 + nb_features * F.exp(-evidence))
+    leans = toxic * (1 - rate) >= _MIN_ODDS_RATIO * (F.col("in_all") - toxic) * rate
+    leaning = counts.where(leans & (evidence >= _MIN_EVIDENCE))
+    prior = toxic / (F.col("in_all") + 0.5) / (1 + nb_features * F.exp(-evidence))
     best = leaning.orderBy(evidence.desc(), "feature").limit(max_cues)
-    best = best.select("feature", prior.alias("prior")).toArrow()
+    best = best.select("feature", prior.alias("prior")).toArrow().sort_by([("prior", "descending")])
     return best["feature"].to_numpy().view(np.uint64), best["prior"].to_numpy()
 
 
@@ -191,8 +196,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         in_all, in_toxic = [], []
         for rows in arrays.row_slices(batch["text"]):
             sentences, is_toxic = _Sentences(batch["text"][rows]), np.asarray(batch["toxic"][rows])
-            for hashes, sentence_nos in sentences.features:
-                text_nos = sentences.text_nos[sentence_nos]
+            for hashes, word_nos in sentences.features:
+                text_nos = sentences.text_nos[sentences.sentence_nos[word_nos]]
                 hashes, text_nos = arrays.distinct_per_owner(hashes, text_nos)
                 in_all.append(hashes)
                 in_toxic.append(hashes[is_toxic[text_nos]])
@@ -211,21 +216,23 @@ def _training_bags(
         for batch in batches:
             for rows in arrays.row_slices(batch["text"]):
                 bags, _ = _Sentences(batch["text"][rows]).bags(cues)
-                ends = np.searchsorted(bags.bag_nos[bags.sentence_nos], np.arange(bags.nb_bags + 1))
-                found = arrays.listed(bags.sentence_nos << 32 | bags.cues, ends)
-                yield batch[rows].select(["place", "toxic"]).append_column("found", found)
-
-    rows = examples.mapInArrow(occurrences, "place long, toxic boolean, found array<long>")
-    rows = materialize(rows, "bags")
-    sizes = rows.groupBy("place").agg(F.sum(F.size("found")).alias("size"))
-    so_far = sizes.select("place", F.sum("size").over(Window.orderBy("place")).alias("so_far"))
-    fitting = F.broadcast(so_far.where(F.col("so_far") <= max_occurrences))
-    sample = rows.join(fitting, "place", "left_semi").toArrow().sort_by("place")
+                nb_found = np.bincount(bags.bag_nos[bags.sentence_nos], minlength=len(bags.sizes))
+                found = arrays.listed(bags.sentence_nos << 32 | bags.cues, arrays.borders(nb_found))
+                labels = {name: batch[name][rows] for name in ("place", "toxic")}
+                yield pa.record_batch(labels | {"found": found, "nb_sentences": bags.sizes})
+
+    schema = "place long, toxic boolean, found array<long>, nb_sentences long"
+    rows = materialize(examples.mapInArrow(occurrences, schema), "bags")
+    sizes = rows.groupBy("place").agg(F.sum(F.size("found")).alias("size")).toArrow()
+    places, counts = (column.to_numpy() for column in sizes.sort_by("place").columns)
+    if len(beyond := places[np.cumsum(counts) > max_occurrences]):
+        rows = rows.where(F.col("place") < int(beyond[0]))
+    sample = rows.toArrow().sort_by("place")
 
     found, nb_found = arrays.unlisted(sample["found"])
     bag_nos = arrays.owners(nb_found)
-    opens = arrays.changes(bag_nos, found >> 32)
-    bags = Bags(found & 0xFFFFFFFF, np.cumsum(opens) - 1, bag_nos[opens], len(sample))
+    opens, nb_sentences = arrays.changes(bag_nos, found >> 32), sample["nb_sentences"].to_numpy()
+    bags = Bags(found & 0xFFFFFFFF, np.cumsum(opens) - 1, bag_nos[opens], nb_sentences)
     return bags, sample["toxic"].to_numpy()
 
 
