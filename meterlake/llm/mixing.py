@@ -112,12 +112,13 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     sort and fits any size.
     """
 
-    def swap_or_not(place: Column, step: Column) -> Column:
-        partner = F.pmod(F.shiftrightunsigned(F.xxhash64(key, step), 1) - place, size)
-        swaps = F.xxhash64(key, step, F.greatest(place, partner)) < 0
+    def swap_or_not(place: Column, step_key: Column) -> Column:
+        partner = F.pmod(F.shiftrightunsigned(step_key, 1) - place, size)
+        swaps = F.xxhash64(step_key, F.greatest(place, partner)) < 0
         return F.when(swaps, partner).otherwise(place)
 
-    return F.aggregate(F.lit(list(range(_SWAPS))), index.cast("long"), swap_or_not)
+    step_keys = F.transform(F.array_repeat(key, _SWAPS), lambda same, step: F.xxhash64(same, step))
+    return F.aggregate(step_keys, index.cast("long"), swap_or_not)
 
 
 def _targets(sizes: DataFrame, weight: Column, total_share: float, max_epochs: int) -> DataFrame:
@@ -181,7 +182,8 @@ def _fill_slots(
     numbered = with_offsets(counts, "source_no", F.col("nb_draws"), ["shard"], stretch)
     numbered = enrich(numbered, sources, "source_no", key_source=counts)
     draw_nos = F.sequence("offset", F.col("offset") + F.col("nb_draws") - 1)
-    draws = numbered.withColumn("draw", F.explode(draw_nos))
+    by_shard = numbered.repartition(shuffle_partitions(counts.sparkSession), "shard")
+    draws = by_shard.withColumn("draw", F.explode(draw_nos))
 
     size = F.col("source_size")
     nb_blocks, nb_full = _ceil_div(size, block_words), _div(size, block_words)
