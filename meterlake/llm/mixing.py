@@ -99,7 +99,8 @@ def mix_sources(
 
     counts = _draw_counts(sources, block_words, shard_blocks, seed)
     slots = _fill_slots(materialize(counts, "counts"), sources, block_words, shard_blocks, seed)
-    spans = slots.join(_blocks(documents, block_words, seed), ["source_no", "block"])
+    # Spark sizes exploded rows as the few they came from, and would broadcast all slots.
+    spans = slots.hint("merge").join(_blocks(documents, block_words, seed), ["source_no", "block"])
     taken = F.least("n_words", F.col("still_due") - F.col("slot_offset")).alias("n_words")
     spans = spans.select("shard", "slot", "slot_offset", "epoch", "doc_id", "first_word", taken)
     return Mix(documents.drop("source_no"), spans.where("n_words > 0"))
