@@ -11,6 +11,10 @@ from meterlake.llm.vectors import pair_products
 
 _VALUES_AT_ONCE = 2**20
 
+# An entry of a beam is one integer, so that a plain sort orders it: the bits of a distance, then
+# the node, then whether it was expanded. A vacant one is node -1, expanded and infinitely far.
+_EXPANDED, _VACANT = 1, 0x7F800000_FFFFFFFF
+
 
 def medoid(points: np.ndarray) -> int:
     """The point with the greatest sum of cosines to all others."""
@@ -55,16 +59,16 @@ def robust_prune(
     """
     chosen = np.full((len(nodes), degree), -1)
     for some in _slices(len(nodes), candidates.shape[1] * points.shape[1]):
-        own, vectors = candidates[some], points[candidates[some]]
+        own, vectors = candidates[some], points.take(candidates[some], axis=0)
         # For unit vectors, one minus the cosine is half the squared distance.
         distances = np.where(own >= 0, 1 - _cosines(vectors, points[nodes[some]]), np.inf)
-        detours = alpha**2 * (1 - vectors @ vectors.transpose(0, 2, 1))
+        between = vectors @ np.ascontiguousarray(vectors.transpose(0, 2, 1))
         rows = np.arange(len(own))
         for slot in range(degree):
             nearest = distances.argmin(axis=1)
             chosen[some, slot] = np.where(distances[rows, nearest] < np.inf, own[rows, nearest], -1)
             distances[rows, nearest] = np.inf
-            distances[detours[rows, nearest] < distances] = np.inf
+            distances[alpha**2 * (1 - between[rows, nearest]) < distances] = np.inf
     return chosen
 
 
@@ -72,28 +76,26 @@ def greedy_search(
     points: np.ndarray, graph: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each query point, the ``beam`` nearest points met from its entry, and their cosines."""
-    nodes, cosines = np.full((len(queries), beam), -1), np.full((len(queries), beam), -np.inf, "f4")
-    nodes[:, 0], cosines[:, 0] = entries, pair_products(points, queries, points, entries)
-    is_open = nodes >= 0
+    rows, beams = np.arange(len(queries)), np.full((len(queries), beam), _VACANT)
+    beams[:, 0] = _beam_entries(points, queries, entries)
     seen = _nothing_seen(len(queries), len(points))
-    seen[np.arange(len(queries)), entries] = True
-
-    for some in _slices(len(queries), graph.shape[1] * points.shape[1]):
-        while len(rows := some.start + np.flatnonzero(is_open[some].any(axis=1))):
-            best = is_open[rows].argmax(axis=1)
-            is_open[rows, best] = False
-            met = graph[nodes[rows, best]]
-            is_new = ~seen[rows[:, None], met]
-            seen[rows[:, None], met] = True
-            met_cosines = np.where(is_new, _cosines(points[met], points[queries[rows]]), -np.inf)
-
-            merged = np.hstack([cosines[rows], met_cosines])
-            order = np.argsort(-merged, axis=1)[:, :beam]
-            order += np.arange(len(rows))[:, None] * merged.shape[1]
-            cosines[rows] = merged.take(order)
-            nodes[rows] = np.hstack([nodes[rows], np.where(is_new, met, -1)]).take(order)
-            is_open[rows] = np.hstack([is_open[rows], is_new]).take(order)
-    return nodes, cosines
+    seen[rows, entries] = True
+
+    best = np.zeros(len(rows), np.int64)
+    while len(rows):
+        beams[rows, best] |= _EXPANDED
+        met = graph[_nodes_of(beams[rows, best])]
+        is_new = ~seen.take(rows[:, None] * seen.shape[1] + met)
+        searches, nodes = np.repeat(rows, is_new.sum(axis=1)), met[is_new]
+        seen[searches, nodes] = True
+
+        offered = np.full(met.shape, _VACANT)
+        offered[is_new] = _beam_entries(points, queries[searches], nodes)
+        beams[rows] = merged = np.sort(np.hstack([beams[rows], offered]))[:, :beam]
+        is_open = merged & _EXPANDED == 0
+        goes_on = is_open.any(axis=1)
+        rows, best = rows[goes_on], is_open.argmax(axis=1)[goes_on]
+    return _nodes_of(beams), 1 - (beams >> 32).astype(np.int32).view(np.float32)
 
 
 def range_search(
@@ -126,6 +128,15 @@ def range_search(
     return found
 
 
+def _beam_entries(points: np.ndarray, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    distances = np.maximum(1 - pair_products(points, queries, points, nodes), 0, dtype=np.float32)
+    return distances.view(np.int32).astype(np.int64) << 32 | nodes << 1
+
+
+def _nodes_of(beam_entries: np.ndarray) -> np.ndarray:
+    return beam_entries.astype(np.int32) >> 1
+
+
 def _nothing_seen(nb_queries: int, nb_points: int) -> np.ndarray:
     """One more column is marked from the start, so that the filler -1 is never followed."""
     seen = np.zeros((nb_queries, nb_points + 1), bool)

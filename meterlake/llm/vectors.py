@@ -40,5 +40,6 @@ def pair_products(
     step = max(_VALUES_AT_ONCE // left.shape[1], 1)
     for first in range(0, len(products), step):
         pairs = slice(first, first + step)
-        products[pairs] = np.einsum("ij,ij->i", left[left_rows[pairs]], right[right_rows[pairs]])
+        factors = left.take(left_rows[pairs], axis=0), right.take(right_rows[pairs], axis=0)
+        products[pairs] = np.einsum("ij,ij->i", *factors)
     return products
