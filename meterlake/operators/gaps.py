@@ -15,9 +15,10 @@ from meterlake.functions.clock import (
 )
 from meterlake.functions.load import is_valid
 from meterlake.operators.cleaning import filter_keyed, rejected_rows
-from meterlake.operators.joins import union_all
+from meterlake.operators.joins import lookup, union_all
 from meterlake.schemas import HOUR, HOUR_KEY, KW, LOAD, READING_KEY, SITE, TS
 from meterlake.session import shuffle_partitions
+from meterlake.sources.workspace import materialize
 
 
 def _nb_slots(days: int, step_minutes: int) -> int:
@@ -94,20 +95,22 @@ def find_gaps(readings: DataFrame, max_step_minutes: int = 60) -> DataFrame:
         )
         .where(F.col("gap_end") - F.col("gap_start") > F.lit(max_step_minutes * MINUTE))
     )
+    gaps = materialize(gaps, "gaps")
 
-    # The two spans at a gap's ends lie only partly inside it.
+    # The two spans at a gap's ends lie only partly inside it. Their invalid rows look the gap up
+    # wherever they are, as a broken meter can send any number of them in one span.
+    gap_key = [SITE, "gap_start", "gap_end"]
     ends = gaps.withColumn(TS, F.explode(F.array("gap_start", "gap_end")))
-    ends = ends.withColumn("span", span).drop(TS)
-    invalid = rejected_rows(rows, distinct=False).groupBy(*READING_KEY, "span").count()
+    ends = ends.select(*gap_key, span.alias("span"))
+    invalid = rejected_rows(rows, distinct=False).groupBy(*READING_KEY, "span")
+    at_ends = lookup(invalid.agg(F.count("*").alias("nb_inside")), ends, [SITE, "span"])
     is_inside = (F.col(TS) > F.col("gap_start")) & (F.col(TS) < F.col("gap_end"))
     return (
-        ends.join(invalid, [SITE, "span"], "left")
-        .groupBy(SITE, "gap_start", "gap_end")
+        union_all([gaps, at_ends.where(is_inside).select(gaps.columns)])
+        .groupBy(gap_key)
         .agg(
             whole_steps("gap_start", "gap_end", SECOND).alias("gap_seconds"),
-            (F.max("nb_inside") + F.sum(F.when(is_inside, F.col("count")).otherwise(0))).alias(
-                "nb_invalid"
-            ),
+            F.sum("nb_inside").alias("nb_invalid"),
         )
     )
 

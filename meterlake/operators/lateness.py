@@ -1,39 +1,28 @@
 """How far out of order live messages arrive, which tells how long a stream should wait for them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import MICROSECOND, MINUTE, truncate_time, whole_steps
-from meterlake.operators.joins import broadcast_if_small, salted_lookup
+from meterlake.operators.joins import salted_lookup
 from meterlake.schemas import SITE, TS
 from meterlake.sources.workspace import materialize
 
+# The spans within which arrivals are put in order, shortest first.
+_SPANS = ("second", "day")
+
 
 def with_lateness(feed: DataFrame) -> DataFrame:
     """Add ``late_minutes``: how far a message lies behind the newest of all that arrived earlier.
 
-    It counts started minutes, and messages without a reading time are left out. The running
-    maximum over the whole feed is split in two: one within each minute of arrival, and one over a
-    single row per minute. Messages themselves are never put in order.
+    It counts started minutes, and messages without a reading time are left out. Messages themselves
+    are never put in order. However dense the feed, a task orders no more than the instants of one
+    second, the seconds of one day, or the days.
     """
     messages = feed.where(F.col(TS).isNotNull())
-    minute = truncate_time("arrived_ts", "minute")
-    earlier = (Window.unboundedPreceding, -1)
-
-    minutes = messages.groupBy(minute.alias("minute")).agg(F.max(TS).alias("newest"))
-    before_minute = F.max("newest").over(Window.orderBy("minute").rowsBetween(*earlier))
-    minutes = materialize(minutes.select("minute", before_minute.alias("before_minute")), "minutes")
-
-    in_minute = Window.partitionBy("minute").orderBy("arrived_ts").rowsBetween(*earlier)
-    instants = (
-        messages.groupBy("arrived_ts")
-        .agg(F.max(TS).alias("newest"))
-        .withColumn("minute", minute)
-        .join(broadcast_if_small(minutes), "minute")
-        .select(
-            "arrived_ts", F.greatest("before_minute", F.max("newest").over(in_minute)).alias("seen")
-        )
-    )
+    instants = _newest_before(messages.select("arrived_ts", TS), _SPANS)
     started_minutes = whole_steps(TS, F.col("seen") + F.lit(MINUTE - MICROSECOND), MINUTE)
     return salted_lookup(messages, instants, ["arrived_ts"]).select(
         *feed.columns, F.greatest(started_minutes, F.lit(0)).alias("late_minutes")
@@ -52,3 +41,23 @@ def lateness_profile(feed: DataFrame) -> DataFrame:
     overall = up_to_here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = F.sum("nb_messages").over(up_to_here) / F.sum("nb_messages").over(overall)
     return counts.withColumn("cumulative_share", share)
+
+
+def _newest_before(arrivals: DataFrame, spans: Sequence[str]) -> DataFrame:
+    """Each distinct ``arrived_ts`` with ``seen``, the newest reading time of all earlier ones.
+
+    That is the newer of what came earlier in its span and what came before the span, and the
+    latter is the same question about one row per span.
+    """
+    newest = F.max(TS).alias(TS)
+    instants = arrivals.groupBy("arrived_ts").agg(newest)
+    earlier = Window.orderBy("arrived_ts").rowsBetween(Window.unboundedPreceding, -1)
+    if not spans:
+        return instants.select("arrived_ts", F.max(TS).over(earlier).alias("seen"))
+
+    span = truncate_time("arrived_ts", spans[0])
+    coarser = arrivals.select(span.alias("arrived_ts"), TS).groupBy("arrived_ts").agg(newest)
+    before = _newest_before(materialize(coarser, "arrivals"), spans[1:]).toDF("span", "before")
+    seen = F.greatest("before", F.max(TS).over(earlier.partitionBy("span"))).alias("seen")
+    joined = instants.withColumn("span", span).join(before.hint("shuffle_hash"), "span")
+    return joined.select("arrived_ts", seen)

@@ -1,10 +1,15 @@
 """Joins and aggregates where one key holds a third of the rows."""
 
+import math
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from meterlake.operators import joins
 from meterlake.operators.cleaning import clean_readings
+from meterlake.operators.gaps import find_gaps
+from meterlake.operators.lateness import with_lateness
 from meterlake.operators.skew import frequent_keys, hot_keys
 from meterlake.schemas import READING_KEY, SITE
 from tests.rows import at, bag, frame, register
@@ -76,6 +81,31 @@ def test_cleaning_spreads_a_busy_site_over_all_tasks(spark, rows):
     assert largest_task_share(clean_readings(frame(spark, rows))) < 0.15
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_flood_of_error_codes_at_the_end_of_a_gap_is_counted(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    valid = [("plant", ts, 1.0) for ts in (at(-3), at(0, 10), at(2))]
+    flood = [("plant", at(seconds=second), -1.0) for second in range(3_000)]
+    assert sorted(find_gaps(frame(spark, valid + flood + flood[:5])).collect()) == [
+        ("plant", at(-3), at(0, 10), 11_400, 605),
+        ("plant", at(0, 10), at(2), 6_600, 2_399),
+    ]
+
+
+def test_lateness_carries_over_the_seconds_and_days_that_tasks_take_apart(spark):
+    draw, feed = random.Random(0), []
+    for _ in range(300):
+        arrived = at(draw.choice([0, 24, 96]), seconds=draw.randrange(-12, 12) / 4)
+        feed.append((arrived, at(minutes=draw.randrange(5_000), seconds=draw.choice([0, 1]))))
+
+    def late_minutes(arrived, ts) -> int:
+        newest = max([ts, *(other for before, other in feed if before < arrived)])
+        return math.ceil((newest - ts).total_seconds() / 60)
+
+    messages = frame(spark, feed, "arrived_ts timestamp_ntz, reading_ts timestamp_ntz")
+    assert bag(with_lateness(messages)) == bag((*row, late_minutes(*row)) for row in feed)
+
+
 def test_the_broadcast_check_measures_rows_not_compressed_files(spark):
     assert joins.fits_broadcast(register(spark, A="x"), max_bytes=1_000)
     assert not joins.fits_broadcast(register(spark, A="x" * 1_000), max_bytes=1_000)
