@@ -9,6 +9,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from meterlake.llm.vectors import directions
+
 _MAX_CODEBOOK, _ITERATIONS, _POINTS_AT_ONCE = 1_024, 8, 2_048
 
 
@@ -23,6 +25,19 @@ class Centroids:
         chunks = np.array_split(points, len(points) // _POINTS_AT_ONCE + 1)
         return np.concatenate([self._nearest(chunk, count) for chunk in chunks])
 
+    def meeting_rate(self, points: np.ndarray, cosine: float, count: int) -> float:
+        """The share of unit vectors that keep one of ``count`` clusters when turned to ``cosine``.
+
+        Each is turned in a random direction, so this is how often a barely similar pair meets.
+        """
+        if not len(points):
+            return 1.0
+        noise = np.random.default_rng(0).normal(size=points.shape)
+        aside = directions(noise - points * (noise * points).sum(axis=1, keepdims=True))
+        turned = directions(cosine * points + math.sqrt(max(1 - cosine**2, 0)) * aside)
+        before, after = self.nearest(points, count), self.nearest(turned, count)
+        return float((before[:, :, None] == after[:, None]).any(axis=(1, 2)).mean())
+
     def _nearest(self, points: np.ndarray, count: int) -> np.ndarray:
         rows = np.arange(len(points))[:, None]
         clusters, costs = np.zeros((len(points), 1), np.int64), np.zeros((len(points), 1))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from meterlake.llm import arrays
 from meterlake.llm.cells import by_cell, spread_groups, with_parts
-from meterlake.llm.centroids import fit_centroids
+from meterlake.llm.centroids import Centroids, fit_centroids
 from meterlake.llm.components import FINDINGS, findings_of, link_summary
 from meterlake.llm.copies import later_copies, one_row_per_id
 from meterlake.llm.proximity_graph import adjacency, build_graph, medoid, range_search
@@ -33,6 +33,7 @@ _RANGE_MARGIN = 0.02
 
 _ATTEMPTS = 3
 _AUDITED_AT_ONCE = 512
+_PROBES = 1_024
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,9 @@ class GraphIndex:
     """How the index is built. More overlap and a wider beam find more links and cost more.
 
     Centroids are fitted on the ``sample_size`` vectors with the lowest id hash; all are indexed.
+
+    The more shards there are, the more borders can part two similar vectors. So ``overlap``, the
+    number of shards that a vector joins, is only where `fit_shards` starts.
     """
 
     shard_size: int = 1_024
@@ -48,6 +52,25 @@ class GraphIndex:
     beam: int = 20
     alpha: float = 1.2
     sample_size: int = 32_768
+    min_meeting_rate: float = 0.95
+    max_overlap: int = 64
+
+    def fit_shards(
+        self, sample: np.ndarray, nb_vectors: int, threshold: float
+    ) -> tuple[Centroids, int]:
+        """The centroids and the overlap for so many vectors, from a sample of their directions.
+
+        The overlap grows, up to ``max_overlap``, until ``min_meeting_rate`` of the pairs that just
+        reach ``threshold`` would share a shard. That is tried on the sample's last rows.
+        """
+        overlap = min(self.overlap, self.max_overlap)
+        while True:
+            nb_shards = math.ceil(nb_vectors * overlap / self.shard_size)
+            centroids = fit_centroids(sample[: self.sample_size], nb_shards)
+            rate = centroids.meeting_rate(sample[-_PROBES:], threshold, overlap)
+            if rate >= self.min_meeting_rate or overlap == self.max_overlap:
+                return centroids, overlap
+            overlap = min(math.ceil(1.3 * overlap), self.max_overlap)
 
 
 def link_embeddings(
@@ -94,7 +117,7 @@ def link_embeddings(
 def _search(
     vectors: DataFrame, nb_vectors: int, width: int, threshold: float, index: GraphIndex
 ) -> DataFrame:
-    sharded = materialize(_with_shards(vectors, nb_vectors, width, index), "shards")
+    sharded = materialize(_with_shards(vectors, nb_vectors, width, threshold, index), "shards")
     members = sharded.withColumn("shard", F.explode("shards"))
     members = with_parts(members, "shard", "vec_id", F.ceil(F.count("*") / (2 * index.shard_size)))
 
@@ -109,14 +132,15 @@ def _search(
     )
 
 
-def _with_shards(vectors: DataFrame, nb_vectors: int, width: int, index: GraphIndex) -> DataFrame:
-    sample = _lowest_hashes(vectors, index.sample_size, "centroids")
-    nb_shards = math.ceil(nb_vectors * index.overlap / index.shard_size)
-    centroids = fit_centroids(_units(sample, width).astype(np.float32), nb_shards)
+def _with_shards(
+    vectors: DataFrame, nb_vectors: int, width: int, threshold: float, index: GraphIndex
+) -> DataFrame:
+    sample = _units(_lowest_hashes(vectors, index.sample_size + _PROBES, "centroids"), width)
+    centroids, overlap = index.fit_shards(sample.astype(np.float32), nb_vectors, threshold)
 
     def nearest(embeddings: pa.Array) -> pa.Array:
         points = directions(as_matrix(embeddings, width)).astype(np.float32)
-        shards = centroids.nearest(points, index.overlap)
+        shards = centroids.nearest(points, overlap)
         return arrays.listed(shards.ravel(), np.arange(len(shards) + 1) * shards.shape[1])
 
     return vectors.withColumn("shards", F.arrow_udf(nearest, "array<long>")("embedding"))

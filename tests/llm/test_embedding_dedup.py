@@ -48,6 +48,18 @@ def test_many_clusters_come_from_two_small_codebooks():
     assert np.array_equal(np.sort(centroids.nearest(points, 3)), np.sort(expected))
 
 
+def test_shards_overlap_more_in_a_larger_corpus_so_that_similar_vectors_still_meet():
+    random, index = np.random.default_rng(3), GraphIndex(sample_size=3_000)
+    sample, bases, noise = (directions(random.normal(size=(4_096, 64))) for _ in range(3))
+    partners, overlaps = directions(bases + 0.32 * noise), []
+    for nb_vectors in (10**4, 10**7, 10**10):
+        centroids, overlap = index.fit_shards(sample, nb_vectors, threshold=0.95)
+        shards = zip(centroids.nearest(bases, overlap), centroids.nearest(partners, overlap))
+        assert np.mean([not set(one).isdisjoint(other) for one, other in shards]) > 0.93
+        overlaps.append(overlap)
+    assert index.overlap == overlaps[0] < overlaps[1] < overlaps[2] < index.max_overlap
+
+
 def test_recall_against_brute_force_with_a_third_of_all_vectors_in_one_clump(spark):
     vectors = planted(nb_pairs=400, clump=400)
     result = link_embeddings(embeddings(spark, list(vectors.items())), index=GraphIndex(100))
@@ -62,7 +74,7 @@ def test_recall_against_brute_force_with_a_third_of_all_vectors_in_one_clump(spa
 
 def test_a_poor_index_is_rebuilt_until_the_audit_passes(spark):
     vectors = planted(nb_pairs=250, clump=0)
-    poor = GraphIndex(shard_size=50, overlap=1, sample_size=12)
+    poor = GraphIndex(shard_size=50, overlap=1, sample_size=12, min_meeting_rate=0)
     result = link_embeddings(embeddings(spark, list(vectors.items())), index=poor, min_recall=0.9)
     nb_true = sum(count for count, _ in brute_force(vectors).values())
     assert 0.9 * nb_true <= sum(row.n_links for row in result.collect()) <= nb_true
