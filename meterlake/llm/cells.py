@@ -9,10 +9,17 @@ from meterlake.session import shuffle_partitions
 from meterlake.sources.workspace import materialize
 
 
-def with_parts(members: DataFrame, group: str, key: str, nb_parts: Column) -> DataFrame:
-    """Add the group's ``nb_parts``, given as an aggregate, and the ``part`` of each member."""
+def with_parts(
+    rows: DataFrame, group: str, key: str, nb_parts: Column, members: DataFrame | None = None
+) -> DataFrame:
+    """Add the group's ``nb_parts``, given as an aggregate, and the ``part`` of each key.
+
+    Groups are measured among ``members``, which by default are the rows themselves.
+    """
+    members = rows if members is None else members
     large = members.groupBy(group).agg(nb_parts.cast("int").alias("nb_parts")).where("nb_parts > 1")
-    sized = enrich(members, materialize(large, "large-groups"), group).fillna(1, ["nb_parts"])
+    large = materialize(large, "large-groups")
+    sized = enrich(rows, large, group, key_source=members).fillna(1, ["nb_parts"])
     return sized.withColumn("part", F.pmod(F.hash(key, group), "nb_parts"))
 
 

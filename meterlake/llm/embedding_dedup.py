@@ -1,7 +1,8 @@
 """Finding near-duplicate embeddings with a proximity graph built on overlapping cluster shards.
 
 1. Equal vectors are set aside, and each other one joins the shards of its nearest centroids.
-2. Every shard builds a robust-pruned graph, and each vector's adjacency lists are united.
+2. Every shard builds a robust-pruned graph and sends each edge to all shards that hold both its
+   ends. There each vector's adjacency lists are united.
 3. Every vector searches the united graph from the medoids of its shards, expanding while in range.
 4. What is found is verified in double precision, and recall is audited against brute force.
 
@@ -35,6 +36,8 @@ _ATTEMPTS = 3
 _AUDITED_AT_ONCE = 512
 _PROBES = 1_024
 
+_LISTS = "shard long, vec_id long, neighbours array<long>"
+
 
 @dataclass(frozen=True)
 class GraphIndex:
@@ -119,16 +122,15 @@ def _search(
 ) -> DataFrame:
     sharded = materialize(_with_shards(vectors, nb_vectors, width, threshold, index), "shards")
     members = sharded.withColumn("shard", F.explode("shards"))
-    members = with_parts(members, "shard", "vec_id", F.ceil(F.count("*") / (2 * index.shard_size)))
+    nb_parts = F.ceil(F.count("*") / (2 * index.shard_size))
+    placed = with_parts(members, "shard", "vec_id", nb_parts)
 
-    graphs = spread_groups(members.select("shard", "part", "vec_id", "embedding"), "shard", "part")
-    lists = graphs.applyInArrow(
-        lambda part: _build_part(part, width, index), "vec_id long, neighbours array<long>"
+    lists = spread_groups(placed.drop("nb_copies", "nb_parts"), "shard", "part").applyInArrow(
+        lambda part: _build_part(part, width, index), _LISTS
     )
-    united = F.array_sort(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
-    graph = lists.groupBy("vec_id").agg(united.alias("neighbours"))
-    return by_cell(members.join(graph, "vec_id"), "shard").applyInArrow(
-        lambda cell: _search_cell(cell, width, threshold, index.beam), FINDINGS
+    lists = with_parts(lists, "shard", "vec_id", nb_parts, members)
+    return by_cell(placed, "shard").cogroup(by_cell(lists, "shard")).applyInArrow(
+        lambda cell, own: _search_cell(cell, own, width, threshold, index.beam), FINDINGS
     )
 
 
@@ -147,28 +149,43 @@ def _with_shards(
 
 
 def _build_part(part: pa.Table, width: int, index: GraphIndex) -> pa.Table:
+    """For each vector and each of its shards, those of its neighbours here that lie there too."""
     part = part.sort_by("vec_id")
     points, ids = _units(part, width).astype(np.float32), part["vec_id"].to_numpy()
     graph = build_graph(points, index.degree, index.beam, index.alpha)
-    neighbours = arrays.listed(ids[graph[graph >= 0]], arrays.borders((graph >= 0).sum(axis=1)))
-    return pa.table({"vec_id": ids, "neighbours": neighbours})
-
-
-def _search_cell(cell: pa.Table, width: int, threshold: float, beam: int) -> pa.Table:
+    shards, lists = _shards(part), []
+    of_neighbours = shards.T[:, graph]
+    for shard in shards.T:
+        is_there = (of_neighbours == shard[:, None]).any(axis=0) & (graph >= 0)
+        neighbours = arrays.listed(ids[graph[is_there]], arrays.borders(is_there.sum(axis=1)))
+        addressed = pa.table({"shard": shard, "vec_id": ids, "neighbours": neighbours})
+        lists.append(addressed.filter(is_there.any(axis=1)))
+    return pa.concat_tables(lists)
+
+
+def _united(ids: np.ndarray, lists: pa.Table) -> np.ndarray:
+    """The graph over ``ids`` that has every edge between them from any of the adjacency lists."""
+    neighbours, degrees = arrays.unlisted(lists["neighbours"])
+    sources = np.repeat(arrays.places_in(ids, lists["vec_id"].to_numpy()), degrees)
+    targets = arrays.places_in(ids, neighbours)
+    edges = np.sort((sources.astype(np.int64) * len(ids) + targets)[targets >= 0])
+    return adjacency(len(ids), *np.divmod(edges[arrays.changes(edges)], len(ids)))
+
+
+def _search_cell(
+    cell: pa.Table, lists: pa.Table, width: int, threshold: float, beam: int
+) -> pa.Table:
     """The links that this cell answers for: those of pairs that share no smaller shard."""
     cell = cell.sort_by("vec_id")
     exact, parts = _units(cell, width), cell["part"].to_numpy()
-    points = exact.astype(np.float32)
-    neighbours, degrees = arrays.unlisted(cell["neighbours"])
-    targets = arrays.places_in(cell["vec_id"].to_numpy(), neighbours)
-    graph = adjacency(len(cell), arrays.owners(degrees)[targets >= 0], targets[targets >= 0])
+    points, graph = exact.astype(np.float32), _united(cell["vec_id"].to_numpy(), lists)
 
     sides = [np.flatnonzero(parts == cell[name][0].as_py()) for name in ("low", "high")]
     entries, wanted = np.arange(len(cell)), np.zeros((len(cell), len(cell)), bool)
     for own, other in (sides, sides[::-1]) if all(map(len, sides)) else ():
         entries[own] = other[medoid(points[other])]
         wanted[np.ix_(own, other)] = True
-    shards = arrays.unlisted(cell["shards"])[0].reshape(len(cell), -1)
+    shards = _shards(cell)
     for earlier in np.unique(shards[shards < cell["shard"][0].as_py()]):
         both = np.flatnonzero((shards == earlier).any(axis=1))
         wanted[np.ix_(both, both)] = False
@@ -219,5 +236,9 @@ def _lowest_hashes(vectors: DataFrame, count: int, purpose: str) -> pa.Table:
     return vectors.orderBy(F.xxhash64(F.lit(purpose), "vec_id"), "vec_id").limit(count).toArrow()
 
 
+def _shards(members: pa.Table) -> np.ndarray:
+    return arrays.unlisted(members["shards"])[0].reshape(len(members), -1)
+
+
 def _units(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     return directions(as_matrix(rows["embedding"], width))
