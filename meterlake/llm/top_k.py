@@ -3,6 +3,9 @@
 Vectors are sorted by length into stripes. The longest few give every query a first floor, and the
 query goes only to the stripes whose longest vector could reach it. A task searches one stripe for
 one block of queries, as `norm_buckets` describes, and the stripes' results are merged.
+
+A vector travels once per block and a query once per stripe, so both are as large as a task can
+hold. The task goes through them in slices, and a query's floor rises from one slice to the next.
 """
 
 import math
@@ -18,16 +21,20 @@ from meterlake.llm.cells import spread_groups
 from meterlake.llm.copies import one_row_per_id
 from meterlake.llm.norm_buckets import SLACK, BucketSearch
 from meterlake.llm.vectors import as_matrix, is_finite
+from meterlake.session import shuffle_partitions
 from meterlake.sources.workspace import materialize
 
+# The most components in a stripe or a block, and the most vectors that are unpacked at once.
+_SIDE_VALUES, _SLICE_VECTORS = 2**23, 4_096
+
 
 def top_k_products(
     queries: DataFrame,
     vectors: DataFrame,
     k: int = 5,
     skip_own_id: bool = True,
-    stripe_vectors: int = 8_192,
-    block_queries: int = 4_096,
+    stripe_vectors: int | None = None,
+    block_queries: int | None = None,
     seed_vectors: int = 1_024,
 ) -> DataFrame:
     """Each query's ``k`` largest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -45,14 +52,19 @@ def top_k_products(
     queries, nb_queries, query_width = _usable(queries, number)
     vectors, nb_vectors, vector_width = _usable(vectors, number)
     width = max(query_width, vector_width, 1)
+    nb_tasks = shuffle_partitions(vectors.sparkSession)
+    nb_blocks, nb_stripes = tiling(
+        nb_queries, nb_vectors, width, nb_tasks, block_queries, stripe_vectors
+    )
 
     def searched(asked: pa.Table | pa.RecordBatch, floors: np.ndarray, among: pa.Table):
         own_ids = asked["vec_id"].to_numpy() if skip_own_id else None
         search = BucketSearch(as_matrix(asked["embedding"], width), floors, own_ids, k)
-        search.visit(among["vec_id"].to_numpy(), as_matrix(among["embedding"], width))
+        for some in among.to_batches(_SLICE_VECTORS):
+            search.visit(some["vec_id"].to_numpy(), as_matrix(some["embedding"], width))
         return search
 
-    stripes = _striped(vectors, max(math.ceil(nb_vectors / stripe_vectors), 1))
+    stripes = _striped(vectors, nb_stripes)
     seeds = stripes.orderBy(F.desc("length"), "vec_id").limit(seed_vectors).toArrow()
     longest = stripes.groupBy("stripe").agg(F.max("length").alias("length")).toArrow()
     longest = longest.sort_by("stripe")
@@ -63,14 +75,19 @@ def top_k_products(
             batch = batch.append_column("floor", pa.array(search.floors))
             yield batch.append_column("last_stripe", pa.array(_last_stripes(search, longest)))
 
-    def search_tile(asked: pa.Table, stripe: pa.Table) -> pa.Table:
+    def best_of(asked: pa.Table, stripe: pa.Table) -> pa.Table:
         search = searched(asked, asked["floor"].to_numpy(), stripe if len(asked) else stripe[:0])
         query_ids = asked["vec_id"].to_numpy()[search.query_nos]
         return pa.table({"query_id": query_ids, "vec_id": search.ids, "score": search.scores})
 
+    def search_tile(asked: pa.Table, stripe: pa.Table) -> pa.Table:
+        stripe = stripe.sort_by([("length", "descending")])
+        firsts = range(0, max(len(asked), 1), _SLICE_VECTORS)
+        return pa.concat_tables(best_of(asked.slice(at, _SLICE_VECTORS), stripe) for at in firsts)
+
     schema = f"vec_id long, embedding array<{number}>, floor double, last_stripe long"
     reaching = materialize(queries.mapInArrow(with_reach, schema), "queries")
-    asked, offered = _tiles(reaching, stripes, max(math.ceil(nb_queries / block_queries), 1))
+    asked, offered = _tiles(reaching, stripes, nb_blocks)
     found = asked.cogroup(offered).applyInArrow(
         search_tile, f"query_id long, vec_id long, score {number}"
     )
@@ -79,6 +96,21 @@ def top_k_products(
     return ranked.where(F.col("rank") <= k)
 
 
+def tiling(
+    nb_queries: int,
+    nb_vectors: int,
+    width: int,
+    nb_tasks: int,
+    block_queries: int | None = None,
+    stripe_vectors: int | None = None,
+) -> tuple[int, int]:
+    """The fewest blocks and stripes that fit a task's memory and still give ``nb_tasks`` work."""
+    side = max(_SIDE_VALUES // width, 1)
+    nb_blocks = max(math.ceil(nb_queries / (block_queries or side)), 1)
+    for_all_tasks = min(math.ceil(nb_tasks / nb_blocks), nb_vectors // (2 * _SLICE_VECTORS))
+    return nb_blocks, max(math.ceil(nb_vectors / (stripe_vectors or side)), for_all_tasks, 1)
+
+
 def _usable(rows: DataFrame, number: str) -> tuple[DataFrame, int, int]:
     """The vectors that take part, stored, with their count and their greatest width."""
     rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"))

@@ -7,7 +7,7 @@ from meterlake.llm.norm_buckets import BucketSearch
 from meterlake.llm.queries import nearest_by_product
 from meterlake.llm.queries_sql import LARGEST_PRODUCTS
 from meterlake.llm.tables import EMBEDDINGS
-from meterlake.llm.top_k import top_k_products
+from meterlake.llm.top_k import tiling, top_k_products
 from tests.compare import assert_same_rows
 from tests.llm.corpus import embeddings, with_clashes
 
@@ -55,6 +55,21 @@ def test_odd_vectors_in_many_tiles_give_the_brute_force_result(spark):
     assert sorted(map(tuple, found.collect())) == brute_force(queries, vectors, 4)
 
 
+def test_a_tile_of_several_slices_gives_the_brute_force_result(spark):
+    values = np.random.default_rng(3).integers(-9, 10, (4_500, 6))
+    rows = embeddings(spark, list(enumerate(values.tolist())), pa.int64())
+    found = top_k_products(rows, rows, k=2, skip_own_id=False).orderBy("query_id", "rank")
+    expected = np.argsort(-(values @ values.T).astype(np.int16), axis=1, kind="stable")[:, :2]
+    assert np.array_equal(found.toArrow()["vec_id"], expected.ravel())
+
+
+def test_a_large_search_sends_few_copies_of_its_vectors():
+    nb_queries, nb_vectors = 1_500_000, 75_000_000
+    nb_blocks, nb_stripes = tiling(nb_queries, nb_vectors, width=64, nb_tasks=2_000)
+    assert nb_blocks * nb_stripes >= 2_000
+    assert nb_blocks * nb_vectors + nb_stripes * nb_queries < 25 * nb_vectors
+
+
 def test_few_candidates_are_all_returned_with_scores_in_doubles(spark):
     vectors = {1: [0.5, 1.0], 2: [-2.0, 0.25]}
     rows = embeddings(spark, [*vectors.items(), (3, [np.nan, 1.0]), (4, [np.inf, 1.0])])
