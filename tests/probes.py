@@ -28,7 +28,7 @@ def counted_rows(spark: SparkSession) -> Iterator[Counter]:
 
     They are taken from the session's event log.
     """
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
     events, rows = spark.sparkContext._jsc.sc().listenerBus(), Counter()
     events.waitUntilEmpty()
     with log.open() as lines:
