@@ -3,11 +3,11 @@
 import pytest
 
 from meterlake.functions.clock import date_parts
-from meterlake.plans import bronze
-from meterlake.schemas import TS
+from meterlake.plans import bronze, silver
+from meterlake.schemas import KW, TS
 from tests.compare import assert_same_rows
 from tests.probes import counted_rows
-from tests.rows import at, frame, register
+from tests.rows import at, bag, frame, register
 
 # Eight hours around midnight, from so many meters that none counts as busy.
 ROWS = [
@@ -33,3 +33,32 @@ def test_bronze_is_copied_without_holding_rows_in_memory(spark, lake, raw_root):
         bronze.ingest_bronze(lake, raw_root)
     assert cost["task_memory"] == 0
     assert_same_rows(lake.bronze_readings.read(), dated(spark, ROWS))
+
+
+@pytest.fixture
+def no_broadcast(configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def loaded(lake, raw_root):
+    bronze.ingest_bronze(lake, raw_root)
+    return lake
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_silver_is_stored_in_one_shuffle(spark, loaded, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    with counted_rows(spark) as cost:
+        silver.store_clean(loaded)
+    assert cost["shuffled"] < 1.2 * len(ROWS)
+    expected = silver.clean_table(frame(spark, ROWS), loaded.bronze_sites.read())
+    assert_same_rows(loaded.silver_readings.read().select(expected.columns), expected)
+
+
+def test_a_flood_of_copies_collapses_before_sites_are_brought_together(spark):
+    flood = frame(spark, [(None, None, 2.0), ("A", at(0), 3.0), ("A", at(0), 1.0)] * 2_000)
+    with counted_rows(spark) as cost:
+        clean = silver.clean_table(flood, register(spark, A="ALV"), by_site=True)
+        assert bag(clean.select(KW, "region")) == bag([(2.0, None), (1.0, "ALV")])
+    assert cost["shuffled"] < 1_000
