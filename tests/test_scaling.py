@@ -3,7 +3,8 @@
 import pytest
 
 from meterlake.functions.clock import date_parts
-from meterlake.plans import bronze, silver
+from meterlake.operators.hourly import hourly_consumption
+from meterlake.plans import bronze, gold, silver
 from meterlake.schemas import KW, TS
 from tests.compare import assert_same_rows
 from tests.probes import counted_rows
@@ -62,3 +63,14 @@ def test_a_flood_of_copies_collapses_before_sites_are_brought_together(spark):
         clean = silver.clean_table(flood, register(spark, A="ALV"), by_site=True)
         assert bag(clean.select(KW, "region")) == bag([(2.0, None), (1.0, "ALV")])
     assert cost["shuffled"] < 1_000
+
+
+def test_hours_are_shuffled_as_one_row_per_site_and_day(spark, loaded):
+    odd = [(None, None, 1.0), ("site 1", None, 2.0), (None, at(-500_000, seconds=-0.5), 3.0)]
+    loaded.bronze_readings.append(dated(spark, odd))
+    silver.store_clean(loaded)
+    with counted_rows(spark) as cost:
+        gold.store_hourly(loaded)
+    assert cost["shuffled"] < len(ROWS) / 6
+    expected = hourly_consumption(loaded.silver_readings.read())
+    assert_same_rows(loaded.gold_hourly.read().select(expected.columns), expected)
