@@ -8,7 +8,7 @@ from meterlake.plans import bronze, gold, silver
 from meterlake.schemas import KW, TS
 from tests.compare import assert_same_rows
 from tests.probes import counted_rows
-from tests.rows import at, bag, frame, register
+from tests.rows import at, bag, data_files, frame, register
 
 # Eight hours around midnight, from so many meters that none counts as busy.
 ROWS = [
@@ -74,3 +74,13 @@ def test_hours_are_shuffled_as_one_row_per_site_and_day(spark, loaded):
     assert cost["shuffled"] < len(ROWS) / 6
     expected = hourly_consumption(loaded.silver_readings.read())
     assert_same_rows(loaded.gold_hourly.read().select(expected.columns), expected)
+
+
+def test_a_first_delivery_is_shuffled_only_if_it_has_many_days(spark, tmp_path):
+    sites = register(spark, A="ALV")
+    with counted_rows(spark) as cost:
+        bronze.land_raw_zone(frame(spark, ROWS), sites, str(tmp_path / "short"))
+    assert cost["shuffled"] < len(ROWS) / 20
+    history = [("A", at(24 * day, minute), 1.0) for minute in range(8) for day in range(40)]
+    bronze.land_raw_zone(frame(spark, history), sites, str(tmp_path / "long"))
+    assert len(data_files(tmp_path / "long" / "year=2026")) == 40
