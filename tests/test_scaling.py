@@ -3,9 +3,11 @@
 import pytest
 
 from meterlake.functions.clock import date_parts
+from meterlake.operators.cleaning import dedup_lowest
 from meterlake.operators.hourly import hourly_consumption
 from meterlake.plans import bronze, gold, silver
-from meterlake.schemas import KW, TS
+from meterlake.schemas import DATE_PARTS, KW, READING_KEY, TS
+from meterlake.sources.upsert import upsert
 from tests.compare import assert_same_rows
 from tests.probes import counted_rows
 from tests.rows import at, bag, data_files, frame, register
@@ -84,3 +86,13 @@ def test_a_first_delivery_is_shuffled_only_if_it_has_many_days(spark, tmp_path):
     history = [("A", at(24 * day, minute), 1.0) for minute in range(8) for day in range(40)]
     bronze.land_raw_zone(frame(spark, history), sites, str(tmp_path / "long"))
     assert len(data_files(tmp_path / "long" / "year=2026")) == 40
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_large_upsert_shuffles_the_stored_rows_once(spark, lake):
+    table, lower = lake.table("readings", DATE_PARTS), [(*row[:2], -1.0) for row in ROWS[::50]]
+    table.overwrite(dated(spark, ROWS))
+    with counted_rows(spark) as cost:
+        upsert(table, dated(spark, lower), READING_KEY, dedup_lowest)
+    assert cost["shuffled"] < 1.2 * len(ROWS)
+    assert_same_rows(table.read(), dedup_lowest(dated(spark, ROWS + lower)))
