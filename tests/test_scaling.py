@@ -2,12 +2,14 @@
 
 import pytest
 
+from meterlake import schemas
 from meterlake.functions.clock import date_parts
 from meterlake.operators.cleaning import dedup_lowest
 from meterlake.operators.hourly import hourly_consumption
-from meterlake.plans import bronze, gold, silver
-from meterlake.schemas import DATE_PARTS, KW, READING_KEY, TS
-from meterlake.sources.upsert import upsert
+from meterlake.plans import bronze, gold, incremental, silver
+from meterlake.queries.trial import empty_lake
+from meterlake.schemas import DATE_PARTS, KW, READING_COLUMNS, READING_KEY, TS
+from meterlake.sources.upsert import merge_by_file, upsert
 from tests.compare import assert_same_rows
 from tests.probes import counted_rows
 from tests.rows import at, bag, data_files, frame, register
@@ -96,3 +98,32 @@ def test_a_large_upsert_shuffles_the_stored_rows_once(spark, lake):
         upsert(table, dated(spark, lower), READING_KEY, dedup_lowest)
     assert cost["shuffled"] < 1.2 * len(ROWS)
     assert_same_rows(table.read(), dedup_lowest(dated(spark, ROWS + lower)))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_large_merge_shuffles_once_and_keeps_files_without_a_change(spark, lake):
+    table = lake.table("readings", DATE_PARTS)
+    table.overwrite(dated(spark, [*ROWS, ROWS[-1]]))
+    first_day = {name for name in data_files(table.path) if "day=4/" in name}
+    changes = [(*ROWS[-2][:2], None), (*ROWS[-1][:2], 99.0), (None, at(20), 1.0)]
+    with counted_rows(spark) as cost:
+        merge_by_file(table, dated(spark, [ROWS[0], *changes]), READING_KEY)
+    assert cost["shuffled"] < 1.2 * len(ROWS)
+    assert first_day and first_day < data_files(table.path)
+    assert bag(table.read().select(*READING_COLUMNS)) == bag(ROWS[:-2] + changes)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_large_refresh_equals_a_rebuild(spark):
+    lake = empty_lake(spark, gold_partition_by=DATE_PARTS)
+    rows = [(site, at(hour), 1.0 + hour % 7) for site in ("A", None) for hour in range(0, 70, 2)]
+    lake.bronze_readings.overwrite(dated(spark, rows))
+    lake.bronze_sites.overwrite(register(spark, A="ALV"))
+    silver.store_clean(lake)
+    gold.build_gold(lake)
+    updates = [("A", at(3), 99.0, 1), (None, at(26), 50.0, None), (None, None, 7.0, 1)]
+    incremental.apply_corrections(lake, frame(spark, updates, schemas.UPDATES))
+    refreshed = lake.gold_features.read().toArrow()
+    silver.store_clean(lake)
+    gold.build_gold(lake)
+    assert_same_rows(refreshed, lake.gold_features.read())
