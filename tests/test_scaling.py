@@ -127,3 +127,12 @@ def test_a_large_refresh_equals_a_rebuild(spark):
     silver.store_clean(lake)
     gold.build_gold(lake)
     assert_same_rows(refreshed, lake.gold_features.read())
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_first_incremental_run_shuffles_readings_and_hours_once_each(spark, raw_root):
+    lake = empty_lake(spark, gold_partition_by=DATE_PARTS)
+    with counted_rows(spark) as cost:
+        incremental.run_incremental(lake, raw_root)
+    assert cost["shuffled"] < 2 * len(ROWS)
+    assert lake.gold_features.read().count() == len(ROWS) / 2
