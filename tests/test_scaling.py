@@ -7,8 +7,10 @@ from meterlake.functions.clock import date_parts
 from meterlake.operators.cleaning import dedup_lowest
 from meterlake.operators.hourly import hourly_consumption
 from meterlake.plans import bronze, gold, incremental, silver
+from meterlake.queries import operations
 from meterlake.queries.trial import empty_lake
 from meterlake.schemas import DATE_PARTS, KW, READING_COLUMNS, READING_KEY, TS
+from meterlake.sources.dataset import INDEXED_READINGS, READINGS, SITES
 from meterlake.sources.upsert import merge_by_file, upsert
 from tests.compare import assert_same_rows
 from tests.probes import counted_rows
@@ -136,3 +138,21 @@ def test_a_first_incremental_run_shuffles_readings_and_hours_once_each(spark, ra
         incremental.run_incremental(lake, raw_root)
     assert cost["shuffled"] < 2 * len(ROWS)
     assert lake.gold_features.read().count() == len(ROWS) / 2
+
+
+@pytest.fixture
+def data_dir(spark, tmp_path) -> str:
+    frame(spark, ROWS).write.parquet(READINGS.path(tmp_path))
+    frame(spark, ROWS[:1]).write.parquet(INDEXED_READINGS.path(tmp_path))
+    register(spark, **{"site 1": "ALV"}).write.parquet(SITES.path(tmp_path))
+    return str(tmp_path)
+
+
+def shuffles_per_reading(spark, query, data_dir: str) -> float:
+    with counted_rows(spark) as cost:
+        query(spark, data_dir)
+    return cost["shuffled"] / len(ROWS)
+
+
+def test_the_recovery_drill_shuffles_the_readings_once_per_run(spark, data_dir):
+    assert shuffles_per_reading(spark, operations.failed_refresh_recovery, data_dir) < 3 * 2
