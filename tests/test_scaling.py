@@ -156,3 +156,7 @@ def shuffles_per_reading(spark, query, data_dir: str) -> float:
 
 def test_the_recovery_drill_shuffles_the_readings_once_per_run(spark, data_dir):
     assert shuffles_per_reading(spark, operations.failed_refresh_recovery, data_dir) < 3 * 2
+
+
+def test_a_migration_shuffles_readings_and_hours_once_each(spark, data_dir):
+    assert shuffles_per_reading(spark, operations.migrate_storage_format, data_dir) < 2
