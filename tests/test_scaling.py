@@ -7,6 +7,7 @@ from meterlake.functions.clock import date_parts
 from meterlake.operators.cleaning import dedup_lowest
 from meterlake.operators.hourly import hourly_consumption
 from meterlake.plans import bronze, gold, incremental, silver
+from meterlake.plans.register import apply_register
 from meterlake.queries import operations
 from meterlake.queries.trial import empty_lake
 from meterlake.schemas import DATE_PARTS, KW, READING_COLUMNS, READING_KEY, TS
@@ -160,3 +161,11 @@ def test_the_recovery_drill_shuffles_the_readings_once_per_run(spark, data_dir):
 
 def test_a_migration_shuffles_readings_and_hours_once_each(spark, data_dir):
     assert shuffles_per_reading(spark, operations.migrate_storage_format, data_dir) < 2
+
+
+def test_a_register_change_shuffles_no_stored_row(spark, loaded):
+    silver.store_clean(loaded)
+    with counted_rows(spark) as cost:
+        apply_register(loaded, register(spark, **{"site 1": "BRZ"}))
+    assert cost["shuffled"] < len(ROWS) / 20
+    assert bag(loaded.silver_readings.read().select("region"))[("BRZ",)] == 16
