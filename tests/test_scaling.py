@@ -10,9 +10,11 @@ from meterlake.plans import bronze, gold, incremental, silver
 from meterlake.plans.register import apply_register
 from meterlake.queries import operations
 from meterlake.queries.trial import empty_lake
-from meterlake.schemas import DATE_PARTS, KW, READING_COLUMNS, READING_KEY, TS
+from meterlake.schemas import DATE_PARTS, KW, READING_COLUMNS, READING_KEY, SITE, TS
 from meterlake.sources.dataset import INDEXED_READINGS, READINGS, SITES
 from meterlake.sources.upsert import merge_by_file, upsert
+from meterlake.streaming import jobs
+from meterlake.streaming.sources import replay_files
 from tests.compare import assert_same_rows
 from tests.probes import counted_rows
 from tests.rows import at, bag, data_files, frame, register
@@ -169,3 +171,13 @@ def test_a_register_change_shuffles_no_stored_row(spark, loaded):
         apply_register(loaded, register(spark, **{"site 1": "BRZ"}))
     assert cost["shuffled"] < len(ROWS) / 20
     assert bag(loaded.silver_readings.read().select("region"))[("BRZ",)] == 16
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_replayed_batch_is_joined_and_aggregated_in_one_shuffle(spark, lake, raw_root):
+    readings = replay_files(spark, f"{raw_root}/year=*", schemas.READINGS)
+    with counted_rows(spark) as cost:
+        jobs.keep_hourly_current(lake, readings).awaitTermination()
+    assert cost["shuffled"] < 4 * len(ROWS)
+    expected = hourly_consumption(frame(spark, ROWS), [SITE])
+    assert_same_rows(lake.replayed_hourly.read().select(expected.columns), expected)
