@@ -8,7 +8,7 @@ from meterlake.operators.cleaning import dedup_lowest
 from meterlake.operators.hourly import hourly_consumption
 from meterlake.plans import bronze, gold, incremental, silver
 from meterlake.plans.register import apply_register
-from meterlake.queries import operations
+from meterlake.queries import layers, operations
 from meterlake.queries.trial import empty_lake
 from meterlake.schemas import DATE_PARTS, KW, READING_COLUMNS, READING_KEY, SITE, TS
 from meterlake.sources.dataset import INDEXED_READINGS, READINGS, SITES
@@ -181,3 +181,7 @@ def test_a_replayed_batch_is_joined_and_aggregated_in_one_shuffle(spark, lake, r
     assert cost["shuffled"] < 4 * len(ROWS)
     expected = hourly_consumption(frame(spark, ROWS), [SITE])
     assert_same_rows(lake.replayed_hourly.read().select(expected.columns), expected)
+
+
+def test_the_gate_shuffles_the_readings_once_and_then_only_keys(spark, data_dir):
+    assert shuffles_per_reading(spark, layers.quality_gate, data_dir) < 4
