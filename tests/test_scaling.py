@@ -3,6 +3,7 @@
 import pytest
 
 from meterlake import schemas
+from meterlake.forecast.drift import population_stability
 from meterlake.functions.clock import date_parts
 from meterlake.operators.cleaning import dedup_lowest
 from meterlake.operators.hourly import hourly_consumption
@@ -10,14 +11,14 @@ from meterlake.plans import bronze, gold, incremental, silver
 from meterlake.plans.register import apply_register
 from meterlake.queries import layers, operations
 from meterlake.queries.trial import empty_lake
-from meterlake.schemas import DATE_PARTS, KW, READING_COLUMNS, READING_KEY, SITE, TS
+from meterlake.schemas import DATE_PARTS, KW, LOAD, READING_COLUMNS, READING_KEY, SITE, TS
 from meterlake.sources.dataset import INDEXED_READINGS, READINGS, SITES
 from meterlake.sources.upsert import merge_by_file, upsert
 from meterlake.streaming import jobs
 from meterlake.streaming.sources import replay_files
 from tests.compare import assert_same_rows
 from tests.probes import counted_rows
-from tests.rows import at, bag, data_files, frame, register
+from tests.rows import HOURLY, at, bag, data_files, frame, register
 
 # Eight hours around midnight, from so many meters that none counts as busy.
 ROWS = [
@@ -185,3 +186,12 @@ def test_a_replayed_batch_is_joined_and_aggregated_in_one_shuffle(spark, lake, r
 
 def test_the_gate_shuffles_the_readings_once_and_then_only_keys(spark, data_dir):
     assert shuffles_per_reading(spark, layers.quality_gate, data_dir) < 4
+
+
+def test_drift_sorts_only_the_values_near_its_edges(spark):
+    values = [1.001**number - 9 for number in range(1_000)] * 20
+    rows = frame(spark, [("A", at(hour), value) for value in values for hour in (0, 24)], HOURLY)
+    with counted_rows(spark) as cost:
+        drift = population_stability(rows.coalesce(1), at(24), SITE, [LOAD]).collect()
+    assert cost["shuffled"] < len(values) / 4
+    assert drift == [("A", LOAD, len(values), len(values), 0.0)]
