@@ -195,3 +195,13 @@ def test_drift_sorts_only_the_values_near_its_edges(spark):
         drift = population_stability(rows.coalesce(1), at(24), SITE, [LOAD]).collect()
     assert cost["shuffled"] < len(values) / 4
     assert drift == [("A", LOAD, len(values), len(values), 0.0)]
+
+
+def test_layouts_are_pooled_and_stored_in_one_shuffle(spark, loaded):
+    newer = [ROWS[1], (*ROWS[2][:2], 0.0)]
+    layouts = {"plain": frame(spark, ROWS), "indexed": frame(spark, newer)}
+    with counted_rows(spark) as cost:
+        silver.transform_layouts(loaded, layouts)
+    assert cost["shuffled"] < 1.2 * len(ROWS)
+    credited = bag(loaded.silver_readings.read().select("layout"))
+    assert credited == {("plain",): len(ROWS) - 1, ("indexed",): 1}
