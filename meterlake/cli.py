@@ -76,7 +76,7 @@ _OPTIONS = {
     "--file-bytes": dict(type=int, default=layout.TARGET_FILE_BYTES, help="target file size"),
     "--file-rows": dict(type=int, default=layout.TARGET_FILE_ROWS, help="rows in each file"),
     "--by": dict(nargs="+", default=[schemas.SITE], help="columns that filters will use"),
-    "--max-files": dict(type=int, help=f"files per batch: {MAX_FILES}, or all under a watermark"),
+    "--max-files": dict(type=int, help=f"per batch: up to {MAX_FILES}, or all under a watermark"),
     "--every": dict(default="30 seconds", help="how often to take new rows"),
     "--once": dict(action="store_true", help="work off what is waiting, then stop"),
     "--rate": dict(type=int, default=20_000, help="messages offered per second"),
@@ -148,7 +148,7 @@ def _sites(args: Namespace) -> None:
 @_command("bronze-incremental", "--raw", "--run-no", "--max-files", *_LAKE)
 def _bronze_incremental(args: Namespace) -> None:
     """Load the raw files not seen before, then stop."""
-    lake, max_files = _lake(args), args.max_files or MAX_FILES
+    lake, max_files = _lake(args), args.max_files
     jobs.ingest_new_files(lake, args.raw, args.run_no, max_files=max_files).awaitTermination()
 
 

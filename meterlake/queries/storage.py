@@ -157,7 +157,8 @@ def _land_hour_by_hour(readings: DataFrame, raw_root: str) -> None:
     share = F.pmod(spread_hash(*readings.columns), F.lit(tasks_per_hour)).cast("int")
     task_no = share * 24 + F.zeroifnull(F.hour(TS))
     by_hour = readings.repartitionById(24 * tasks_per_hour, task_no).withColumns(date_parts(TS))
-    by_hour.write.parquet(raw_root, mode="append", partitionBy=list(DATE_PARTS))
+    with folders.bounded_tasks(readings.sparkSession):
+        by_hour.write.parquet(raw_root, mode="append", partitionBy=list(DATE_PARTS))
 
 
 def cluster_files_by_site(

@@ -1,10 +1,12 @@
 """What the jobs shuffle and hold in memory, which decides how far they scale."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterlake import schemas
 from meterlake.forecast.drift import population_stability
 from meterlake.functions.clock import date_parts
+from meterlake.operators import ranks
 from meterlake.operators.cleaning import dedup_lowest
 from meterlake.operators.hourly import hourly_consumption
 from meterlake.plans import bronze, gold, incremental, silver
@@ -12,9 +14,13 @@ from meterlake.plans.register import apply_register
 from meterlake.queries import layers, operations
 from meterlake.queries.trial import empty_lake
 from meterlake.schemas import DATE_PARTS, KW, LOAD, READING_COLUMNS, READING_KEY, SITE, TS
+from meterlake.sources import layout
 from meterlake.sources.dataset import INDEXED_READINGS, READINGS, SITES
+from meterlake.sources.folders import append_by_date, scan_partitioned
 from meterlake.sources.upsert import merge_by_file, upsert
 from meterlake.streaming import jobs
+from meterlake.streaming.pacing import paced_load_test
+from meterlake.streaming.sinks import apply_batches
 from meterlake.streaming.sources import replay_files
 from tests.compare import assert_same_rows
 from tests.probes import counted_rows
@@ -205,3 +211,70 @@ def test_layouts_are_pooled_and_stored_in_one_shuffle(spark, loaded):
     assert cost["shuffled"] < 1.2 * len(ROWS)
     credited = bag(loaded.silver_readings.read().select("layout"))
     assert credited == {("plain",): len(ROWS) - 1, ("indexed",): 1}
+
+
+def test_compaction_streams_files_with_too_many_rows_to_sort(spark, tmp_path, monkeypatch):
+    source, target = str(tmp_path / "source"), str(tmp_path / "target")
+    append_by_date(frame(spark, ROWS), source, rebalance=False)
+    monkeypatch.setattr(layout, "_MAX_SORTED_ROWS", 1_000, raising=False)
+    monkeypatch.setattr(type(spark.range(0)), "sortWithinPartitions", None)
+    layout.compact_files(spark, source, target)
+    assert len(data_files(target)) == 2
+    assert_same_rows(scan_partitioned(spark, target), dated(spark, ROWS))
+
+
+def test_a_load_test_batch_needs_no_task_per_parcel_or_per_idle_partition(spark, lake):
+    messages = [(number, at(seconds=number), "A", at(0), 1.0) for number in range(40)]
+    folders, nb_tasks = set(), set()
+
+    def watched(_, stream, every):
+        def look(batch, _):
+            folders.update(row.file.rpartition("/")[0] for row in batch.collect())
+            nb_tasks.add(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+        files = stream.select(F.col("_metadata.file_path").alias("file"))
+        return apply_batches(files, look, lake.checkpoint(lake.live_minutes), every)
+
+    report = paced_load_test(lake, frame(spark, messages, schemas.FEED), 20, job=watched)
+    assert sum(batch.nb_messages for batch in report.collect()) == len(messages)
+    assert len(folders) == 1 and nb_tasks == {"1"}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_upkeep_sorts_in_as_many_tasks_as_the_rows_need(spark, lake, configure, monkeypatch):
+    table, nb_files = lake.table("flat"), []
+    table.overwrite(frame(spark, ROWS))
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+
+    def watched(rows, label: str, materialize=ranks.materialize):
+        stored = materialize(rows, label)
+        nb_files.append(len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(ranks, "materialize", watched)
+    layout.rewrite_table(table, [SITE])
+    assert max(nb_files) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_same_rows(table.read(), frame(spark, ROWS))
+
+
+def backlog(spark, root: str, rows) -> None:
+    scattered = rows.repartition(3 * spark.sparkContext.defaultParallelism)
+    append_by_date(scattered, root, rebalance=False)
+
+
+def test_a_backlog_makes_more_batches_and_not_larger_tasks(spark, lake, tmp_path):
+    backlog(spark, str(tmp_path), frame(spark, ROWS))
+    query = jobs.ingest_new_files(lake, str(tmp_path), 1, schemas.READINGS)
+    query.awaitTermination()
+    assert max(batch.numInputRows for batch in query.recentProgress) < 0.8 * len(ROWS)
+    assert_same_rows(lake.bronze_arrivals.read().drop("run_no"), dated(spark, ROWS))
+
+
+def test_a_backlog_of_wider_files_keeps_its_columns_in_every_batch(spark, lake, raw_root):
+    jobs.ingest_new_files(lake, raw_root, 1).awaitTermination()
+    backlog(spark, raw_root, frame(spark, ROWS).withColumn("added", F.lit(1)))
+    query = jobs.ingest_new_files(lake, raw_root, 2)
+    query.awaitTermination()
+    assert max(batch.numInputRows for batch in query.recentProgress) < 0.8 * len(ROWS)
+    assert bag(lake.bronze_arrivals.read().select("added")) == {(None,): len(ROWS), (1,): len(ROWS)}
