@@ -23,7 +23,7 @@ from meterlake.streaming.pacing import paced_load_test
 from meterlake.streaming.sinks import apply_batches
 from meterlake.streaming.sources import replay_files
 from tests.compare import assert_same_rows
-from tests.probes import counted_rows
+from tests.probes import counted_rows, forget_last_commit
 from tests.rows import HOURLY, at, bag, data_files, frame, register
 
 # Eight hours around midnight, from so many meters that none counts as busy.
@@ -190,6 +190,24 @@ def test_a_replayed_batch_is_joined_and_aggregated_in_one_shuffle(spark, lake, r
     assert_same_rows(lake.replayed_hourly.read().select(expected.columns), expected)
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_large_replayed_batch_needs_no_join_and_lowers_earlier_values(spark, lake, raw_root):
+    def replay() -> None:
+        readings = replay_files(spark, f"{raw_root}/year=*", schemas.READINGS)
+        jobs.keep_hourly_current(lake, readings).awaitTermination()
+
+    with counted_rows(spark) as cost:
+        replay()
+    assert cost["shuffled"] < 2.2 * len(ROWS)
+    late = [(*ROWS[5][:2], 0.0), ("new", at(20), 1.0), ("new", at(50), 2.0)]
+    append_by_date(frame(spark, late), raw_root)
+    replay()
+    forget_last_commit(lake, lake.replayed_hourly)
+    replay()
+    expected = hourly_consumption(dedup_lowest(frame(spark, ROWS + late)), [SITE])
+    assert_same_rows(lake.replayed_hourly.read().select(expected.columns), expected)
+
+
 def test_the_gate_shuffles_the_readings_once_and_then_only_keys(spark, data_dir):
     assert shuffles_per_reading(spark, layers.quality_gate, data_dir) < 4
 
