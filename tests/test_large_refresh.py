@@ -6,9 +6,10 @@ from meterlake import schemas
 from meterlake.functions.clock import date_parts
 from meterlake.operators.joins import fits_broadcast
 from meterlake.plans import gold, silver
+from meterlake.queries import layers, layers_sql
 from meterlake.queries.trial import empty_lake
 from meterlake.schemas import DATE_PARTS, TS
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.probes import counted_rows
 from tests.rows import at, data_files, frame, register
 
@@ -53,3 +54,12 @@ def test_hours_are_shuffled_once_and_days_without_a_change_stay(spark, lake):
     gold.refresh_gold(lake, updates)
     assert files() == refreshed
     assert_gold_equals_a_rebuild(lake)
+
+
+def test_odd_rows_are_refreshed_by_day_without_merging_single_hours(
+    spark, odd_dir, configure, monkeypatch
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(gold, "merge_by_file", None)
+    refreshed = layers.gold_incremental_refresh(spark, odd_dir)
+    assert_same_rows(refreshed, run_sql(layers_sql.FEATURES_AFTER_MERGE, odd_dir))
