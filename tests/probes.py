@@ -26,8 +26,8 @@ def forget_last_commit(lake: Lake, table: Table) -> None:
 def counted_rows(spark: SparkSession) -> Iterator[Counter]:
     """Once the block ends, the rows that its tasks have ``read`` from and ``written`` to files.
 
-    Also the rows ``shuffled``, and as ``task_memory`` the most bytes that a task held to sort,
-    join or aggregate. They are taken from the session's event log.
+    Also the rows ``shuffled``, the bytes sent ``to_driver``, and as ``task_memory`` the most bytes
+    that a task held to sort, join or aggregate. They are taken from the session's event log.
     """
     (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
     events, rows = spark.sparkContext._jsc.sc().listenerBus(), Counter()
@@ -43,4 +43,5 @@ def counted_rows(spark: SparkSession) -> Iterator[Counter]:
                 rows["read"] += metrics["Input Metrics"]["Records Read"]
                 rows["written"] += metrics["Output Metrics"]["Records Written"]
                 rows["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                rows["to_driver"] += metrics["Result Size"]
                 rows["task_memory"] = max(rows["task_memory"], metrics["Peak Execution Memory"])
