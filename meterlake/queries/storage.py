@@ -153,7 +153,8 @@ def compact_small_files(
 
 def _land_hour_by_hour(readings: DataFrame, raw_root: str) -> None:
     """Write date folders as an hourly collector leaves them: no file spans two clock hours."""
-    tasks_per_hour = math.ceil(shuffle_partitions(readings.sparkSession) / 24)
+    nb_tasks = readings.count() / layout.TARGET_FILE_ROWS
+    tasks_per_hour = math.ceil(max(shuffle_partitions(readings.sparkSession), nb_tasks) / 24)
     share = F.pmod(spread_hash(*readings.columns), F.lit(tasks_per_hour)).cast("int")
     task_no = share * 24 + F.zeroifnull(F.hour(TS))
     by_hour = readings.repartitionById(24 * tasks_per_hour, task_no).withColumns(date_parts(TS))
