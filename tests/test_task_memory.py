@@ -2,9 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from meterlake.schemas import KW, SITE, TS
+from meterlake.schemas import KW, READINGS, SITE, TS
 from meterlake.sources import layout
 from meterlake.sources.folders import append_by_date, scan_partitioned
+from meterlake.streaming.jobs import ingest_new_files
 from tests.probes import counted_rows
 from tests.rows import bag, data_files
 
@@ -25,3 +26,15 @@ def test_compaction_holds_no_whole_file_in_memory(spark, tmp_path):
     assert cost["task_memory"] < nb_rows * len(site) / 2
     assert len(data_files(target)) == 1
     assert bag(scan_partitioned(spark, target).groupBy(SITE).count()) == bag([(site, nb_rows)])
+
+
+def test_no_batch_of_a_load_sorts_its_rows(spark, lake, tmp_path):
+    append_by_date(one_day(spark, 1_000), str(tmp_path), rebalance=False)
+    settings = spark.conf.getAll
+    with counted_rows(spark) as cost:
+        query = ingest_new_files(lake, str(tmp_path), 1, READINGS, max_files=1)
+        assert spark.conf.getAll == settings
+        query.awaitTermination()
+    assert cost["task_memory"] == 0
+    assert [batch.numInputRows for batch in query.recentProgress] == [500, 500]
+    assert bag(lake.bronze_arrivals.read().select("day", "run_no")) == {(4, 1): 1_000}
