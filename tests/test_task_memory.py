@@ -38,3 +38,14 @@ def test_no_batch_of_a_load_sorts_its_rows(spark, lake, tmp_path):
     assert cost["task_memory"] == 0
     assert [batch.numInputRows for batch in query.recentProgress] == [500, 500]
     assert bag(lake.bronze_arrivals.read().select("day", "run_no")) == {(4, 1): 1_000}
+
+
+def test_a_load_that_widens_the_table_sorts_no_rows(spark, lake, tmp_path):
+    plain = one_day(spark, 1_000)
+    for run_no, rows in enumerate([plain, plain.withColumn("added", F.lit(7))], start=1):
+        append_by_date(rows, str(tmp_path), rebalance=False)
+        with counted_rows(spark) as cost:
+            ingest_new_files(lake, str(tmp_path), run_no).awaitTermination()
+        assert cost["task_memory"] == 0
+    loaded = lake.bronze_arrivals.read().select("run_no", "added")
+    assert bag(loaded) == {(1, None): 1_000, (2, 7): 1_000}
