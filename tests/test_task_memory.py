@@ -1,9 +1,14 @@
 """Jobs that copy files pass their rows through, so larger files need no more memory."""
 
+from datetime import date
+
+import pytest
 from pyspark.sql import functions as F
 
+from meterlake.queries.storage import stream_evolving_ingest
 from meterlake.schemas import KW, READINGS, SITE, TS
-from meterlake.sources import layout
+from meterlake.session import session_copy
+from meterlake.sources import dataset, layout
 from meterlake.sources.folders import append_by_date, scan_partitioned
 from meterlake.streaming.jobs import ingest_new_files
 from tests.probes import counted_rows
@@ -49,3 +54,28 @@ def test_a_load_that_widens_the_table_sorts_no_rows(spark, lake, tmp_path):
         assert cost["task_memory"] == 0
     loaded = lake.bronze_arrivals.read().select("run_no", "added")
     assert bag(loaded) == {(1, None): 1_000, (2, 7): 1_000}
+
+
+@pytest.mark.parametrize("shuffle_partitions", [8, 2_000])
+def test_landing_by_date_holds_no_rows_in_memory(spark, tmp_path, shuffle_partitions):
+    session = session_copy(spark)
+    session.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
+    with counted_rows(spark) as cost:
+        append_by_date(one_day(session, 1_000), str(tmp_path))
+    assert cost["task_memory"] == 0
+    assert len(data_files(tmp_path)) == 1
+    assert bag(scan_partitioned(spark, str(tmp_path)).select("day")) == {(4,): 1_000}
+
+
+def test_no_task_holds_an_input_file_on_its_way_to_a_widened_table(spark, tmp_path):
+    # This overlong id is made up for the test: it is tiny in a file and large in memory.
+    site, nb_rows = "x" * 2_000, 100_000
+    one_day(spark, nb_rows, site).coalesce(1).write.parquet(dataset.READINGS.path(tmp_path))
+    index = F.lit(7).cast("bigint")
+    added = {"site_idx": index, "base_load_kw": F.lit(2.0), "ts_idx": index}
+    one_day(spark, 10).withColumns(added).write.parquet(dataset.INDEXED_READINGS.path(tmp_path))
+    with counted_rows(spark) as cost:
+        summary = bag(stream_evolving_ingest(spark, str(tmp_path)))
+    assert cost["task_memory"] < nb_rows * len(site) / 2
+    day = date(2026, 1, 4)
+    assert summary == bag([(1, day, nb_rows, nb_rows, 0, 0, 0), (2, day, 10, 10, 10, 10, 10)])
